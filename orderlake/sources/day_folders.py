@@ -9,14 +9,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from orderlake import storage
 from orderlake.frames import day_frame, empty_frame
-from orderlake.schemas import ORDER_SCHEMA, schema_of, with_dates
+from orderlake.schemas import ORDER_SCHEMA, with_dates
 
 FOLDER_COLUMN = "date"
 
+# The columns of Spark's binaryFile source, which opens no file unless ``content`` is selected.
+LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def day_folder(root: str, day: date) -> str:
     return f"{root}/{FOLDER_COLUMN}={day.isoformat()}"
@@ -69,8 +72,8 @@ def read_parquet_day(
 def partition_arrivals(spark: SparkSession, root: str, days: Iterable[date]) -> DataFrame:
     """Per expected day, how many files with any content have landed. No file is opened."""
     days = list(days)
-    paths = schema_of(path=StringType())
-    files = read_days(spark, spark.read.format("binaryFile"), root, paths, days)
+    listing = StructType.fromDDL(LISTING_SCHEMA)
+    files = read_days(spark, spark.read.format("binaryFile"), root, listing, days)
     counts = files.groupBy("batch_date").agg(F.count("*").alias("n_files"))
     return (
         day_frame(spark, days)
