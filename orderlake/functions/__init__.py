@@ -15,7 +15,7 @@ from orderlake.functions.money import (
     money_sum,
     round_to_cents,
 )
-from orderlake.functions.ordering import ascending, first_row, sort_key
+from orderlake.functions.ordering import ascending, first_row, hash_first, sort_key
 from orderlake.functions.times import (
     event_date,
     format_iso_minute,
@@ -38,6 +38,7 @@ __all__ = [
     "format_iso_minute",
     "format_order_key",
     "hash_bucket_label",
+    "hash_first",
     "hour_start",
     "is_any_day",
     "is_finite",

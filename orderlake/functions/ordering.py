@@ -1,6 +1,6 @@
 """The one row order that all jobs use to choose between rows: ascending, nulls last."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +22,12 @@ def sort_key(columns: Iterable[str]) -> Column:
 def first_row(columns: Iterable[str]) -> Column:
     """Aggregate: a struct with the values of the group's first row."""
     return F.min(sort_key(columns))
+
+
+def hash_first(keys: Sequence[str]) -> list[Column]:
+    """Keys that form the same groups as ``keys`` but sort faster.
+
+    Spark settles most comparisons on the first eight bytes of the first key. Dates and order ids
+    have those in common with a whole day's rows; their hashes do not.
+    """
+    return [F.xxhash64(*keys), *map(F.col, keys)]

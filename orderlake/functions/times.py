@@ -80,10 +80,15 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
-def is_any_day(day: ColumnOrName, days: Iterable[date | None]) -> Column:
-    """Whether a date is among ``days``. Never null: a null date matches ``None``."""
+def is_any_day(column: str, days: Iterable[date | None]) -> Column:
+    """Whether a date column is among ``days``. Never null: a null date matches ``None``.
+
+    The list is passed as one SQL text, since Column literals cost several JVM calls each.
+    """
     days = set(days)
-    return F.coalesce(as_column(day).isin(sorted(days - {None})), F.lit(None in days))
+    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days - {None}))
+    listed = F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+    return F.isnull(column) | listed if None in days else F.isnotnull(column) & listed
 
 
 def _at_hour(day: Column, hour: Column) -> Column:

@@ -2,17 +2,20 @@
 
 An order is described by a few traits, such as its price relative to what the product usually costs.
 Each trait falls into one of a fixed number of bins. History tells how common each bin is, and an
-order's score is the sum of its traits' surprise, -ln(share). This is the histogram-based outlier
-score of Goldstein and Dengel (2012): faults in history are rare too, so it needs no labels.
+order's score is the sum of its traits' surprise, the logarithm of how much rarer their bins are
+than the commonest. This is the histogram-based outlier score of Goldstein and Dengel (2012). Faults
+in history are rare too, so it needs no labels.
 """
 
+import json
 import math
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import is_finite, order_key_date, parse_timestamp, written_date
+from orderlake.functions import event_date, is_finite, order_key_date, parse_timestamp
 from orderlake.operators.ranking import commonest
 from orderlake.workspace import materialize
 
@@ -20,49 +23,41 @@ from orderlake.workspace import materialize
 REACH = 24
 N_BINS = 2 * REACH + 2
 
+Surprises = dict[str, list[float]]
+
 
 @dataclass(frozen=True)
 class OrderProfile:
     """Each product's usual price and name, each bin's surprise, and the score that is too high."""
 
     products: DataFrame
-    surprise: dict[str, list[float]]
+    surprises: Surprises
     threshold: float
 
 
 def learn_profile(history: DataFrame, alert_share: float = 0.01) -> OrderProfile:
-    """Learn what orders look like. About ``alert_share`` of ``history`` would count as anomalous."""
-    names = (
-        history.groupBy("product_id", "product_name")
-        .agg(F.count("*").alias("n"))
-        .groupBy("product_id")
-        .agg(commonest("product_name", "n").alias("usual_name"))
-    )
-    price = F.col("unit_price")
-    prices = (
-        history.filter((price > 0) & is_finite(price))
-        .groupBy("product_id")
-        .agg(F.percentile_approx(price, 0.5, 1000).alias("usual_price"))
-    )
-    products = materialize(names.join(prices, "product_id"), "product-norms")
+    """Learn what orders look like. About ``alert_share`` of ``history`` counts as anomalous."""
+    products = materialize(_product_norms(history), "product-norms")
+    patterns = materialize(_binned(history, products).groupBy("bins").count(), "trait-patterns")
 
-    bins = _binned(history, products).select("bins")
-    counts = bins.select(F.posexplode("bins")).groupBy("pos", "col").count().collect()
-    surprise = {}
-    for position, trait in enumerate(_traits()):
-        seen = {bin_no: n for index, bin_no, n in counts if index == position}
-        total = sum(seen.values()) + N_BINS
-        surprise[trait] = [math.log(total / (seen.get(bin_no, 0) + 1)) for bin_no in range(N_BINS)]
+    histograms = patterns.select(F.posexplode("bins"), "count").groupBy("pos", "col").sum("count")
+    counts = defaultdict(Counter)
+    for position, bin_no, n_orders in histograms.collect():
+        counts[position][bin_no] = n_orders
+    surprises = {trait: _bin_surprises(counts[position]) for position, trait in enumerate(_traits())}
 
-    score = sum(_surprises(surprise).values())
-    threshold = bins.agg(F.percentile_approx(score, 1 - alert_share)).first()[0]
-    return OrderProfile(products, surprise, math.inf if threshold is None else threshold)
+    score = F.ceil(sum(_row_surprises(surprises).values()) * 100) / 100
+    threshold = patterns.agg(F.percentile(score, 1 - alert_share, F.col("count"))).first()[0]
+    return OrderProfile(products, surprises, math.inf if threshold is None else threshold)
 
 
 def score_orders(orders: DataFrame, profile: OrderProfile) -> DataFrame:
-    """Add ``anomaly_score``, whether that ``is_anomaly``, and the trait that is its ``main_cause``."""
-    surprises = _surprises(profile.surprise)
-    causes = [F.struct(value.alias("surprise"), F.lit(trait).alias("trait")) for trait, value in surprises.items()]
+    """Add ``anomaly_score``, whether that ``is_anomaly``, and its ``main_cause``, if it has one."""
+    surprises = _row_surprises(profile.surprises)
+    causes = [
+        F.when(value > 0, F.struct(value.alias("surprise"), F.lit(trait).alias("trait")))
+        for trait, value in surprises.items()
+    ]
     return (
         _binned(orders, profile.products)
         .select(
@@ -74,18 +69,30 @@ def score_orders(orders: DataFrame, profile: OrderProfile) -> DataFrame:
     )
 
 
+def _product_norms(history: DataFrame) -> DataFrame:
+    """The name and the price that each product has on most of its orders."""
+    names, prices = (
+        history.groupBy("product_id", column)
+        .count()
+        .groupBy("product_id")
+        .agg(commonest(column, "count").alias(norm))
+        for column, norm in (("product_name", "usual_name"), ("unit_price", "usual_price"))
+    )
+    return names.join(prices, "product_id")
+
+
 def _traits() -> dict[str, Column]:
     """Each trait in steps from its usual value, null where it cannot be measured."""
-    ordered_on = written_date("order_ts")
+    ordered_on = event_date("_ordered_at")
     line_amount = F.col("quantity") * F.col("unit_price")
     return {
         "unit_price": _steps(F.try_divide("unit_price", "usual_price"), 1.15),
         "amount": _steps(F.try_divide("amount", line_amount), 1.02),
-        "quantity": _steps(F.col("quantity"), 2),
+        "quantity": _steps(F.col("quantity").cast("double"), 2),
         "product_name": F.when(
             F.isnotnull("usual_name"), F.equal_null("product_name", "usual_name").cast("int")
         ),
-        "order_hour": F.hour(parse_timestamp("order_ts", strict=False)),
+        "order_hour": F.hour("_ordered_at"),
         "delivery_lag": F.datediff("batch_date", ordered_on),
         "order_id": F.datediff(F.coalesce(ordered_on, "batch_date"), order_key_date("order_id")),
     }
@@ -96,20 +103,30 @@ def _steps(ratio: Column, factor: float) -> Column:
     return F.when((ratio > 0) & is_finite(ratio), F.rint(F.log(ratio) / math.log(factor)))
 
 
+def _bin(steps: Column) -> Column:
+    """The outermost bins take everything beyond them."""
+    bucket = F.width_bucket(steps, F.lit(0.5 - REACH), F.lit(REACH - 0.5), 2 * REACH - 1)
+    return F.coalesce(bucket + 1, F.lit(0)).cast("int")
+
+
 def _binned(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``bins``, one per trait. The outermost bins take everything beyond them."""
-    bins = [
-        F.coalesce(
-            F.width_bucket(steps, F.lit(0.5 - REACH), F.lit(REACH - 0.5), 2 * REACH - 1) + 1, F.lit(0)
-        ).cast("int")
-        for steps in _traits().values()
-    ]
-    return orders.join(products, "product_id", "left").withColumn("bins", F.array(*bins))
+    """Add ``bins``, one per trait."""
+    return (
+        orders.withColumn("_ordered_at", parse_timestamp("order_ts", strict=False))
+        .join(products, "product_id", "left")
+        .withColumn("bins", F.array(*map(_bin, _traits().values())))
+    )
+
+
+def _bin_surprises(counts: Counter[int]) -> list[float]:
+    """One imagined order in every bin keeps the surprise of an unseen bin finite."""
+    most = max(counts.values(), default=0)
+    return [math.log((most + 1) / (counts[bin_no] + 1)) for bin_no in range(N_BINS)]
 
 
-def _surprises(surprise: dict[str, list[float]]) -> dict[str, Column]:
-    """Per trait, how much more surprising a row's bin is than the commonest one."""
+def _row_surprises(surprises: Surprises) -> dict[str, Column]:
+    """Per trait, the surprise of the row's bin."""
     return {
-        trait: F.lit([value - min(values) for value in values])[F.col("bins")[position]]
-        for position, (trait, values) in enumerate(surprise.items())
+        trait: F.from_json(F.lit(json.dumps(values)), "array<double>")[F.col("bins")[position]]
+        for position, (trait, values) in enumerate(surprises.items())
     }

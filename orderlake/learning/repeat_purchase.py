@@ -1,5 +1,7 @@
 """How likely each customer is to order again soon."""
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.learning.training import with_days_before_cutoff
 from orderlake.reports.customers import customer_orders
+from orderlake.session import run_together
 from orderlake.workspace import materialize
 
 
@@ -30,15 +33,11 @@ def repeat_probabilities(clean: DataFrame, horizon_days: int = 14, folds: int =
             F.max("age").alias("tenure_days"),
         )
         .filter(F.col("active_days") > 0)
-        .withColumn("fold", F.pmod(F.xxhash64("customer"), F.lit(folds)))
+        .withColumn("fold", F.pmod(F.xxhash64("customer"), F.lit(folds)).cast("int"))
     )
     customers = materialize(histories, "customer-histories")
-    probability = F.coalesce(
-        *(
-            F.when(F.col("fold") == fold, _fit(customers.filter(F.col("fold") != fold)))
-            for fold in range(folds)
-        )
-    )
+    fits = [partial(_fit, customers.filter(F.col("fold") != fold)) for fold in range(folds)]
+    probability = F.array(*run_together(clean.sparkSession, fits))[F.col("fold")]
     return customers.select(
         "customer", "orders", "recency_days", "ordered_again", probability.alias("probability")
     )

@@ -9,7 +9,11 @@ from orderlake.functions import ascending, sort_key
 
 
 def first_rows(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], n: int, rank: str
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    order_by: Sequence[Column | str],
+    n: int,
+    rank: str,
 ) -> DataFrame:
     """Each group's first ``n`` rows, numbered from 1 in the column ``rank``.
 
@@ -21,7 +25,7 @@ def first_rows(
 
 
 def commonest(value: str, count: str) -> Column:
-    """Aggregate over counted values: the non-null one with the greatest count, the least on a tie."""
+    """Aggregate over counted values: the commonest non-null one, the least on a tie."""
     candidate = F.struct((-F.col(count)).alias("rarity"), value)
     return F.min(F.when(F.isnotnull(value), candidate))[value]
 

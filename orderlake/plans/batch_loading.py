@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions import event_date, written_date
+from orderlake.functions import event_date, is_any_day, written_date
 from orderlake.layout import Table
 from orderlake.models.sales import to_sales_contract
 from orderlake.plans.loading import count_deliveries
@@ -60,4 +60,4 @@ def publish_batches(
 
 
 def _sales_lines(clean: DataFrame, days: list[date], processed_at: Column) -> DataFrame:
-    return to_sales_contract(clean.filter(F.col("batch_date").isin(days)), processed_at)
+    return to_sales_contract(clean.filter(is_any_day("batch_date", days)), processed_at)

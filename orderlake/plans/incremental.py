@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -40,14 +40,17 @@ def refresh_mart(sales: DataFrame, mart: VersionedTable) -> list[Day]:
     A touched day is computed from all its lines, because distinct orders don't add up over loads.
     The newest load is recorded in the same commit, so a repeated refresh finds nothing to do.
     """
+    # A table partitioned by order date has that column, and then other days aren't even read.
+    if "order_date" not in sales.columns:
+        sales = sales.withColumn("order_date", written_date("order_ts"))
     new_lines = sales
     if seen := mart.marks.get(NEWEST_LOAD):
         new_lines = sales.filter(sales.processed_at > load_timestamp(datetime.fromisoformat(seen)))
-    newest_by_day = dict(new_lines.groupBy(_order_date(sales)).agg(F.max("processed_at")).collect())
+    newest_by_day = dict(new_lines.groupBy("order_date").agg(F.max("processed_at")).collect())
     days = list(newest_by_day)
     if days:
         mart.commit(
-            _figures(sales.filter(is_any_day(_order_date(sales), days)), refreshed=True),
+            _figures(sales.filter(is_any_day("order_date", days)), refreshed=True),
             replace=days,
             marks={NEWEST_LOAD: max(newest_by_day.values()).isoformat()},
         )
@@ -55,10 +58,5 @@ def refresh_mart(sales: DataFrame, mart: VersionedTable) -> list[Day]:
     return days
 
 
-def _order_date(sales: DataFrame) -> Column:
-    """The sales table's partition column where there is one, so that other days aren't read."""
-    return F.col("order_date") if "order_date" in sales.columns else written_date("order_ts")
-
-
 def _figures(sales: DataFrame, refreshed: bool) -> DataFrame:
     return daily_store_sales(stage_sales(sales)).withColumn("refreshed", F.lit(refreshed))

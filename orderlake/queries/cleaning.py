@@ -67,7 +67,8 @@ DEDUP_ORDERS_SQL = f"""
 
 def check_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the cleaning job: each day's counts and the gate's verdict, with no write."""
-    return gates.check_reject_rate(gates.run_metrics(tag_order_rejects(spark, data_dir)))
+    metrics = gates.run_metrics(tag_order_rejects(spark, data_dir))
+    return gates.check_reject_rate(metrics.drop("most_copies"))
 
 
 CHECK_REJECT_RATE_SQL = f"""
@@ -95,7 +96,7 @@ def backfill_requested_days(spark: SparkSession, data_dir: str) -> DataFrame:
     days = distinct_days(read_table(spark, data_dir, "run_requests"), "run_date")
     raw = read_table(spark, data_dir, "raw_orders")
     report = clean_batches(raw, scratch_layout(spark, "backfill"), days)
-    return report.withColumnRenamed("batch_date", "run_date").drop("passed")
+    return report.withColumnRenamed("batch_date", "run_date").drop("passed", "most_copies")
 
 
 BACKFILL_REQUESTED_DAYS_SQL = f"""

@@ -14,6 +14,7 @@ from orderlake.operators.sequences import with_previous
 from orderlake.operators.validation import is_accepted, tag_rejects
 from orderlake.schedule import WAIT_HOURS
 from orderlake.schemas import ORDER_COLUMNS
+from orderlake.workspace import materialize
 
 ORDER_KEY_PATTERN = r"^\d{8}-\d{5,18}\z"
 
@@ -83,21 +84,35 @@ def lateness_profile(raw: DataFrame) -> DataFrame:
 
 
 def sequence_gaps(raw: DataFrame) -> DataFrame:
-    """The runs of order numbers, from 0 up to each day's greatest, that occur in no delivery."""
-    numbers = raw.filter(F.col("order_id").rlike(ORDER_KEY_PATTERN)).select(
-        F.substring_index("order_id", "-", 1).alias("day_prefix"),
-        F.substring_index("order_id", "-", -1).cast("long").alias("number"),
+    """The runs of order numbers, from 0 up to each day's greatest, that occur in no delivery.
+
+    Numbers are packed into bitmaps of 64 before the shuffle, so only those need to be sorted.
+    """
+    number = F.substring_index("order_id", "-", -1).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (number % 64).cast("int"))
+    bitmaps = (
+        raw.filter(F.col("order_id").rlike(ORDER_KEY_PATTERN))
+        .groupBy(
+            F.substring_index("order_id", "-", 1).alias("day_prefix"),
+            (number - number % 64).alias("base"),
+        )
+        .agg(F.bit_or(bit).alias("bits"))
+    )
+    offsets = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.bit_get("bits", i) == 1)
+    blocks = bitmaps.withColumn("numbers", F.transform(offsets, lambda i: F.col("base") + i))
+    before = F.coalesce(
+        F.get("numbers", F.col("position") - 1), F.array_max("previous.numbers"), F.lit(-1)
     )
-    start = F.coalesce(F.col("previous.number") + 1, F.lit(0))
     return (
-        with_previous(numbers, ["day_prefix"], ["number"], ["number"])
-        .filter(F.col("number") > start)
+        with_previous(blocks, ["day_prefix"], ["base"], ["numbers"])
+        .select("*", F.posexplode("numbers").alias("position", "number"))
         .select(
             "day_prefix",
-            start.alias("gap_start"),
+            (before + 1).alias("gap_start"),
             (F.col("number") - 1).alias("gap_end"),
-            (F.col("number") - start).alias("n_missing"),
+            (F.col("number") - 1 - before).alias("n_missing"),
         )
+        .filter(F.col("n_missing") > 0)
     )
 
 
@@ -106,7 +121,8 @@ def run_history(requests: DataFrame, raw: DataFrame) -> DataFrame:
 
     Rows are first summed up per landing time, so that runs meet those sums and not the rows.
     """
-    first_landing = raw.groupBy(F.col("batch_date").alias("run_date")).agg(
+    landings = materialize(_landings(raw), "landings")
+    first_landing = landings.groupBy(F.col("batch_date").alias("run_date")).agg(
         F.min("landed_at").alias("first_landed_at")
     )
     in_time = F.col("first_landed_at") <= F.col("started_at") + timedelta(hours=WAIT_HOURS)
@@ -114,7 +130,8 @@ def run_history(requests: DataFrame, raw: DataFrame) -> DataFrame:
         "read_at", F.when(in_time, F.greatest("started_at", "first_landed_at"))
     )
     visible = (F.col("batch_date") == F.col("run_date")) & (F.col("landed_at") <= F.col("read_at"))
-    counts = ("total", "rejected", "clean")
+    counts = ["total", "rejected", "clean"]
+    seen = runs.join(landings, visible).groupBy("run_id").agg(*(F.sum(n).alias(n) for n in counts))
     outcome = (
         F.when(F.isnull("read_at"), "timed_out")
         .when(within_limit(), WRITTEN)
@@ -125,12 +142,10 @@ def run_history(requests: DataFrame, raw: DataFrame) -> DataFrame:
     )
     is_current = (F.col("outcome") == WRITTEN) & (F.row_number().over(latest_first) == 1)
     return (
-        runs.join(_landings(raw), visible, "left")
-        .groupBy("run_id", "run_date", "started_at", "read_at")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+        runs.join(seen, "run_id", "left")
+        .fillna(0, counts)
         .withColumn("outcome", outcome)
-        .withColumn("is_current", is_current)
-        .drop("started_at")
+        .select("run_id", "run_date", "read_at", *counts, "outcome", is_current.alias("is_current"))
     )
 
 

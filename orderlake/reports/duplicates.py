@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import cents_or_zero, customer_address, parse_timestamp, seconds_between
+from orderlake.functions import (
+    cents_or_zero,
+    customer_address,
+    hash_first,
+    parse_timestamp,
+    seconds_between,
+)
 from orderlake.operators.dedup import DAILY_KEY
 from orderlake.operators.sequences import with_previous
 from orderlake.schemas import ORDER_COLUMNS, TOTAL_TYPE
@@ -14,20 +20,21 @@ def conflicting_copies(accepted: DataFrame) -> DataFrame:
     compared = [name for name in ORDER_COLUMNS if name not in DAILY_KEY]
 
     def varies(name: str) -> Column:
-        """Wrapped in a struct, null takes part in the comparison like any value."""
-        return F.min(F.struct(name)) != F.max(F.struct(name))
+        some_are_null = F.count(name).between(1, F.count("*") - 1)
+        return some_are_null | (F.min(name) != F.max(name))
 
     differing = F.concat_ws(",", *(F.when(varies(name), name) for name in compared))
     return (
         accepted.groupBy(*DAILY_KEY, *compared)
         .agg(F.count("*").alias("copies"))
-        .groupBy(*DAILY_KEY)
+        .groupBy(*hash_first(DAILY_KEY))
         .agg(
             F.sum("copies").alias("copies"),
             F.count("*").alias("variants"),
             differing.alias("differing_columns"),
         )
         .filter(F.col("variants") > 1)
+        .select(*DAILY_KEY, "copies", "variants", "differing_columns")
     )
 
 

@@ -15,6 +15,8 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2000
 # Tracking this many values keeps each count within 0.035% of all rows.
 TRACKED_VALUES = 10_000
+# The sketches of a whole table are merged in this many groups first, instead of all in one task.
+MERGING_TASKS = 512
 
 
 def daily_order_sketches(staged: DataFrame) -> DataFrame:
@@ -67,12 +69,16 @@ def heavy_customers(orders: DataFrame, min_share: float = 0.0045) -> DataFrame:
 
     With the default, everyone at 0.5% or more is reported and nobody below 0.4%.
     """
-    most = F.lit(min(TRACKED_VALUES, 2 * math.ceil(1 / min_share)))
-    top = F.call_function("approx_top_k", customer_address(), most, F.lit(TRACKED_VALUES))
+    tracked, most = F.lit(TRACKED_VALUES), F.lit(min(TRACKED_VALUES, 2 * math.ceil(1 / min_share)))
+    sketch = F.call_function("approx_top_k_accumulate", customer_address(), tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    top = F.call_function("approx_top_k_estimate", "sketch", most)
     return (
         orders.filter(F.isnotnull("customer_email"))
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
-        .select(F.inline("top").alias("customer", "approx_rows"), "total_rows")
+        .groupBy(F.spark_partition_id() % MERGING_TASKS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        .agg(merged.alias("sketch"), F.sum("n_rows").alias("total_rows"))
+        .select(F.inline(top).alias("customer", "approx_rows"), "total_rows")
         .filter(F.col("approx_rows") >= min_share * F.col("total_rows"))
     )
 

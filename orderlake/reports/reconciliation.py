@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import (
     cents_or_zero,
     first_row,
+    hash_first,
     line_amount_exact,
     line_cents_rounded,
     money_sum,
@@ -50,9 +51,12 @@ def lake_warehouse_differences(clean: DataFrame, sales: DataFrame) -> DataFrame:
 
 def raw_to_mart_bridge(tagged: DataFrame) -> DataFrame:
     """Per day, the steps from the amount charged to mart revenue: rejects, duplicates, repricing."""
-    accepted_id = F.when(is_accepted(), F.col("order_id")).alias("accepted_id")
-    orders = tagged.groupBy("batch_date", accepted_id).agg(
-        F.sum(cents_or_zero("amount")).alias("charged"), first_row(ORDER_COLUMNS).alias("first")
+    # The id is the same within an order, and rows that differ only by email cost the same.
+    deciding = [name for name in ORDER_COLUMNS if name not in ("order_id", "customer_email")]
+    orders = (
+        tagged.withColumn("accepted_id", F.when(is_accepted(), F.col("order_id")))
+        .groupBy(*hash_first(["batch_date", "accepted_id"]))
+        .agg(F.sum(cents_or_zero("amount")).alias("charged"), first_row(deciding).alias("first"))
     )
     kept = F.when(F.isnotnull("accepted_id"), F.col("first"))
     rejected = F.when(F.isnull("accepted_id"), F.col("charged")).otherwise(0)

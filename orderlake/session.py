@@ -1,20 +1,47 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""Starting a Spark session and sharing it between jobs. Library functions work with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+CONCURRENT_JOBS = 8
+
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Noting the Python line behind every expression doubles the time that a plan takes to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "orderlake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Master, connectors and credentials come from Spark's own settings."""
-    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-    options = {**defaults, **(settings or {})}
+    """Start or join a session. Master, connectors and credentials come from Spark's settings."""
+    options = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
+def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks see the application's own disk."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent jobs side by side, so that a small one does not leave the cluster idle.
+
+    They keep the caller's job group. A failure is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [run.result() for run in runs]

@@ -1,24 +1,23 @@
 """Replacing some day folders of a dataset while leaving all others untouched."""
 
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake.frames import empty_frame
+from orderlake.operators.lots import deal_days
+from orderlake.session import run_together
 from orderlake.sources.day_folders import FOLDER_COLUMN, day_folder, stored_days
 
-CONCURRENT_WRITES = 8
-
 
 def day_writer(rows: DataFrame, *, regroup: bool = True) -> DataFrameWriter:
     """A writer that replaces the folder of each ``batch_date`` that occurs in ``rows``.
 
     ``regroup`` first gathers the rows by day, so that not every task writes into every folder.
-    Adaptive execution splits a large day over many tasks. Rows of a single day don't need it.
+    Adaptive execution splits a large day over many tasks.
     """
     rows = rows.withColumnRenamed("batch_date", FOLDER_COLUMN)
     if regroup:
@@ -43,22 +42,17 @@ def overwrite_day(rows: DataFrame, root: str, day: date) -> None:
 def empty_days(spark: SparkSession, root: str, days: Iterable[date], schema: StructType) -> None:
     """Overwrite with no rows those of ``days`` that have a folder."""
     nothing = empty_frame(spark, schema)
-    with_caller_settings = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        writes = [
-            pool.submit(with_caller_settings(overwrite_day), nothing, root, day)
-            for day in set(days).intersection(stored_days(spark, root))
-        ]
-    for write in writes:
-        write.result()
+    filled = set(days).intersection(stored_days(spark, root))
+    run_together(spark, [partial(overwrite_day, nothing, root, day) for day in filled])
 
 
-def write_quarantine(rejected: DataFrame, root: str, counts: dict[date, int]) -> None:
+def write_quarantine(rejected: DataFrame, root: str, counts: Mapping[date, int]) -> None:
     """Replace the quarantine of the days in ``counts``, which says how many rejects each has.
 
     A day without rejects is emptied, so that none of an earlier delivery stay behind.
     """
     spotless = [day for day, rejects in counts.items() if not rejects]
     if len(spotless) < len(counts):
-        overwrite_days(rejected.filter(rejected.batch_date.isin(list(counts))), root)
-    empty_days(rejected.sparkSession, root, spotless, rejected.schema)
+        overwrite_days(deal_days(rejected, counts).drop("lot"), root, regroup=False)
+    if spotless:
+        empty_days(rejected.sparkSession, root, spotless, rejected.schema)

@@ -8,7 +8,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.errors import OrderLakeError
-from orderlake.session import is_local
+from orderlake.session import is_single_process
 from orderlake.workspace import new_folder
 
 DATABASE_SETTING = "spark.orderlake.database.url"
@@ -44,7 +44,7 @@ def configured_database(spark: SparkSession) -> Database:
     if url := spark.conf.get(DATABASE_SETTING, None):
         return Database(url)
     folder = urlsplit(new_folder(spark, "database"))
-    if not is_local(spark) or folder.scheme not in ("", "file"):
+    if not is_single_process(spark) or folder.scheme not in ("", "file"):
         raise OrderLakeError(f"set {DATABASE_SETTING} to a database that all executors can reach")
     return Database(f"jdbc:derby:{folder.path};create=true")
 

@@ -1,12 +1,12 @@
 """Running a function on each micro-batch, with exactly-once effect on versioned tables."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.sinks.versioned import VersionedTable
-from orderlake.workspace import cached
 
 LAST_BATCH = "last_batch"
 # Bounds the size of a micro-batch when a stream starts with a backlog.
@@ -23,14 +23,14 @@ def start_batches(
 
     Progress is saved under ``root`` beside the output, since batch ids mean nothing without it.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            apply(batch, batch_id, root)
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{root}/progress").start()
+    return (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(partial(apply, root=root))
+        .trigger(**trigger)
+        .option("checkpointLocation", f"{root}/progress")
+        .start()
+    )
 
 
 def has_batch(table: VersionedTable, batch_id: int) -> bool:

@@ -40,15 +40,16 @@ def ingest_new_files(
         days = distinct_days(batch, FOLDER_COLUMN)
         report = backfill(spark, layout, days, threshold=threshold)
         verdicts = report.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        verdicts.write.mode("append").parquet(f"{root}/verdicts")
+        verdicts.coalesce(1).write.mode("append").parquet(f"{root}/verdicts")
 
     storage.make_folder(spark, layout.landing)
     arrivals = (
         spark.readStream.schema(with_dates(ORDER_SCHEMA, FOLDER_COLUMN))
         .options(**csv_read_options(layout.multiline), maxFilesPerTrigger=FILES_PER_BATCH)
         .csv(layout.landing)
+        .select(FOLDER_COLUMN)
     )
-    return start_batches(arrivals.select(FOLDER_COLUMN), _root(layout), clean_touched_days, interval)
+    return start_batches(arrivals, _root(layout), clean_touched_days, interval)
 
 
 def ingest_report(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -56,9 +57,8 @@ def ingest_report(spark: SparkSession, layout: Layout) -> DataFrame:
     folder = f"{_root(layout)}/verdicts"
     storage.make_folder(spark, folder)
     verdicts = spark.read.schema(VERDICT_SCHEMA).parquet(folder)
-    return dedup_by_key(verdicts, ["batch_date"], [F.desc("batch_id"), F.desc("total")]).drop(
-        "batch_id"
-    )
+    latest_first = [F.desc("batch_id"), F.desc("total")]
+    return dedup_by_key(verdicts, ["batch_date"], latest_first).drop("batch_id")
 
 
 def _root(layout: Layout) -> str:

@@ -1,6 +1,7 @@
 """Streaming jobs on raw orders: routing, deduplication, and each order's latest version."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, TimestampNTZType
 
 from orderlake.frames import distinct_days
-from orderlake.functions import first_row, load_timestamp, order_key_date
+from orderlake.functions import first_row, hash_first, load_timestamp, order_key_date
 from orderlake.operators.dedup import DAILY_KEY, dedup_by_key
 from orderlake.operators.validation import accepted_rows, rejected_rows, tag_rejects
 from orderlake.schemas import ORDER_SCHEMA, extended, with_dates
+from orderlake.session import run_together
 from orderlake.sinks.versioned import VersionedTable
 from orderlake.streaming.batches import batch_mark, has_batch, start_batches
 
@@ -28,8 +30,11 @@ def start_routing(raw: DataFrame, root: str, interval: str | None = None) -> Str
 def route_batch(tagged: DataFrame, batch_id: int, root: str) -> None:
     """Each batch has its own folder in both outputs, so a replay only overwrites itself."""
     outputs = {"accepted": accepted_rows(tagged), "quarantine": rejected_rows(tagged)}
-    for output, rows in outputs.items():
-        rows.write.mode("overwrite").parquet(f"{root}/{output}/batch_id={batch_id}")
+    writes = [
+        partial(rows.write.parquet, f"{root}/{output}/batch_id={batch_id}", mode="overwrite")
+        for output, rows in outputs.items()
+    ]
+    run_together(tagged.sparkSession, writes)
 
 
 def read_routed(spark: SparkSession, root: str, output: str) -> DataFrame:
@@ -38,15 +43,15 @@ def read_routed(spark: SparkSession, root: str, output: str) -> DataFrame:
 
 def start_dedup(raw: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Append each accepted order of a stream to :func:`passed_orders`, once per day."""
-    return start_batches(accepted_rows(tag_rejects(raw)), root, append_new_orders, interval)
+    return start_batches(raw, root, append_new_orders, interval)
 
 
-def append_new_orders(accepted: DataFrame, batch_id: int, root: str) -> None:
+def append_new_orders(raw: DataFrame, batch_id: int, root: str) -> None:
     """The output doubles as the memory of what was passed on; only its keys are read."""
-    table = passed_orders(accepted.sparkSession, root)
+    table = passed_orders(raw.sparkSession, root)
     if not has_batch(table, batch_id):
-        known = table.read(distinct_days(accepted))
-        earliest = dedup_by_key(accepted, order_by=["landed_at"])
+        known = table.read(distinct_days(raw))
+        earliest = dedup_by_key(accepted_rows(tag_rejects(raw)), order_by=["landed_at"])
         new = earliest.join(known, list(DAILY_KEY), "left_anti")
         table.commit(new, marks=batch_mark(batch_id))
 
@@ -71,7 +76,7 @@ def upsert_versions(accepted: DataFrame, batch_id: int, root: str) -> None:
         table.read(days)
         .unionByName(arrivals)
         .withColumn("age", load_timestamp(datetime.max) - F.col("landed_at"))
-        .groupBy("key_date", "order_id")
+        .groupBy(*hash_first(["order_id"]), "key_date")
         .agg(
             first_row(["age", *RAW_ORDER_SCHEMA.names]).alias("winner"),
             F.sum("versions").alias("versions"),

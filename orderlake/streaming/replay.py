@@ -14,9 +14,9 @@ DELIVERIES = 3
 
 
 def split_by_arrival(rows: DataFrame, arrival: Column, n: int = DELIVERIES) -> list[DataFrame]:
-    """Cut all rows into up to ``n`` deliveries of similar size, in order of a non-null ``arrival``."""
+    """Cut all rows into up to ``n`` deliveries of similar size, by a non-null ``arrival``."""
     marked = rows.withColumn("_arrival", arrival)
-    quantiles = F.percentile_approx("_arrival", [part / n for part in range(1, n + 1)])
+    quantiles = F.percentile_approx("_arrival", [part / n for part in range(1, n + 1)], 100)
     cuts = marked.agg(F.array_distinct(quantiles).cast("array<string>")).first()[0] or []
     kind = marked.schema["_arrival"].dataType
     reached = [F.col("_arrival") <= F.lit(cut).cast(kind) for cut in cuts[:-1]]

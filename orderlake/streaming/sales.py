@@ -15,7 +15,9 @@ from orderlake.sinks.versioned import VersionedTable
 from orderlake.streaming.batches import batch_mark, has_batch, start_batches
 from orderlake.workspace import cached
 
-COUNTED_ORDER_SCHEMA = schema_of(order_date=DateType(), store_id=StringType(), order_id=StringType())
+COUNTED_ORDER_SCHEMA = schema_of(
+    order_date=DateType(), store_id=StringType(), order_id=StringType()
+)
 HOURLY_SCHEMA = schema_of(
     hour_start=TimestampNTZType(),
     store_id=LongType(),
@@ -43,18 +45,19 @@ def add_to_daily_mart(staged: DataFrame, batch_id: int, root: str) -> None:
     counted = VersionedTable(spark, f"{root}/counted", COUNTED_ORDER_SCHEMA, "order_date")
     if has_batch(counted, batch_id):
         return
-    days = distinct_days(staged, "order_date")
     key = COUNTED_ORDER_SCHEMA.names
-    orders = staged.filter(F.isnotnull("order_id")).select(key).distinct()
-    with cached(without_keys(orders, counted.read(days), key)) as new_orders:
-        if not has_batch(mart, batch_id):
-            figures = _sum_figures(
-                mart.read(days),
-                staged.groupBy(*MART_KEYS).agg(*line_totals()),
-                new_orders.select(*MART_KEYS, F.lit(1).alias("orders")),
-            )
-            mart.commit(figures, replace=days, marks=batch_mark(batch_id))
-        counted.commit(new_orders, marks=batch_mark(batch_id))
+    with cached(staged):
+        days = distinct_days(staged, "order_date")
+        orders = staged.filter(F.isnotnull("order_id")).select(key).distinct()
+        with cached(without_keys(orders, counted.read(days), key)) as new_orders:
+            if not has_batch(mart, batch_id):
+                figures = _sum_figures(
+                    mart.read(days),
+                    staged.groupBy(*MART_KEYS).agg(*line_totals()),
+                    new_orders.select(*MART_KEYS, F.lit(1).alias("orders")),
+                )
+                mart.commit(figures, replace=days, marks=batch_mark(batch_id))
+            counted.commit(new_orders, marks=batch_mark(batch_id))
 
 
 def daily_mart(spark: SparkSession, root: str) -> VersionedTable:
@@ -84,9 +87,10 @@ def start_hourly_totals(
 def upsert_hourly_totals(changed: DataFrame, batch_id: int, root: str) -> None:
     """``changed`` holds whole totals and not increments, so a replay stores the same again."""
     table = hourly_totals(changed.sparkSession, root)
-    days = distinct_days(changed, "order_date")
-    unchanged = without_keys(table.read(days), changed, ["hour_start", "store_id"])
-    table.commit(unchanged.unionByName(changed), replace=days, marks=batch_mark(batch_id))
+    with cached(changed):
+        days = distinct_days(changed, "order_date")
+        unchanged = without_keys(table.read(days), changed, ["hour_start", "store_id"])
+        table.commit(unchanged.unionByName(changed), replace=days, marks=batch_mark(batch_id))
 
 
 def hourly_totals(spark: SparkSession, root: str) -> VersionedTable:

@@ -4,25 +4,33 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.errors import OrderLakeError
 from orderlake.layout import Layout
-from orderlake.session import is_local
+from orderlake.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without the setting."""
+    """The folder that all executors can reach, as the session's settings name it.
+
+    Where they name none, a session on one machine gets a temporary folder, and a cluster a folder
+    in its SQL warehouse, provided that this lies on shared storage.
+    """
     context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return root.rstrip("/")
-    if not is_local(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if is_single_machine(spark):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
+    elif urlsplit(warehouse).scheme not in ("", "file"):
+        context.setCheckpointDir(f"{warehouse}/checkpoints")
+    else:
         raise OrderLakeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
     return context.getCheckpointDir()
 
 
