@@ -7,7 +7,7 @@ from orderlake.layout import Layout
 from orderlake.operators.validation import Rule, order_rules
 from orderlake.plans.cleaning import backfill, clean_day
 from orderlake.plans.loading import load_day, load_days
-from orderlake.plans.modelling import build_models, check_models
+from orderlake.plans.modelling import attach_warehouse, build_models, check_models
 from orderlake.plans.nightly import Stage, run_nightly
 
 __all__ = [
@@ -16,6 +16,7 @@ __all__ = [
     "OrderLakeError",
     "Rule",
     "Stage",
+    "attach_warehouse",
     "backfill",
     "build_models",
     "check_models",

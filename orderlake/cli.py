@@ -1,0 +1,275 @@
+"""Turn daily order files into tested sales tables.
+
+Each command is one job that a scheduler can start. It prints its report, and exits with status 1 if
+a day was refused or a data test failed.
+"""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake.errors import OrderLakeError
+from orderlake.frames import settle
+from orderlake.layout import Layout
+from orderlake.models.marts import revenue_by_product
+from orderlake.operators.checks import FRESHNESS_LIMIT, check_freshness, enforce
+from orderlake.operators.gates import MAX_REJECT_RATE
+from orderlake.plans.cleaning import backfill, read_quarantine, verify_partitions
+from orderlake.plans.exports import export_till_sales, full_refresh, load_database_day
+from orderlake.plans.loading import load_days
+from orderlake.plans.modelling import attach_warehouse, build_models, check_models
+from orderlake.plans.nightly import Stage, check_arrivals, run_nightly
+from orderlake.plans.repair import repair_quarantine
+from orderlake.queries.index import all_queries
+from orderlake.session import build_session
+from orderlake.sources.csv_files import read_csv_inferred
+from orderlake.sources.jdbc import DATABASE_SETTING, configured_database
+from orderlake.sources.tables import read_parquet_dataset
+from orderlake.streaming.ingest import ingest_new_files, ingest_report
+
+log = logging.getLogger(__name__)
+
+PRINTED_ROWS = 100
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], None]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("orderlake").setLevel(logging.INFO)
+    spark = build_session(f"orderlake {args.command}", dict(args.conf))
+    try:
+        args.run(spark, args)
+    except OrderLakeError as error:
+        log.error("%s", error)
+        return 1
+    return 0
+
+
+def nightly(spark: SparkSession, args: Arguments) -> None:
+    """Clean, verify and load days, then publish the models and test them."""
+    result = run_nightly(
+        spark,
+        _layout(args),
+        _days(args),
+        run_id=args.run_id,
+        stop_after=args.stop_after,
+        threshold=args.threshold,
+        on_drift=args.on_drift,
+        strict=args.strict,
+    )
+    _show(result.days)
+    if result.tests is not None:
+        _show(result.tests)
+    result.enforce()
+
+
+def arrivals(spark: SparkSession, args: Arguments) -> None:
+    """Check that a file has landed for each day."""
+    _require(check_arrivals(spark, _layout(args), _days(args)), "arrival")
+
+
+def clean(spark: SparkSession, args: Arguments) -> None:
+    """Validate and deduplicate days, and write those that pass the gate."""
+    _require(backfill(spark, _layout(args), _days(args), threshold=args.threshold), "cleaning")
+
+
+def ingest(spark: SparkSession, args: Arguments) -> None:
+    """Clean the days that got new files since the last call."""
+    layout = _layout(args)
+    stream = ingest_new_files(spark, layout, threshold=args.threshold, interval=args.interval)
+    stream.awaitTermination()
+    _show(ingest_report(spark, layout).orderBy("batch_date", ascending=False))
+
+
+def verify(spark: SparkSession, args: Arguments) -> None:
+    """Confirm from storage that each day has clean orders."""
+    _require(verify_partitions(spark, _layout(args).clean, _days(args)), "verification")
+
+
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Mend quarantined orders, and move those that then pass to a folder for resubmission."""
+    layout = _layout(args)
+    rejected = read_quarantine(spark, layout, _days(args))
+    mended = repair_quarantine(rejected, layout.quarantine, args.to)
+    _show(mended.groupBy("old_reason", "new_reason").count())
+
+
+def load(spark: SparkSession, args: Arguments) -> None:
+    """Replace days of the sales table with their clean orders."""
+    _require(load_days(spark, _layout(args), _days(args), on_drift=args.on_drift), "loading")
+
+
+def load_database(spark: SparkSession, args: Arguments) -> None:
+    """Replace days of a sales table in a relational database with their clean orders."""
+    database = configured_database(spark)
+    if database is None:
+        raise OrderLakeError(f"set {DATABASE_SETTING} to the database's JDBC URL")
+    for day in _days(args):
+        load_database_day(spark, _layout(args), day, database, args.table)
+
+
+def refresh(spark: SparkSession, args: Arguments) -> None:
+    """Replace a warehouse table, rows and columns alike, with a Parquet dataset."""
+    full_refresh(spark, args.dataset, _layout(args).raw_table(args.table))
+
+
+def models(spark: SparkSession, args: Arguments) -> None:
+    """Publish the staging view and rebuild the daily store mart."""
+    mart = build_models(spark, _attached(spark, args), strict=args.strict)
+    _show(mart.orderBy(mart.order_date.desc(), "store_id"))
+
+
+def test(spark: SparkSession, args: Arguments) -> None:
+    """Run the data tests on the published models."""
+    _require(check_models(spark, _attached(spark, args)), "data tests")
+
+
+def freshness(spark: SparkSession, args: Arguments) -> None:
+    """Say how old the newest load is. A stale table is a warning, not a failure."""
+    sales = spark.table(_attached(spark, args).sales.name)
+    _show(check_freshness(sales, warn_after=timedelta(hours=args.warn_after_hours)))
+
+
+def revenue(spark: SparkSession, args: Arguments) -> None:
+    """Sum the charged amounts per product over all landed files, before any cleaning."""
+    landing = _layout(args).landing
+    orders = read_csv_inferred(spark, landing, as_text=["product_name"], multiline=args.multiline)
+    _show(revenue_by_product(orders).orderBy("revenue", ascending=False))
+
+
+def export_tills(spark: SparkSession, args: Arguments) -> None:
+    """Price a Parquet dataset of till sales and export it as a snapshot."""
+    export_till_sales(read_parquet_dataset(spark, args.dataset), args.to)
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query on a folder of Parquet tables."""
+    result = all_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
+def day_range(text: str) -> list[date]:
+    """One date, or all dates of ``FIRST..LAST``."""
+    first, _, last = text.partition("..")
+    start, end = date.fromisoformat(first), date.fromisoformat(last or first)
+    if end < start:
+        raise ValueError(text)
+    return [start + timedelta(offset) for offset in range((end - start).days + 1)]
+
+
+def setting(text: str) -> tuple[str, str]:
+    """``KEY=VALUE`` as a pair."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
+COMMANDS: dict[Command, tuple[str, ...]] = {
+    nightly: (
+        "root",
+        "days",
+        "--multiline",
+        "--threshold",
+        "--on-drift",
+        "--strict",
+        "--run-id",
+        "--stop-after",
+    ),
+    arrivals: ("root", "days"),
+    clean: ("root", "days", "--multiline", "--threshold"),
+    ingest: ("root", "--multiline", "--threshold", "--interval"),
+    verify: ("root", "days"),
+    repair: ("root", "days", "--to"),
+    load: ("root", "days", "--on-drift"),
+    load_database: ("root", "days", "--table"),
+    refresh: ("root", "dataset", "--table"),
+    models: ("root", "--strict"),
+    test: ("root",),
+    freshness: ("root", "--warn-after-hours"),
+    revenue: ("root", "--multiline"),
+    export_tills: ("dataset", "--to"),
+    query: ("name", "data_dir", "--output"),
+}
+
+ARGUMENTS = {
+    "root": {"help": "the folder or URI that holds landing/, clean/, warehouse/ and so on"},
+    "days": {"nargs": "+", "type": day_range, "help": "YYYY-MM-DD, or a range FIRST..LAST"},
+    "dataset": {"help": "a Parquet file or folder"},
+    "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "data_dir": {"help": "the folder that holds each table as <name>.parquet"},
+    "--multiline": {"action": "store_true", "help": "quoted cells may hold line breaks"},
+    "--threshold": {
+        "type": float,
+        "default": MAX_REJECT_RATE,
+        "help": "the share of a day's rows that may be rejected (default: %(default)s)",
+    },
+    "--on-drift": {
+        "choices": ("recreate", "fail"),
+        "default": "recreate",
+        "help": "what to do if the sales table has other columns (default: %(default)s)",
+    },
+    "--strict": {"action": "store_true", "help": "refuse unreadable times and unusable prices"},
+    "--run-id": {"help": "names the run; the id of an unfinished run resumes it"},
+    "--stop-after": {"type": Stage, "choices": list(Stage), "help": "the last stage to run"},
+    "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "--table": {"default": "sales", "help": "the table to write (default: %(default)s)"},
+    "--to": {"required": True, "help": "the folder to write"},
+    "--warn-after-hours": {
+        "type": float,
+        "default": FRESHNESS_LIMIT / timedelta(hours=1),
+        "help": "the age above which to warn (default: %(default)s)",
+    },
+    "--output": {"help": "a new folder for the whole result as Parquet, instead of printing it"},
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="orderlake", description=__doc__)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for run, names in COMMANDS.items():
+        summary = inspect.getdoc(run)
+        command = subparsers.add_parser(
+            run.__name__.replace("_", "-"), help=summary, description=summary
+        )
+        for name in names:
+            command.add_argument(name, **ARGUMENTS[name])
+        command.add_argument(
+            "--conf", type=setting, action="append", default=[], help="a Spark setting, KEY=VALUE"
+        )
+        command.set_defaults(run=run, multiline=False)
+    return parser
+
+
+def _layout(args: Arguments) -> Layout:
+    return Layout.under(args.root, multiline=args.multiline)
+
+
+def _attached(spark: SparkSession, args: Arguments) -> Layout:
+    layout = _layout(args)
+    attach_warehouse(spark, layout)
+    return layout
+
+
+def _days(args: Arguments) -> list[date]:
+    return sorted({day for days in args.days for day in days})
+
+
+def _show(report: DataFrame) -> None:
+    report.show(PRINTED_ROWS, truncate=False)
+
+
+def _require(report: DataFrame, what: str) -> None:
+    """Print a report of one row per day or check, failures first, and raise if there are any."""
+    report = settle(report.orderBy("passed", *report.columns))
+    _show(report)
+    enforce(report, what)

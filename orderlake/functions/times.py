@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import ColumnOrName, as_column
 
-# An ISO date, alone or with a time. Group 1 is the written clock; an offset may follow the seconds.
+# The shape of an order time: an ISO date, alone or with a time. An offset may follow the seconds.
 ORDER_TIME_PATTERN = (
-    r"^((?!0000)\d{4}-\d\d-\d\d"
-    r"(?:[T ](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?)?)"
-    r"(?:(?<=.{19})(?:Z|[+-]\d\d:\d\d))?\z"
+    r"^(?!0000)\d\d\d\d-\d\d-\d\d"
+    r"(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?+(?:Z|[+-]\d\d:\d\d)?+)?+)?+\z"
 )
+OFFSET_PATTERN = r"[+-]\d\d:\d\d\z"
 
 
 def parse_timestamp(text: ColumnOrName, strict: bool = True) -> Column:
@@ -27,8 +27,10 @@ def parse_timestamp(text: ColumnOrName, strict: bool = True) -> Column:
     Unreadable text fails the query if ``strict``, and is null otherwise.
     """
     text = as_column(text)
-    clock = F.nullif(F.regexp_extract(text, ORDER_TIME_PATTERN, 1), F.lit(""))
-    parsed = clock.try_cast("timestamp_ntz")
+    # Spark's cast ignores an offset too, but only one that some zone could have.
+    readings = (text, F.regexp_replace(text, OFFSET_PATTERN, ""))
+    clock = F.coalesce(*(reading.try_cast("timestamp_ntz") for reading in readings))
+    parsed = F.when(text.rlike(ORDER_TIME_PATTERN), clock)
     if not strict:
         return parsed
     failure = F.raise_error(F.concat(F.lit("unreadable order time: "), text))
@@ -41,9 +43,8 @@ def event_date(timestamp: ColumnOrName) -> Column:
 
 
 def written_date(text: ColumnOrName) -> Column:
-    """The date of a readable order time, else null. Cheaper than parsing the whole time."""
-    text = as_column(text)
-    return F.when(text.rlike(ORDER_TIME_PATTERN), text.substr(1, 10).try_cast("date"))
+    """The date of a readable order time, else null."""
+    return event_date(parse_timestamp(text, strict=False))
 
 
 def format_iso_minute(timestamp: ColumnOrName) -> Column:

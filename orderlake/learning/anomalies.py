@@ -42,9 +42,9 @@ def learn_profile(history: DataFrame, alert_share: float = 0.01) -> OrderProfile
 
     histograms = patterns.select(F.posexplode("bins"), "count").groupBy("pos", "col").sum("count")
     counts = defaultdict(Counter)
-    for position, bin_no, n_orders in histograms.collect():
-        counts[position][bin_no] = n_orders
-    surprises = {trait: _bin_surprises(counts[position]) for position, trait in enumerate(_traits())}
+    for index, bin_no, n_orders in histograms.collect():
+        counts[index][bin_no] = n_orders
+    surprises = {trait: _bin_surprises(counts[index]) for index, trait in enumerate(_traits())}
 
     score = F.ceil(sum(_row_surprises(surprises).values()) * 100) / 100
     threshold = patterns.agg(F.percentile(score, 1 - alert_share, F.col("count"))).first()[0]

@@ -13,7 +13,7 @@ MIN_CUSTOMERS = 3
 MIN_CONFIDENCE = 0.1
 # Imagined further buyers, which keep a rarely sold product from yielding confident rules.
 PRIOR_BUYERS = 20
-# Best-sellers follow from almost any product, so their weight is damped by this power of their sales.
+# Best-sellers follow from almost any product, so this power of their sales damps their weight.
 POPULARITY_DAMPING = 0.25
 
 
@@ -21,8 +21,8 @@ def recommend_products(history: DataFrame, n: int = 5) -> DataFrame:
     """For each customer, the ``n`` best products that they have not bought yet.
 
     Products rank by the summed weight of the rules that lead to them, then by popularity. Among a
-    customer's number of products plus ``n`` best-sellers, ``n`` must be new to them, so that ranking
-    is exact without scoring the whole catalog for everyone.
+    customer's number of products plus ``n`` best-sellers, ``n`` must be new to them, so that
+    ranking is exact without scoring the whole catalog for everyone.
     """
     purchases = (
         customer_orders(history)
@@ -34,7 +34,7 @@ def recommend_products(history: DataFrame, n: int = 5) -> DataFrame:
     rules = materialize(_rules(co_occurrences(purchases, products, MIN_CUSTOMERS)), "rules")
 
     owned = purchases.withColumn("owned", F.lit(True))
-    implied = purchases.join(rules, "item").select("group", F.col("implied").alias("item"), "weight")
+    implied = purchases.join(rules, "item").select("group", rules.implied.alias("item"), "weight")
     popular = (
         purchases.groupBy("group")
         .agg(F.sequence(F.lit(0), F.count("*") + n - 1).alias("ranks"))

@@ -16,8 +16,8 @@ from orderlake.workspace import materialize
 def repeat_probabilities(clean: DataFrame, horizon_days: int = 14, folds: int = 3) -> DataFrame:
     """Predict from history who orders in the last ``horizon_days``, and say whether they did.
 
-    Customers are dealt into ``folds``. Each fold is scored by a logistic regression that was trained
-    on the others, so no probability has seen its own customer's outcome.
+    Customers are dealt into ``folds``. Each fold is scored by a logistic regression that was
+    trained on the others, so no probability has seen its own customer's outcome.
     """
     past = F.col("age") >= 0
     histories = (

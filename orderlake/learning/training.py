@@ -10,7 +10,7 @@ MIN_TASKS = 4
 
 
 def with_days_before_cutoff(orders: DataFrame, holdout_days: int) -> DataFrame:
-    """Add each row's ``age`` in days at the cutoff, which is ``holdout_days`` before the last batch.
+    """Add each row's ``age`` in days at the cutoff, ``holdout_days`` before the last batch.
 
     Rows with a negative age are the held-out future.
     """

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import line_amount_exact, parse_timestamp, round_to_cents, written_date
-from orderlake.functions.times import ORDER_TIME_PATTERN
+from orderlake.functions import (
+    event_date,
+    line_amount_exact,
+    parse_timestamp,
+    round_to_cents,
+    written_date,
+)
+from orderlake.functions.times import OFFSET_PATTERN, ORDER_TIME_PATTERN
 from orderlake.operators.validation import Rule
 from orderlake.schemas import PRICE_TYPE
 
@@ -17,34 +23,36 @@ def cast_measures(sales: DataFrame) -> DataFrame:
 
 
 def stage_sales(sales: DataFrame, *carry: str) -> DataFrame:
-    """Type the sales lines; an unusable price or time becomes null. ``carry`` keeps more columns."""
-    return cast_measures(sales).select(
+    """Type the sales lines, keeping any ``carry`` columns. A bad price or time becomes null."""
+    timed = cast_measures(sales).withColumn("ordered_at", parse_timestamp("order_ts", strict=False))
+    return timed.select(
         "order_id",
         "store_id",
         "product_id",
         "quantity",
         "unit_price",
         line_amount_exact("quantity", "unit_price").alias("line_amount"),
-        parse_timestamp("order_ts", strict=False).alias("ordered_at"),
-        written_date("order_ts").alias("order_date"),
+        "ordered_at",
+        event_date("ordered_at").alias("order_date"),
         *carry,
     )
 
 
 def staging_query(sales_table: str) -> str:
     """:func:`stage_sales` as Spark SQL, the only form in which the catalog can keep a view."""
-    price = f"try_cast(unit_price AS {PRICE_TYPE.simpleString()})"
-    pattern = f"r'{ORDER_TIME_PATTERN}'"
     return f"""
-        SELECT order_id, store_id, product_id,
-               int(quantity) AS quantity,
-               {price} AS unit_price,
-               int(quantity) * {price} AS line_amount,
-               try_cast(nullif(regexp_extract(order_ts, {pattern}, 1), '') AS timestamp_ntz)
-                   AS ordered_at,
-               if(order_ts RLIKE {pattern}, try_cast(left(order_ts, 10) AS date), NULL)
-                   AS order_date
-        FROM {sales_table}
+        SELECT order_id, store_id, product_id, quantity, unit_price,
+               quantity * unit_price AS line_amount, ordered_at, date(ordered_at) AS order_date
+        FROM (
+            SELECT order_id, store_id, product_id,
+                   int(quantity) AS quantity,
+                   try_cast(unit_price AS {PRICE_TYPE.simpleString()}) AS unit_price,
+                   CASE WHEN order_ts RLIKE r'{ORDER_TIME_PATTERN}' THEN coalesce(
+                       try_cast(order_ts AS timestamp_ntz),
+                       try_cast(regexp_replace(order_ts, r'{OFFSET_PATTERN}', '') AS timestamp_ntz)
+                   ) END AS ordered_at
+            FROM {sales_table}
+        )
     """
 
 

@@ -11,7 +11,7 @@ from orderlake.workspace import materialize
 def clip_outliers(
     rows: DataFrame, key: str, value: str, deviations: float, slack: float
 ) -> DataFrame:
-    """Per non-null ``key``, repeatedly drop values over ``deviations`` σ + ``slack`` from the mean.
+    """Per non-null ``key``, keep dropping values over ``deviations`` σ + ``slack`` from the mean.
 
     Returns the ``passes`` that dropped something, the rows ``kept`` and ``dropped``, and the
     ``low``, ``mean`` and ``high`` of the kept values. The rows are read once, into a histogram. The

@@ -24,7 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def rank_items(memberships: DataFrame) -> DataFrame:
-    """For distinct ``(group, item)`` rows: each item's ``groups``, and its ``rank`` by them from 0."""
+    """From distinct ``(group, item)`` rows: each item's ``groups``, and its ``rank`` from 0."""
     counts = memberships.groupBy("item").agg(F.count("*").alias("groups"))
     by_rarity = counts.withColumn("rarity", -F.col("groups"))
     ranked = with_row_numbers(by_rarity, [], ["rarity", "item"], "rank")

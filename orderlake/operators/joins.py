@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""Joins in which null equals null, and which hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,20 +7,71 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.lots import lot_size
+from orderlake.workspace import materialize
+
 BROADCAST_ROW_LIMIT = 1_000_000
+# How closely the search for crowded keys looks at a table.
+SAMPLED_ROWS_PER_LOT = 100
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast narrow ``rows`` if their count allows it; otherwise leave them to a shuffle join."""
+    """Broadcast narrow ``rows`` if their count allows it, or else leave them to a shuffle join."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROW_LIMIT else rows
 
 
 def all_equal(left: str, right: str, columns: Sequence[str]) -> Column:
-    """Whether two aliased frames agree in all ``columns``, null being equal to null."""
+    """Whether two aliased frames or structs agree in all ``columns``."""
     return reduce(and_, (F.equal_null(f"{left}.{name}", f"{right}.{name}") for name in columns))
 
 
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``known``, null being equal to null."""
+    """The rows whose key is not in ``known``."""
     matches = all_equal("candidate", "known", keys)
     return rows.alias("candidate").join(known.alias("known"), matches, "left_anti")
+
+
+def pair_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The full outer join with a ``new`` side of one row per key, as structs ``old`` and ``new``.
+
+    Adaptive execution cannot split a key in such a join. The old rows of a crowded key are
+    therefore dealt over several salts, and its new row is copied to each of them.
+    """
+    crowded = _crowded_keys(old, keys)
+    spread = F.xxhash64(F.spark_partition_id(), "row")
+    left = _with_salts(old, crowded, keys).withColumn("_salt", F.pmod(spread, "_salts"))
+    right = _with_salts(new, crowded, keys).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    )
+    # A crowded key is among the old rows, so a copy that meets none of them is no new key.
+    idle_copy = F.isnull("l._salt") & (F.col("r._salts") > 1)
+    return (
+        left.alias("l")
+        .join(right.alias("r"), all_equal("l", "r", ["_hash", *keys, "_salt"]), "full")
+        .filter(~idle_copy)
+        .select(F.col("l.row").alias("old"), F.col("r.row").alias("new"))
+    )
+
+
+def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that fill more than one lot, judging by a sample, and their number of ``_salts``."""
+    fraction = SAMPLED_ROWS_PER_LOT / lot_size(rows.sparkSession, rows.count())
+    crowded = (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / SAMPLED_ROWS_PER_LOT).alias("_salts"))
+        .filter(F.col("_salts") > 1)
+    )
+    crowded = materialize(crowded, "crowded-keys")
+    return broadcast_if_small(crowded, crowded.count())
+
+
+def _with_salts(rows: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each whole ``row`` beside its key, its ``_salts``, and a ``_hash`` that sorts faster."""
+    keyed = rows.select(F.xxhash64(*keys).alias("_hash"), *keys, F.struct("*").alias("row"))
+    return (
+        keyed.alias("keyed")
+        .join(crowded.alias("crowded"), all_equal("keyed", "crowded", keys), "left")
+        .select("keyed.*", F.coalesce("_salts", F.lit(1)).alias("_salts"))
+    )

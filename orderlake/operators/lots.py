@@ -1,8 +1,13 @@
-"""Cutting groups of known size into lots that one task can sort and write as one file."""
+"""Shuffles that prepare rows for being written into day folders.
+
+Written as they come, rows leave one file per task and day. Shuffled by day alone, a large day falls
+to one task. These shuffles keep a small day together and spread a large one.
+"""
 
 import math
 from collections.abc import Mapping
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,33 +15,51 @@ from pyspark.sql import functions as F
 from orderlake.frames import local_frame
 from orderlake.functions import is_any_day
 
+# A lot is what one task sorts and writes.
 MIN_LOT_ROWS = 10_000
 MAX_LOT_ROWS = 2_000_000
 
+DAY_SALTS = 4
+
 
 def lot_size(spark: SparkSession, n_rows: int) -> int:
-    """Rows per lot: few enough to occupy every core several times, within the limits above."""
-    share = n_rows // (4 * spark.sparkContext.defaultParallelism)
+    """Rows per lot: few enough to occupy every core twice, within the limits above."""
+    share = math.ceil(n_rows / (2 * spark.sparkContext.defaultParallelism))
     return min(max(share, MIN_LOT_ROWS), MAX_LOT_ROWS)
 
 
 def deal_days(rows: DataFrame, sizes: Mapping[date, int], key: str | None = None) -> DataFrame:
-    """Shuffle the rows of the days in ``sizes`` by ``batch_date`` and a new column ``lot``.
+    """Lay the days of known ``sizes`` end to end, and give each task an equal ``lot`` of them.
 
-    A small day stays in one piece and a large one is spread over many tasks. The rows of one
-    ``key`` stay together or, without a key, those of one input partition.
+    Within a day, the rows of one ``key`` stay together or, without a key, those of one input
+    partition. Rows of other days are left out.
     """
     spark = rows.sparkSession
-    n_rows = sum(sizes.values())
-    size = lot_size(spark, n_rows)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MAX_LOT_ROWS))
-    counts = [(day, max(1, math.ceil(n / size))) for day, n in sizes.items()]
+    days = sorted(sizes)
+    lengths = [max(sizes[day], 1) for day in days]
+    *starts, n_rows = accumulate(lengths, initial=0)
+    # However few rows they hold, many folders take long for one task to write.
+    at_least = min(len(days), spark.sparkContext.defaultParallelism) or 1
+    n_lots = max(at_least, math.ceil(n_rows / lot_size(spark, n_rows)))
+    spans = zip(days, starts, lengths, strict=True)
     # One row per day, so the calendar bounds this broadcast.
-    lots = F.broadcast(local_frame(spark, counts, "batch_date date, lots int"))
-    spread = F.xxhash64(key) if key else F.spark_partition_id()
+    spans = F.broadcast(local_frame(spark, spans, "batch_date date, _start long, _length long"))
+    position = F.col("_start") + F.pmod(F.xxhash64(key or F.spark_partition_id()), "_length")
     return (
-        rows.filter(is_any_day("batch_date", sizes))
-        .join(lots, "batch_date")
-        .select(*rows.columns, F.pmod(spread, F.col("lots")).alias("lot"))
-        .repartition(tasks, "batch_date", "lot")
+        rows.filter(is_any_day("batch_date", days))
+        .join(spans, "batch_date")
+        .select(*rows.columns, F.floor(position / n_rows * n_lots).cast("int").alias("lot"))
+        .repartitionById(n_lots, "lot")
     )
+
+
+def gather_days(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle days of unknown size by their date ``column`` and a salt.
+
+    The salt comes from the input partition, so only a day that fills several of those is cut.
+    Adaptive execution splits whatever is still too large.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % DAY_SALTS)
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return salted.hint("rebalance", column, "_salt").drop("_salt")
+    return salted.repartition(column, "_salt").drop("_salt")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import all_equal, without_keys
+from orderlake.operators.joins import all_equal, pair_by_key
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -24,28 +24,19 @@ def merge_rows(
     """Merge a ``source`` with one row per key into ``target``, and say what happened to each row.
 
     A matched row that differs in a ``compare`` column takes those and the ``stamp`` columns from
-    the source. Unmatched source rows are inserted, and nothing is deleted. Null equals null.
-
-    This is a left join plus an anti join because adaptive execution can split a much-repeated
-    target key in those, but not in a full outer join.
+    the source. Unmatched source rows are inserted, with null in any column that the source lacks.
+    Nothing is deleted, and null equals null.
     """
-    changed = F.isnotnull("new._matched") & ~all_equal("old", "new", compare)
+    inserted = F.isnull("old")
+    updated = F.isnotnull("new") & ~all_equal("old", "new", compare)
 
     def merged_value(name: str) -> Column:
-        if name in compare or name in stamp:
-            return F.when(changed, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
-        return F.col(f"old.{name}")
-
-    incoming = source.withColumn("_matched", F.lit(True))
-    existing = (
-        target.alias("old")
-        .join(incoming.alias("new"), all_equal("old", "new", on), "left")
-        .select(
-            *(merged_value(name).alias(name) for name in target.columns),
-            F.when(changed, UPDATED).otherwise(KEPT).alias(action),
-        )
-    )
-    inserted = without_keys(source, target.select(*on).distinct(), on)
-    return existing.unionByName(
-        inserted.withColumn(action, F.lit(INSERTED)), allowMissingColumns=True
+        if name not in source.columns:
+            return F.col(f"old.{name}")
+        from_source = inserted | updated if name in (*compare, *stamp) else inserted
+        return F.when(from_source, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
+
+    return pair_by_key(target, source, on).select(
+        *(merged_value(name).alias(name) for name in target.columns),
+        F.when(inserted, INSERTED).when(updated, UPDATED).otherwise(KEPT).alias(action),
     )

@@ -43,20 +43,22 @@ def with_previous(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``: the ``columns`` of the group's preceding row, null for its first."""
-    sliced = _sorted_slices(rows, [*group_by, *order_by])
-    following = F.lead("_slice").over(Window.partitionBy(*group_by).orderBy("_position"))
-    whole_row = F.struct(*rows.columns, "_position")
+    # Groups only have to stay together, and a hash sorts faster than their keys.
+    hashed = rows.withColumn("_hash", F.xxhash64(*group_by))
+    group = ["_hash", *group_by]
+    sliced = _sorted_slices(hashed, [*group, *order_by])
+    whole_row = F.struct(*hashed.columns, "_position")
     ends = sliced.groupBy("_slice").agg(
         F.array(F.min_by(whole_row, "_position"), F.max_by(whole_row, "_position")).alias("_ends")
     )
     # A slice's last row is lent to the next slice if that starts within the same group.
     lent = (
         ends.select("_slice", F.inline("_ends"))
-        .withColumn("_next", following)
+        .withColumn("_next", F.lead("_slice").over(Window.partitionBy(*group).orderBy("_position")))
         .filter(F.col("_next") != F.col("_slice"))
-        .select(*rows.columns, "_position", F.col("_next").alias("_slice"))
+        .select(*hashed.columns, "_position", F.col("_next").alias("_slice"))
     )
-    in_slice = Window.partitionBy("_slice", *group_by).orderBy("_position")
+    in_slice = Window.partitionBy(*group, "_slice").orderBy("_position")
     return (
         sliced.withColumn("_own", F.lit(True))
         .unionByName(lent.withColumn("_own", F.lit(False)))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from orderlake.functions import is_any_day, load_timestamp, written_date
+from orderlake.functions import is_any_day, load_timestamp
 from orderlake.models.marts import daily_store_sales
+from orderlake.models.sales import with_written_date
 from orderlake.models.staging import stage_sales
 from orderlake.schemas import MART_SCHEMA, extended
 from orderlake.sinks.versioned import Day, VersionedTable
@@ -42,7 +43,7 @@ def refresh_mart(sales: DataFrame, mart: VersionedTable) -> list[Day]:
     """
     # A table partitioned by order date has that column, and then other days aren't even read.
     if "order_date" not in sales.columns:
-        sales = sales.withColumn("order_date", written_date("order_ts"))
+        sales = with_written_date(sales)
     new_lines = sales
     if seen := mart.marks.get(NEWEST_LOAD):
         new_lines = sales.filter(sales.processed_at > load_timestamp(datetime.fromisoformat(seen)))

@@ -23,8 +23,8 @@ def mend_orders(rejected: DataFrame) -> DataFrame:
     The reason so far becomes ``old_reason``. No repair can add a reason.
     """
     recomputable = (F.col("quantity") > 0) & (round_to_cents("unit_price") > 0)
-    recomputed = line_amount_exact("quantity", "unit_price").cast("double")
-    amount = F.when(rule_bad_amount().violated & recomputable, recomputed).otherwise(F.col("amount"))
+    exact = line_amount_exact("quantity", "unit_price").cast("double")
+    amount = F.when(rule_bad_amount().violated & recomputable, exact).otherwise(F.col("amount"))
     mended = rejected.withColumns({"amount": amount, "customer_email": F.trim("customer_email")})
     return tag_rejects(
         mended.select(*ORDER_COLUMNS, "batch_date", F.col(REASON_COLUMN).alias("old_reason"))

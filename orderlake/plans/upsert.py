@@ -35,7 +35,7 @@ def import_sales(sales: DataFrame, table: VersionedTable) -> None:
 
 
 def upsert_orders(clean: DataFrame, table: VersionedTable, processed_at: Column) -> dict[str, int]:
-    """Merge each order's latest version into ``table``; count the lines by what happened to them."""
+    """Merge each order's latest version into ``table``, and count the lines by outcome."""
     lines = _keyed(to_sales_contract(clean, processed_at))
     days = distinct_days(lines, "key_date")
     latest = dedup_by_key(lines, ["order_id"], [F.desc("batch_date")]).drop("batch_date")

@@ -1,12 +1,14 @@
 """Validation, deduplication, the gate, and the lake's clean and quarantine folders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.frames import distinct_days
 from orderlake.operators import gates, validation
 from orderlake.operators.calendar import calendar_of
 from orderlake.operators.dedup import collapse_copies
 from orderlake.operators.defects import drill_orders
+from orderlake.operators.headers import realign_lines
 from orderlake.operators.validation import REASON_COLUMN, tag_rejects
 from orderlake.plans.cleaning import (
     backfill,
@@ -21,6 +23,7 @@ from orderlake.queries.landing import listed_files
 from orderlake.schemas import ORDER_COLUMNS
 from orderlake.sinks.csv_files import unpack_files
 from orderlake.sinks.day_folders import overwrite_days
+from orderlake.sources.csv_files import ORDER_HEADER
 from orderlake.sources.tables import read_table
 from orderlake.workspace import new_folder, scratch_layout
 
@@ -87,7 +90,28 @@ def clean_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEAN_ORDER_FILES_SQL = f"""
-    WITH {sql.FILE_ORDERS}, {sql.cleaning("file_orders")} SELECT * FROM written
+    WITH {sql.CELLS}, {sql.file_orders()}, {sql.cleaning("file_orders")} SELECT * FROM written
+"""
+
+
+def clean_realigned_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put reordered files right before cleaning, so that their days are not lost to the gate."""
+    layout = scratch_layout(spark, "realigned-files")
+    files, lines = listed_files(spark, data_dir)
+    standard = files.withColumn("header_line", F.lit(ORDER_HEADER))
+    unpack_files(standard, realign_lines(files, lines), layout.landing)
+    backfill(spark, layout, distinct_days(files))
+    return read_clean(spark, layout)
+
+
+CLEAN_REALIGNED_FILES_SQL = f"""
+    WITH {sql.CELLS}, {sql.HEADERS}, realigned AS (
+        SELECT file_id, line_text, CASE WHEN list_sort(found) = list_sort(expected)
+            THEN list_transform(expected, lambda name: cell[list_position(found, name)])
+            ELSE cell END AS cell
+        FROM cells JOIN headers USING (file_id)),
+    {sql.file_orders("realigned")}, {sql.cleaning("file_orders")}
+    SELECT * FROM written
 """
 
 
@@ -96,13 +120,14 @@ def backfill_requested_days(spark: SparkSession, data_dir: str) -> DataFrame:
     days = distinct_days(read_table(spark, data_dir, "run_requests"), "run_date")
     raw = read_table(spark, data_dir, "raw_orders")
     report = clean_batches(raw, scratch_layout(spark, "backfill"), days)
-    return report.withColumnRenamed("batch_date", "run_date").drop("passed", "most_copies")
+    return report.withColumnRenamed("batch_date", "run_date").drop("passed")
 
 
 BACKFILL_REQUESTED_DAYS_SQL = f"""
     WITH {sql.cleaning()}
     SELECT run_date, coalesce(m.total, 0) AS total, coalesce(m.clean, 0) AS clean,
-        coalesce(m.rejected, 0) AS rejected, coalesce(m.duplicates_removed, 0) AS duplicates_removed,
+        coalesce(m.rejected, 0) AS rejected,
+        coalesce(m.duplicates_removed, 0) AS duplicates_removed,
         m.rejected / m.total AS reject_rate,
         CASE WHEN passed THEN 'written' WHEN NOT passed THEN 'too_many_rejects'
             ELSE 'no_input' END AS status

@@ -64,7 +64,8 @@ PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
             WHERE product_id IS NOT NULL))
     SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets,
         a.n AS baskets_a, b.n AS baskets_b,
-        count(*) * (SELECT count(DISTINCT (customer, batch_date)) FROM contents) / (a.n * b.n) AS lift
+        count(*) * (SELECT count(DISTINCT (customer, batch_date)) FROM contents) / (a.n * b.n)
+            AS lift
     FROM contents a JOIN contents b USING (customer, batch_date) WHERE a.product_id < b.product_id
     GROUP BY product_a, product_b, a.n, b.n HAVING baskets >= 2
 """
@@ -84,7 +85,8 @@ LINK_CUSTOMER_EMAILS_SQL = f"""
     reach AS (
         SELECT address, address AS reached FROM uses
         UNION SELECT address, b FROM reach JOIN links ON a = reached)
-    SELECT address, min(reached) AS customer_key, count(*) AS n_addresses FROM reach GROUP BY address
+    SELECT address, min(reached) AS customer_key, count(*) AS n_addresses
+    FROM reach GROUP BY address
 """
 
 
@@ -98,7 +100,9 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_probabilities(read_table(spark, data_dir, "processed_orders"))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, holdout_days: int = 14) -> DataFrame:
-    """Five new products per customer. The last days are held out, so hits can be measured on them."""
+def product_recommendations(
+    spark: SparkSession, data_dir: str, holdout_days: int = 14
+) -> DataFrame:
+    """Five new products per customer. The last days are held out, to measure hits on them."""
     orders = with_days_before_cutoff(read_table(spark, data_dir, "processed_orders"), holdout_days)
     return recommend_products(orders.filter(orders.age >= 0))

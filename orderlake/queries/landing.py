@@ -19,7 +19,8 @@ from orderlake.workspace import new_folder
 
 def listed_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The file listing, and the text lines of those files."""
-    return read_table(spark, data_dir, "order_files"), read_table(spark, data_dir, "order_file_lines")
+    files = read_table(spark, data_dir, "order_files")
+    return files, read_table(spark, data_dir, "order_file_lines")
 
 
 def land_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +38,14 @@ def read_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_days(spark, landing, schema=extended(ORDER_SCHEMA, file_id=LongType()))
 
 
-READ_ORDER_CSV_SQL = f"WITH {sql.FILE_ORDERS} SELECT * FROM file_orders"
+READ_ORDER_CSV_SQL = f"WITH {sql.CELLS}, {sql.file_orders()} SELECT * FROM file_orders"
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount charged per product name over the whole landing area, with inferred types."""
     landing = _land(read_table(spark, data_dir, "raw_orders"))
-    return marts.revenue_by_product(read_csv_inferred(spark, landing, multiline=True))
+    orders = read_csv_inferred(spark, landing, as_text=["product_name"], multiline=True)
+    return marts.revenue_by_product(orders)
 
 
 REVENUE_BY_PRODUCT_SQL = f"""
@@ -77,7 +79,8 @@ CHECK_FILE_ARRIVALS_SQL = f"""
             WHEN first_landed_at <= batch_date + INTERVAL 29 HOUR THEN 'ready'
             WHEN first_landed_at <= batch_date + INTERVAL 31 HOUR THEN 'waited'
             ELSE 'timed_out' END AS status
-    FROM calendar LEFT JOIN order_files USING (batch_date) LEFT JOIN order_file_lines USING (file_id)
+    FROM calendar LEFT JOIN order_files USING (batch_date)
+        LEFT JOIN order_file_lines USING (file_id)
     GROUP BY batch_date
 """
 
@@ -87,12 +90,8 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_drift(*listed_files(spark, data_dir))
 
 
-HEADER_DRIFT_REPORT_SQL = rf"""
-    WITH headers AS (
-        SELECT *, string_split('{sql.ORDER_FIELDS}', ', ') AS expected, list_transform(
-            string_split(regexp_replace(header_line, '^\x{{FEFF}}', ''), ','),
-            lambda name: lower(trim(name, ' '))) AS found
-        FROM order_files)
+HEADER_DRIFT_REPORT_SQL = f"""
+    WITH {sql.HEADERS}
     SELECT file_id, batch_date,
         CASE WHEN coalesce(header_line, '') = '' THEN 'no_header'
             WHEN header_line = array_to_string(expected, ',') THEN 'exact'
@@ -133,8 +132,8 @@ def preview_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PREVIEW_ORDERS_SQL = f"""
-    SELECT row_number() OVER (ORDER BY {sql.ORDER_FIELDS}, batch_date, landed_at)::INTEGER AS row_no,
-        *
+    SELECT row_number() OVER (
+        ORDER BY {sql.ORDER_FIELDS}, batch_date, landed_at)::INTEGER AS row_no, *
     FROM raw_orders QUALIFY row_no <= 20
 """
 

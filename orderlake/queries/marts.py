@@ -90,7 +90,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHECK_NOT_NULL_SQL = f"""
     SELECT 'not_null_' || name AS test_name, value AS failures, value = 0 AS passed
-    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM ({BUILD_STAGING_VIEW_SQL})) ON COLUMNS(*))
+    FROM (
+        UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM ({BUILD_STAGING_VIEW_SQL})) ON COLUMNS(*))
 """
 
 
@@ -172,7 +173,8 @@ TOP_PRODUCTS_PER_STORE_SQL = f"""
     WITH {sql.staging()}, totals AS (
         SELECT date_trunc('week', order_date)::DATE AS week_start, store_id, product_id,
             {sql.FIGURES}
-        FROM staged WHERE COLUMNS(['order_date', 'store_id', 'product_id', 'line_amount']) IS NOT NULL
+        FROM staged
+        WHERE COLUMNS(['order_date', 'store_id', 'product_id', 'line_amount']) IS NOT NULL
         GROUP BY ALL)
     SELECT week_start, store_id, row_number() OVER (
             PARTITION BY week_start, store_id ORDER BY revenue DESC, product_id)::INTEGER

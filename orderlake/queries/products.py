@@ -64,7 +64,8 @@ CLIP_PRICE_OUTLIERS_SQL = """
         UNION ALL
         SELECT product_id, pass + 1, n, list_filter(kept, lambda p: abs(p - mean) <= reach) AS fewer
         FROM (
-            SELECT *, list_avg(kept) AS mean, 3 * list_stddev_pop(kept) + 0.001 AS reach FROM passes)
+            SELECT *, list_avg(kept) AS mean, 3 * list_stddev_pop(kept) + 0.001 AS reach
+            FROM passes)
         WHERE list_max(kept) - mean > reach OR mean - list_min(kept) > reach)
     SELECT product_id, pass AS rounds, len(kept) AS kept_rows, n - len(kept) AS dropped_rows,
         list_min(kept) AS low_price, list_avg(kept) AS mean_price, list_max(kept) AS high_price

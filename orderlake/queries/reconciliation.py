@@ -51,7 +51,8 @@ def suspected_double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUSPECTED_DOUBLE_ORDERS_SQL = f"""
     WITH {sql.CUSTOMER_ORDERS}
-    SELECT batch_date, order_id, customer, product_id, lag(order_id) OVER alike AS previous_order_id,
+    SELECT batch_date, order_id, customer, product_id,
+        lag(order_id) OVER alike AS previous_order_id,
         date_diff('microsecond', lag(ordered_at) OVER alike, ordered_at) / 1e6 AS gap_seconds
     FROM (SELECT *, {sql.ORDERED_AT} AS ordered_at FROM customer_orders)
     WHERE product_id IS NOT NULL AND ordered_at IS NOT NULL
@@ -71,16 +72,16 @@ def reconcile_lake_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECONCILE_LAKE_WAREHOUSE_SQL = """
     WITH lake AS (
-        SELECT order_id, list_sort(list((product_id, quantity, unit_price, order_ts))) AS lake_lines
+        SELECT order_id, list_sort(list((product_id, quantity, unit_price, order_ts))) AS in_lake
         FROM processed_orders GROUP BY order_id),
     warehouse AS (
-        SELECT order_id, list_sort(list((product_id, quantity, unit_price, order_ts))) AS sales_lines
+        SELECT order_id, list_sort(list((product_id, quantity, unit_price, order_ts))) AS in_sales
         FROM warehouse_sales WHERE order_id IS NOT NULL GROUP BY order_id)
-    SELECT order_id, coalesce(len(lake_lines), 0) AS lake_rows,
-        coalesce(len(sales_lines), 0) AS warehouse_rows,
+    SELECT order_id, coalesce(len(in_lake), 0) AS lake_rows,
+        coalesce(len(in_sales), 0) AS warehouse_rows,
         CASE WHEN warehouse_rows = 0 THEN 'lake_only' WHEN lake_rows = 0 THEN 'warehouse_only'
             WHEN lake_rows <> warehouse_rows THEN 'count_differs' ELSE 'values_differ' END AS status
-    FROM lake FULL JOIN warehouse USING (order_id) WHERE lake_lines IS DISTINCT FROM sales_lines
+    FROM lake FULL JOIN warehouse USING (order_id) WHERE in_lake IS DISTINCT FROM in_sales
 """
 
 

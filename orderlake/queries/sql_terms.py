@@ -40,17 +40,12 @@ CELLS = """cells AS (
 
 NUMERAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity"
 
-FILE_ORDERS = rf"""{CELLS}, file_orders AS (
-    SELECT cell[1] AS order_id, cell[2] AS order_ts, cell[3] AS product_id, cell[4] AS product_name,
-        CASE WHEN regexp_full_match(cell[5], '[+-]?\d+')
-            THEN TRY_CAST(cell[5] AS INTEGER) END AS quantity,
-        CASE WHEN regexp_full_match(trim(cell[6]), '{NUMERAL}')
-            THEN TRY_CAST(cell[6] AS DOUBLE) END AS unit_price,
-        CASE WHEN regexp_full_match(trim(cell[7]), '{NUMERAL}')
-            THEN TRY_CAST(cell[7] AS DOUBLE) END AS amount,
-        cell[8] AS customer_email, file_id, batch_date
-    FROM cells JOIN order_files USING (file_id)
-    WHERE trim(line_text, ' ') <> '')"""
+# Each file with the names ``found`` in its header and the ``expected`` ones.
+HEADERS = rf"""headers AS (
+    SELECT *, string_split('{ORDER_FIELDS}', ', ') AS expected, list_transform(
+        string_split(regexp_replace(header_line, '^\x{{FEFF}}', ''), ','),
+        lambda name: lower(trim(name, ' '))) AS found
+    FROM order_files)"""
 
 CUSTOMER_ORDERS = """customer_orders AS (
     SELECT *, lower(customer_email) AS customer FROM processed_orders
@@ -70,6 +65,22 @@ def calendar(table: str) -> str:
         FROM {table})"""
 
 
+def file_orders(cells: str = "cells") -> str:
+    """Defines ``file_orders``: the cells of the listed files, typed by position."""
+    return rf"""file_orders AS (
+        SELECT cell[1] AS order_id, cell[2] AS order_ts, cell[3] AS product_id,
+            cell[4] AS product_name,
+            CASE WHEN regexp_full_match(cell[5], '[+-]?\d+')
+                THEN TRY_CAST(cell[5] AS INTEGER) END AS quantity,
+            CASE WHEN regexp_full_match(trim(cell[6]), '{NUMERAL}')
+                THEN TRY_CAST(cell[6] AS DOUBLE) END AS unit_price,
+            CASE WHEN regexp_full_match(trim(cell[7]), '{NUMERAL}')
+                THEN TRY_CAST(cell[7] AS DOUBLE) END AS amount,
+            cell[8] AS customer_email, file_id, batch_date
+        FROM {cells} JOIN order_files USING (file_id)
+        WHERE trim(line_text, ' ') <> '')"""
+
+
 def cleaning(raw: str = "raw_orders") -> str:
     """Defines ``tagged`` rows, per-day ``metrics``, ``kept`` orders, and the ``written`` ones."""
     return f"""

@@ -94,7 +94,7 @@ STREAM_DAILY_STORE_SALES_SQL = f"WITH {sql.staging()} SELECT * FROM mart"
 
 
 def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total till sales per store and hour. They arrive in their stored order, late ones included."""
+    """Total till sales per store and hour. They arrive in stored order, late ones included."""
     root = new_folder(spark, "hourly-totals")
     till_sales = read_table(spark, data_dir, "store_orders")
     replay(till_sales, F.col("_metadata.row_index"), partial(sales.start_hourly_totals, root=root))

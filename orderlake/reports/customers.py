@@ -72,10 +72,11 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
 
 def bought_together(clean: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Pairs of products that one customer orders on one day, with their lift over chance."""
+    basket = F.struct("customer", "batch_date")
     contents = (
         customer_orders(clean)
         .filter(F.isnotnull("product_id"))
-        .select(F.struct("customer", "batch_date").alias("group"), F.col("product_id").alias("item"))
+        .select(basket.alias("group"), F.col("product_id").alias("item"))
     )
     contents = materialize(contents.distinct(), "baskets")
     n_baskets = contents.select(F.count_distinct("group")).scalar()

@@ -150,7 +150,7 @@ def run_history(requests: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def _landings(raw: DataFrame) -> DataFrame:
-    """What each landing adds to its day's counts. An order is clean from its first valid copy on."""
+    """What each landing adds to its day's counts. An order counts with its first valid copy."""
     tagged = tag_rejects(raw)
     rows = tagged.groupBy("batch_date", "landed_at").agg(
         F.count("*").alias("total"), F.count_if(~is_accepted()).alias("rejected")

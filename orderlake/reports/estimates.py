@@ -77,6 +77,8 @@ def heavy_customers(orders: DataFrame, min_share: float = 0.0045) -> DataFrame:
         orders.filter(F.isnotnull("customer_email"))
         .groupBy(F.spark_partition_id() % MERGING_TASKS)
         .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        # One group, not a global aggregate: combining fails in a task that is given no sketch.
+        .groupBy(F.col("n_rows") > 0)
         .agg(merged.alias("sketch"), F.sum("n_rows").alias("total_rows"))
         .select(F.inline(top).alias("customer", "approx_rows"), "total_rows")
         .filter(F.col("approx_rows") >= min_share * F.col("total_rows"))

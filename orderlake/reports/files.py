@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import next_morning, written_date
 from orderlake.operators.calendar import calendar_of
+from orderlake.operators.headers import header_names, is_reordered, text_cells
 from orderlake.schedule import RUN_HOUR, WAIT_HOURS
 from orderlake.schemas import ORDER_COLUMNS
-from orderlake.sources.csv_files import CSV_DIALECT, ORDER_HEADER
+from orderlake.sources.csv_files import ORDER_HEADER
 
 # Cell types from the narrowest to the widest, each as one bit of a set. Any cell fits 'string'.
 TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
@@ -41,20 +42,14 @@ def file_arrivals(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def header_names(header: str = "header_line") -> Column:
-    """A header's column names, without byte order mark, padding or upper case."""
-    cells = F.split(F.regexp_replace(header, "^\N{BYTE ORDER MARK}", ""), ",")
-    return F.transform(cells, lambda cell: F.lower(F.trim(cell)))
-
-
 def header_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
     """How far each file's header departs from the order layout, and how many lines that affects."""
-    names, expected = header_names(), F.lit(list(ORDER_COLUMNS))
+    names = header_names()
     status = (
         F.when(F.coalesce("header_line", F.lit("")) == "", "no_header")
         .when(F.col("header_line") == ORDER_HEADER, "exact")
-        .when(names == expected, "cosmetic")
-        .when(F.sort_array(names) == F.sort_array(expected), "reordered")
+        .when(names == F.lit(list(ORDER_COLUMNS)), "cosmetic")
+        .when(is_reordered(names), "reordered")
         .otherwise("different")
     )
     listed = _with_line_counts(files, lines)
@@ -63,9 +58,7 @@ def header_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def file_column_types(lines: DataFrame) -> DataFrame:
     """Per file and column position, the narrowest type that fits all its non-empty cells."""
-    text_schema = ", ".join(f"{name} string" for name in ORDER_COLUMNS)
-    split = F.from_csv("line_text", text_schema, CSV_DIALECT)
-    cells = lines.select("file_id", F.inline(F.array(split)))
+    cells = lines.select("file_id", F.inline(F.array(text_cells())))
     fits = cells.withColumns({name: _fitting_types(F.col(name)) for name in ORDER_COLUMNS})
     columns = [
         F.struct(

@@ -50,7 +50,7 @@ def lake_warehouse_differences(clean: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def raw_to_mart_bridge(tagged: DataFrame) -> DataFrame:
-    """Per day, the steps from the amount charged to mart revenue: rejects, duplicates, repricing."""
+    """Per day, from the amount charged to mart revenue: rejects, duplicates and repricing."""
     # The id is the same within an order, and rows that differ only by email cost the same.
     deciding = [name for name in ORDER_COLUMNS if name not in ("order_id", "customer_email")]
     orders = (

@@ -43,6 +43,10 @@ ORDER_SCHEMA = schema_of(
 )
 ORDER_COLUMNS = tuple(ORDER_SCHEMA.names)
 
+# An order with the day folder that it came in, and with the time at which its file landed.
+DAILY_ORDER_SCHEMA = with_dates(ORDER_SCHEMA, "batch_date")
+RAW_ORDER_SCHEMA = extended(DAILY_ORDER_SCHEMA, landed_at=TimestampNTZType())
+
 # One order line in the warehouse.
 SALES_SCHEMA = schema_of(
     order_id=StringType(),

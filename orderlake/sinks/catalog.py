@@ -6,6 +6,7 @@ a lasting metastore can register them again from their files.
 
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from pyspark.sql.types import StructType
 
 from orderlake import storage
 from orderlake.errors import OrderLakeError, SchemaDrift
-from orderlake.frames import empty_frame, local_frame
+from orderlake.frames import local_frame
 from orderlake.layout import Table, quote_name, quote_text
-from orderlake.workspace import materialize
+from orderlake.operators.lots import gather_days
+from orderlake.workspace import materialize, unique_suffix
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +88,10 @@ def ensure_table(
     partition_by: Sequence[str] = (),
     on_drift: OnDrift = "fail",
 ) -> bool:
-    """Create the namespace and the table if absent. True if a drifted table was recreated empty."""
+    """Create the namespace and the table if absent. True if a drifted table was recreated empty.
+
+    A recreated table starts in a new folder, so the files of an external one can still be rescued.
+    """
     if not spark.catalog.tableExists(table.name):
         create_table(spark, table, schema, partition_by, table.location)
         if partition_by:
@@ -95,12 +100,18 @@ def ensure_table(
     drifted = must_recreate(spark, table, schema.names, on_drift)
     if drifted:
         spark.sql(f"DROP TABLE {table.name}")
-        nothing = empty_frame(spark, schema).write.partitionBy(*partition_by).mode("overwrite")
-        nothing.option(REPLACE_BY_PARTITION, "static").parquet(table.location)
-        create_table(spark, table, schema, partition_by, table.location)
+        create_table(spark, table, schema, partition_by, f"{table.location}_{unique_suffix()}")
     return drifted
 
 
+def set_aside(spark: SparkSession, table: Table) -> Table:
+    """Free a table's name by giving it another one, which is returned."""
+    former = replace(table, short_name=f"{table.short_name}_former_{unique_suffix()}")
+    spark.sql(f"ALTER TABLE {table.name} RENAME TO {former.name}")
+    log.info("kept the former %s as %s", table.name, former.name)
+    return former
+
+
 def replace_days(rows: DataFrame, table: Table) -> None:
     """Replace the ``batch_date`` partitions that occur in ``rows``, and no others."""
     spark = rows.sparkSession
@@ -109,7 +120,7 @@ def replace_days(rows: DataFrame, table: Table) -> None:
     if not all(clause in definition for clause in required):
         raise OrderLakeError(f"an overwrite would erase all of {table.name}, not just some days")
     ordered = rows.select(spark.table(table.name).columns)
-    ordered.hint("rebalance", "batch_date").write.insertInto(table.name, overwrite=True)
+    gather_days(ordered, "batch_date").write.insertInto(table.name, overwrite=True)
 
 
 def replace_table(rows: DataFrame, table: Table) -> int:

@@ -1,37 +1,33 @@
 """Replacing some day folders of a dataset while leaving all others untouched."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderlake.frames import empty_frame
-from orderlake.operators.lots import deal_days
+from orderlake.operators.lots import deal_days, gather_days
 from orderlake.session import run_together
 from orderlake.sources.day_folders import FOLDER_COLUMN, day_folder, stored_days
 
 
-def day_writer(rows: DataFrame, *, regroup: bool = True) -> DataFrameWriter:
+def day_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces the folder of each ``batch_date`` that occurs in ``rows``.
 
-    ``regroup`` first gathers the rows by day, so that not every task writes into every folder.
-    Adaptive execution splits a large day over many tasks.
+    It writes one file per task and day, so the rows should already be laid out by day.
     """
-    rows = rows.withColumnRenamed("batch_date", FOLDER_COLUMN)
-    if regroup:
-        rows = rows.hint("rebalance", FOLDER_COLUMN)
     return (
-        rows.write.partitionBy(FOLDER_COLUMN)
+        rows.withColumnRenamed("batch_date", FOLDER_COLUMN)
+        .write.partitionBy(FOLDER_COLUMN)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
     )
 
 
-def overwrite_days(rows: DataFrame, root: str, *, regroup: bool = True) -> None:
+def overwrite_days(rows: DataFrame, root: str) -> None:
     """Replace the Parquet folder of each day that has rows."""
-    day_writer(rows, regroup=regroup).parquet(root)
+    day_writer(gather_days(rows, "batch_date")).parquet(root)
 
 
 def overwrite_day(rows: DataFrame, root: str, day: date) -> None:
@@ -39,20 +35,20 @@ def overwrite_day(rows: DataFrame, root: str, day: date) -> None:
     rows.drop("batch_date").write.mode("overwrite").parquet(day_folder(root, day))
 
 
-def empty_days(spark: SparkSession, root: str, days: Iterable[date], schema: StructType) -> None:
-    """Overwrite with no rows those of ``days`` that have a folder."""
-    nothing = empty_frame(spark, schema)
-    filled = set(days).intersection(stored_days(spark, root))
-    run_together(spark, [partial(overwrite_day, nothing, root, day) for day in filled])
+def write_days(laid_out: DataFrame, root: str, counts: Mapping[date, int]) -> None:
+    """Replace the Parquet folders of the days in ``counts``, which says how many rows each has.
 
+    The folder of a day without rows is emptied, so that nothing of an earlier delivery stays.
+    """
+    spark = laid_out.sparkSession
+    if any(counts.values()):
+        day_writer(laid_out).parquet(root)
+    if vacant := {day for day, n_rows in counts.items() if not n_rows}:
+        nothing = empty_frame(spark, laid_out.schema)
+        stale = vacant.intersection(stored_days(spark, root))
+        run_together(spark, [partial(overwrite_day, nothing, root, day) for day in stale])
 
-def write_quarantine(rejected: DataFrame, root: str, counts: Mapping[date, int]) -> None:
-    """Replace the quarantine of the days in ``counts``, which says how many rejects each has.
 
-    A day without rejects is emptied, so that none of an earlier delivery stay behind.
-    """
-    spotless = [day for day, rejects in counts.items() if not rejects]
-    if len(spotless) < len(counts):
-        overwrite_days(deal_days(rejected, counts).drop("lot"), root, regroup=False)
-    if spotless:
-        empty_days(rejected.sparkSession, root, spotless, rejected.schema)
+def write_quarantine(rejected: DataFrame, root: str, counts: Mapping[date, int]) -> None:
+    """Replace the quarantine of the days in ``counts``, also of those that have no rejects now."""
+    write_days(deal_days(rejected, counts).drop("lot"), root, counts)

@@ -5,6 +5,7 @@ so a nightly read costs the same however much history lies beside it.
 """
 
 from collections.abc import Iterable
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -26,10 +27,14 @@ def day_folder(root: str, day: date) -> str:
 
 
 def stored_days(spark: SparkSession, root: str) -> list[date]:
-    """The days that have a folder, ascending."""
-    prefix = f"{FOLDER_COLUMN}="
-    names = (name for name in storage.child_names(spark, root) if name.startswith(prefix))
-    return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
+    """The days that have a folder, ascending. Other entries of ``root`` are ignored."""
+    days = []
+    for name in storage.child_names(spark, root):
+        with suppress(ValueError):
+            day = date.fromisoformat(name.removeprefix(f"{FOLDER_COLUMN}="))
+            if day_folder(root, day) == f"{root}/{name}":
+                days.append(day)
+    return days
 
 
 def read_days(

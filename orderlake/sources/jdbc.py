@@ -35,18 +35,22 @@ class Split(NamedTuple):
     upper: int
 
 
-def configured_database(spark: SparkSession) -> Database:
-    """The database that the session's settings name.
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database that the session's settings name, if any."""
+    url = spark.conf.get(DATABASE_SETTING, None)
+    return Database(url) if url else None
 
-    A local session without the setting gets a new embedded Derby database, which needs no server
-    and which only this process can open.
+
+def embedded_database(spark: SparkSession) -> Database:
+    """A new Derby database inside this process, for trying out an export without a server.
+
+    No other process can open it, so a session with separate executors is refused.
     """
-    if url := spark.conf.get(DATABASE_SETTING, None):
-        return Database(url)
     folder = urlsplit(new_folder(spark, "database"))
-    if not is_single_process(spark) or folder.scheme not in ("", "file"):
+    if not is_single_process(spark):
         raise OrderLakeError(f"set {DATABASE_SETTING} to a database that all executors can reach")
-    return Database(f"jdbc:derby:{folder.path};create=true")
+    medium = "directory" if folder.scheme in ("", "file") else "memory"
+    return Database(f"jdbc:derby:{medium}:{folder.path};create=true")
 
 
 def read_jdbc(

@@ -6,29 +6,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType
 
 from orderlake.frames import distinct_days
 from orderlake.functions import first_row, hash_first, load_timestamp, order_key_date
 from orderlake.operators.dedup import DAILY_KEY, dedup_by_key
 from orderlake.operators.validation import accepted_rows, rejected_rows, tag_rejects
-from orderlake.schemas import ORDER_SCHEMA, extended, with_dates
+from orderlake.schemas import DAILY_ORDER_SCHEMA, RAW_ORDER_SCHEMA, extended
 from orderlake.session import run_together
 from orderlake.sinks.versioned import VersionedTable
 from orderlake.streaming.batches import batch_mark, has_batch, start_batches
 
-DAILY_ORDER_SCHEMA = with_dates(ORDER_SCHEMA, "batch_date")
-RAW_ORDER_SCHEMA = extended(DAILY_ORDER_SCHEMA, landed_at=TimestampNTZType())
 LATEST_ORDER_SCHEMA = extended(RAW_ORDER_SCHEMA, versions=LongType(), key_date=DateType())
 
 
 def start_routing(raw: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Send each order of a stream to either the ``accepted`` or the ``quarantine`` output."""
-    return start_batches(tag_rejects(raw), root, route_batch, interval)
+    return start_batches(raw, root, route_batch, interval)
 
 
-def route_batch(tagged: DataFrame, batch_id: int, root: str) -> None:
+def route_batch(raw: DataFrame, batch_id: int, root: str) -> None:
     """Each batch has its own folder in both outputs, so a replay only overwrites itself."""
+    tagged = tag_rejects(raw)
     outputs = {"accepted": accepted_rows(tagged), "quarantine": rejected_rows(tagged)}
     writes = [
         partial(rows.write.parquet, f"{root}/{output}/batch_id={batch_id}", mode="overwrite")
@@ -47,13 +46,17 @@ def start_dedup(raw: DataFrame, root: str, interval: str | None = None) -> Strea
 
 
 def append_new_orders(raw: DataFrame, batch_id: int, root: str) -> None:
-    """The output doubles as the memory of what was passed on; only its keys are read."""
+    """The output doubles as the memory of what was passed on.
+
+    The keys of the days that the batch touches join its deduplication, where they always win.
+    """
     table = passed_orders(raw.sparkSession, root)
-    if not has_batch(table, batch_id):
-        known = table.read(distinct_days(raw))
-        earliest = dedup_by_key(accepted_rows(tag_rejects(raw)), order_by=["landed_at"])
-        new = earliest.join(known, list(DAILY_KEY), "left_anti")
-        table.commit(new, marks=batch_mark(batch_id))
+    if has_batch(table, batch_id):
+        return
+    known = table.read(distinct_days(raw)).select(*DAILY_KEY, F.lit(True).alias("known"))
+    copies = accepted_rows(tag_rejects(raw)).unionByName(known, allowMissingColumns=True)
+    earliest = dedup_by_key(copies, order_by=[F.asc_nulls_last("known"), "landed_at"])
+    table.commit(earliest.filter(F.isnull("known")), marks=batch_mark(batch_id))
 
 
 def passed_orders(spark: SparkSession, root: str) -> VersionedTable:

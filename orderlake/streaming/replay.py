@@ -27,7 +27,7 @@ def split_by_arrival(rows: DataFrame, arrival: Column, n: int = DELIVERIES) -> l
 
 
 def replay(rows: DataFrame, arrival: Column, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Feed ``rows`` to a streaming job, which stops after each delivery and resumes for the next."""
+    """Feed ``rows`` to a streaming job, which stops after each delivery and then resumes."""
     spark = rows.sparkSession
     inbox = new_folder(spark, "inbox")
     for delivery in split_by_arrival(rows, arrival):
