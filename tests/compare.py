@@ -5,9 +5,9 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -29,21 +29,33 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(frame.collect())
 
 
+def column_of(frame: DataFrame, column: Column | str) -> list:
+    """The values of one column, sorted."""
+    return [value for (value,) in rows_of(frame.select(column))]
+
+
+def run_sql(statement: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def assert_same_rows(actual: Iterable[Sequence[object]], expected: Iterable[Sequence[object]]):
     """Equal as multisets, allowing doubles the error of summing in another order."""
     actual, expected = in_order(actual), in_order(expected)
     assert len(actual) == len(expected)
-    for got, wanted in zip(actual, expected):
+    for got, wanted in zip(actual, expected, strict=True):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str):
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> int:
+    """Equal in column names, types and rows. Returns the number of rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
-        types = (str(kind).lower() for kind in expected.types)
-        schema = [(n, SPARK_TYPE_NAMES.get(kind, kind)) for n, kind in zip(expected.columns, types)]
-        assert frame.dtypes == schema, f"{frame.dtypes} is not {schema}"
-        assert_same_rows(frame.collect(), expected.fetchall())
+        types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert frame.dtypes == list(zip(expected.columns, types, strict=True))
+        rows = frame.collect()
+        assert_same_rows(rows, expected.fetchall())
+        return len(rows)
 
 
 def _close(got: object, wanted: object) -> bool:
