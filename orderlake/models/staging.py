@@ -1,4 +1,10 @@
-"""The staging model: sales lines with exact prices and parsed times. It drops no row."""
+"""The staging model: sales lines with exact prices and parsed times. It drops no row.
+
+If the sales table is partitioned by ``order_date``, that column is passed through instead of being
+derived again, so that a filter on it reads only the days asked for.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +31,8 @@ def cast_measures(sales: DataFrame) -> DataFrame:
 def stage_sales(sales: DataFrame, *carry: str) -> DataFrame:
     """Type the sales lines, keeping any ``carry`` columns. A bad price or time becomes null."""
     timed = cast_measures(sales).withColumn("ordered_at", parse_timestamp("order_ts", strict=False))
+    if "order_date" not in sales.columns:
+        timed = timed.withColumn("order_date", event_date("ordered_at"))
     return timed.select(
         "order_id",
         "store_id",
@@ -33,26 +41,25 @@ def stage_sales(sales: DataFrame, *carry: str) -> DataFrame:
         "unit_price",
         line_amount_exact("quantity", "unit_price").alias("line_amount"),
         "ordered_at",
-        event_date("ordered_at").alias("order_date"),
+        "order_date",
         *carry,
     )
 
 
-def staging_query(sales_table: str) -> str:
+def staging_query(sales_table: str, columns: Collection[str]) -> str:
     """:func:`stage_sales` as Spark SQL, the only form in which the catalog can keep a view."""
+    price = f"try_cast(unit_price AS {PRICE_TYPE.simpleString()})"
+    ordered_at = f"""CASE WHEN order_ts RLIKE r'{ORDER_TIME_PATTERN}' THEN coalesce(
+        try_cast(order_ts AS timestamp_ntz),
+        try_cast(regexp_replace(order_ts, r'{OFFSET_PATTERN}', '') AS timestamp_ntz)) END"""
+    order_date = "order_date" if "order_date" in columns else f"date({ordered_at})"
     return f"""
-        SELECT order_id, store_id, product_id, quantity, unit_price,
-               quantity * unit_price AS line_amount, ordered_at, date(ordered_at) AS order_date
-        FROM (
-            SELECT order_id, store_id, product_id,
-                   int(quantity) AS quantity,
-                   try_cast(unit_price AS {PRICE_TYPE.simpleString()}) AS unit_price,
-                   CASE WHEN order_ts RLIKE r'{ORDER_TIME_PATTERN}' THEN coalesce(
-                       try_cast(order_ts AS timestamp_ntz),
-                       try_cast(regexp_replace(order_ts, r'{OFFSET_PATTERN}', '') AS timestamp_ntz)
-                   ) END AS ordered_at
-            FROM {sales_table}
-        )
+        SELECT order_id, store_id, product_id, int(quantity) AS quantity,
+               {price} AS unit_price,
+               int(quantity) * {price} AS line_amount,
+               {ordered_at} AS ordered_at,
+               {order_date} AS order_date
+        FROM {sales_table}
     """
 
 

@@ -19,6 +19,8 @@ from orderlake.operators.sequences import with_row_numbers
 from orderlake.workspace import materialize
 
 TILE_WIDTH = 1024
+# A group that adds to more cells of a block than this is cheaper to multiply as a dense row.
+SPARSE_CELLS = 400
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -51,6 +53,7 @@ def co_occurrences(
     )
     counts = (
         _blocks(tiles, n_tiles)
+        .withColumn("dense", F.size("left") * F.size("right") > SPARSE_CELLS)
         .mapInArrow(_block_multiplier(width, n_tiles), "rank_a long, rank_b long, together long")
         .groupBy("rank_a", "rank_b")
         .agg(F.sum("together").alias("together"))
@@ -103,11 +106,27 @@ def _block_multiplier(width: int, n_tiles: int) -> Callable[[Batches], Batches]:
         matrix[rows, slots.flatten().to_numpy()] = 1
         return matrix
 
+    def dense_product(piece: pa.RecordBatch) -> np.ndarray:
+        return (indicator(piece["left"]).T @ indicator(piece["right"])).astype(np.int64)
+
+    def add_sparse_product(counts: np.ndarray, piece: pa.RecordBatch) -> None:
+        left, right = piece["left"], piece["right"]
+        rows, columns = left.flatten().to_numpy(), right.flatten().to_numpy()
+        lengths = right.value_lengths().to_numpy()
+        starts, to_go = np.repeat([lengths.cumsum() - lengths, lengths], left.value_lengths(), 1)
+        while len(rows):
+            to_go = to_go - 1
+            np.add.at(counts, (rows, columns[starts + to_go]), 1)
+            rows, starts, to_go = (values[to_go > 0] for values in (rows, starts, to_go))
+
     def multiply(batches: Batches) -> Batches:
         for block, pieces in groupby(runs(batches), itemgetter(0)):
             counts = np.zeros((width, width), np.int64)
             for _, piece in pieces:
-                counts += (indicator(piece["left"]).T @ indicator(piece["right"])).astype(np.int64)
+                dense = piece["dense"].to_numpy(zero_copy_only=False)
+                add_sparse_product(counts, piece.filter(~dense))
+                if dense.any():
+                    counts += dense_product(piece.filter(dense))
             row, column = divmod(block, n_tiles)
             a, b = np.nonzero(np.triu(counts, 1) if row == column else counts)
             cells = [a + row * width, b + column * width, counts[a, b]]

@@ -37,41 +37,36 @@ def pair_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     Adaptive execution cannot split a key in such a join. The old rows of a crowded key are
     therefore dealt over several salts, and its new row is copied to each of them.
     """
-    crowded = _crowded_keys(old, keys)
-    spread = F.xxhash64(F.spark_partition_id(), "row")
-    left = _with_salts(old, crowded, keys).withColumn("_salt", F.pmod(spread, "_salts"))
-    right = _with_salts(new, crowded, keys).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    old, new = (
+        side.select(F.struct(*keys).alias("key"), F.struct("*").alias(name))
+        for side, name in ((old, "old"), (new, "new"))
     )
-    # A crowded key is among the old rows, so a copy that meets none of them is no new key.
-    idle_copy = F.isnull("l._salt") & (F.col("r._salts") > 1)
-    return (
-        left.alias("l")
-        .join(right.alias("r"), all_equal("l", "r", ["_hash", *keys, "_salt"]), "full")
-        .filter(~idle_copy)
-        .select(F.col("l.row").alias("old"), F.col("r.row").alias("new"))
+    crowded = _crowded_keys(old)
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = old.join(crowded, "key", "left").withColumn(
+        "salt", F.pmod(F.xxhash64(F.spark_partition_id(), "old"), salts)
+    )
+    copied = new.join(crowded, "key", "left").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
+    # Joining on a number first makes both sides much faster to sort.
+    route = F.xxhash64("key").bitwiseXOR(F.col("salt")).alias("route")
+    pairs = dealt.select(route, "key", "old").join(
+        copied.select(route, "key", "new", "salts"), ["route", "key"], "full"
+    )
+    # A crowded key is among the old rows, so a copy that meets none of them is no new key.
+    return pairs.filter(F.isnotnull("old") | F.isnull("salts")).select("old", "new")
 
 
-def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that fill more than one lot, judging by a sample, and their number of ``_salts``."""
+def _crowded_keys(rows: DataFrame) -> DataFrame:
+    """Each ``key`` that fills more than one lot, judging by a sample, and its ``salts``."""
     fraction = SAMPLED_ROWS_PER_LOT / lot_size(rows.sparkSession, rows.count())
     crowded = (
-        rows.select(*keys)
+        rows.select("key")
         .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / SAMPLED_ROWS_PER_LOT).alias("_salts"))
-        .filter(F.col("_salts") > 1)
+        .groupBy("key")
+        .agg(F.ceil(F.count("*") / SAMPLED_ROWS_PER_LOT).alias("salts"))
+        .filter(F.col("salts") > 1)
     )
     crowded = materialize(crowded, "crowded-keys")
     return broadcast_if_small(crowded, crowded.count())
-
-
-def _with_salts(rows: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each whole ``row`` beside its key, its ``_salts``, and a ``_hash`` that sorts faster."""
-    keyed = rows.select(F.xxhash64(*keys).alias("_hash"), *keys, F.struct("*").alias("row"))
-    return (
-        keyed.alias("keyed")
-        .join(crowded.alias("crowded"), all_equal("keyed", "crowded", keys), "left")
-        .select("keyed.*", F.coalesce("_salts", F.lit(1)).alias("_salts"))
-    )

@@ -19,11 +19,6 @@ class Rule(NamedTuple):
     reason: str
     violated: Column
 
-    @property
-    def broken(self) -> Column:
-        """Like ``violated``, but never null."""
-        return F.coalesce(self.violated, F.lit(False))
-
 
 Rules = Sequence[Rule]
 

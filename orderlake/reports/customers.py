@@ -7,6 +7,7 @@ from orderlake.functions import cents_or_zero, customer_address, money_sum, week
 from orderlake.operators.calendar import last_day_of
 from orderlake.operators.components import connected_components
 from orderlake.operators.cooccurrence import co_occurrences, rank_items
+from orderlake.operators.dedup import likely_repeats
 from orderlake.operators.ranking import commonest, first_rows
 from orderlake.operators.validation import EMAIL_PATTERN
 from orderlake.workspace import materialize
@@ -95,9 +96,10 @@ def linked_addresses(raw: DataFrame, max_addresses: int = 3) -> DataFrame:
     uses = raw.filter(F.col("customer_email").rlike(EMAIL_PATTERN)).select(
         "order_id", customer_address().alias("address")
     )
+    resent = likely_repeats(uses.dropna(), ["order_id"]).distinct()
     # One address beyond the limit is enough to tell a placeholder, however many more it has.
     shared = (
-        first_rows(uses.dropna().distinct(), ["order_id"], ["address"], max_addresses + 1, "rank")
+        first_rows(resent, ["order_id"], ["address"], max_addresses + 1, "rank")
         .groupBy("order_id")
         .agg(F.collect_list("address").alias("addresses"))
         .filter(F.size("addresses").between(2, max_addresses))

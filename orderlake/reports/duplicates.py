@@ -10,20 +10,13 @@ from orderlake.functions import (
     parse_timestamp,
     seconds_between,
 )
-from orderlake.operators.dedup import DAILY_KEY
+from orderlake.operators.dedup import DAILY_KEY, likely_repeats
 from orderlake.operators.sequences import with_previous
 from orderlake.schemas import ORDER_COLUMNS, TOTAL_TYPE
-from orderlake.workspace import materialize
 
 
 def conflicting_copies(accepted: DataFrame) -> DataFrame:
-    """Orders whose copies within a day disagree, and the columns in which they do.
-
-    Few orders have copies at all. Those are found first, from hashes of the keys alone.
-    """
-    key_hash = F.xxhash64(*DAILY_KEY)
-    repeated = accepted.groupBy(key_hash.alias("key_hash")).count().filter(F.col("count") > 1)
-    repeated = materialize(repeated.select("key_hash"), "repeated-orders")
+    """Orders whose copies within a day disagree, and the columns in which they do."""
     compared = [name for name in ORDER_COLUMNS if name not in DAILY_KEY]
 
     def varies(name: str) -> Column:
@@ -32,7 +25,7 @@ def conflicting_copies(accepted: DataFrame) -> DataFrame:
 
     differing = F.concat_ws(",", *(F.when(varies(name), name) for name in compared))
     return (
-        accepted.join(repeated, key_hash == repeated.key_hash, "left_semi")
+        likely_repeats(accepted, DAILY_KEY)
         .groupBy(*DAILY_KEY, *compared)
         .agg(F.count("*").alias("copies"))
         .groupBy(*hash_first(DAILY_KEY))

@@ -73,10 +73,10 @@ def test_components_join_long_chains_stars_and_loops(spark):
     assert rows_of(found) == in_order(expected)
 
 
-@pytest.mark.parametrize("tile_width", [7, 1024])
+@pytest.mark.parametrize("tile_width", [7, 25, 1024])
 def test_co_occurrences_equal_counting_every_pair(spark, tile_width):
     random = Random(2)
-    groups = [range(30), [99], *(random.sample(range(30), random.randint(1, 6)) for _ in range(80))]
+    groups = [random.sample(range(60), random.randint(1, 9)) for _ in range(80)] + [range(60), [99]]
     rows = [(group, item) for group, items in enumerate(groups) for item in items]
     alone = Counter(item for _, item in rows)
     together = Counter(pair for items in groups for pair in combinations(sorted(items), 2))
