@@ -205,7 +205,7 @@ ARGUMENTS = {
     "root": {"help": "the folder or URI that holds landing/, clean/, warehouse/ and so on"},
     "days": {"nargs": "+", "type": day_range, "help": "YYYY-MM-DD, or a range FIRST..LAST"},
     "dataset": {"help": "a Parquet file or folder"},
-    "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": all_queries(), "metavar": "name", "help": "one of the queries below"},
     "data_dir": {"help": "the folder that holds each table as <name>.parquet"},
     "--multiline": {"action": "store_true", "help": "quoted cells may hold line breaks"},
     "--threshold": {
@@ -237,9 +237,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderlake", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for run, names in COMMANDS.items():
-        summary = inspect.getdoc(run)
         command = subparsers.add_parser(
-            run.__name__.replace("_", "-"), help=summary, description=summary
+            run.__name__.replace("_", "-"),
+            help=_summary(run),
+            description=_summary(run),
+            epilog=_query_list() if run is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         for name in names:
             command.add_argument(name, **ARGUMENTS[name])
@@ -250,6 +253,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {_summary(run)}" for name, run in all_queries().items())
+
+
 def _layout(args: Arguments) -> Layout:
     return Layout.under(args.root, multiline=args.multiline)
 

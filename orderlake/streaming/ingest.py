@@ -13,6 +13,7 @@ from orderlake.frames import distinct_days
 from orderlake.layout import Layout
 from orderlake.operators.dedup import dedup_by_key
 from orderlake.operators.gates import MAX_REJECT_RATE
+from orderlake.operators.validation import Rules
 from orderlake.plans.cleaning import backfill
 from orderlake.schemas import ORDER_SCHEMA, with_dates
 from orderlake.sources.csv_files import csv_read_options
@@ -27,6 +28,7 @@ def ingest_new_files(
     spark: SparkSession,
     layout: Layout,
     *,
+    rules: Rules | None = None,
     threshold: float = MAX_REJECT_RATE,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -38,7 +40,7 @@ def ingest_new_files(
 
     def clean_touched_days(batch: DataFrame, batch_id: int, root: str) -> None:
         days = distinct_days(batch, FOLDER_COLUMN)
-        report = backfill(spark, layout, days, threshold=threshold)
+        report = backfill(spark, layout, days, rules=rules, threshold=threshold)
         verdicts = report.withColumn("batch_id", F.lit(batch_id).cast("long"))
         verdicts.coalesce(1).write.mode("append").parquet(f"{root}/verdicts")
 
