@@ -125,7 +125,7 @@ def _bin_surprises(counts: Counter[int]) -> list[float]:
 
 
 def _row_surprises(surprises: Surprises) -> dict[str, Column]:
-    """Per trait, the surprise of the row's bin."""
+    """Per trait, the surprise of the row's bin. Spark folds each JSON list into a constant."""
     return {
         trait: F.from_json(F.lit(json.dumps(values)), "array<double>")[F.col("bins")[position]]
         for position, (trait, values) in enumerate(surprises.items())

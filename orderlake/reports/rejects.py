@@ -15,6 +15,7 @@ from orderlake.operators.validation import (
     tag_rejects,
 )
 from orderlake.schemas import ORDER_COLUMNS
+from orderlake.workspace import materialize
 
 
 def reason_breakdown(raw: DataFrame, rules: Rules | None = None) -> DataFrame:
@@ -59,7 +60,8 @@ def recoveries(tagged: DataFrame) -> DataFrame:
 def review_sample(rejected: DataFrame, per_group: int = 5, seed: int = 0) -> DataFrame:
     """A repeatable random sample of rejects per day and reason, with the size of each group."""
     keys = ["batch_date", REASON_COLUMN]
-    rejected = rejected.select(*keys, *ORDER_COLUMNS)
+    # Rejects are a small part of the feed, so storing them beats finding them twice.
+    rejected = materialize(rejected.select(*keys, *ORDER_COLUMNS), "rejects")
     sizes = rejected.groupBy(*keys).agg(F.count("*").alias("group_rows"))
     picks = sample_groups(rejected, keys, per_group, seed, "pick_no")
     return picks.join(sizes, keys).select(*keys, "pick_no", "group_rows", *ORDER_COLUMNS)

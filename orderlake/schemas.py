@@ -59,6 +59,16 @@ SALES_SCHEMA = schema_of(
 )
 SALES_COLUMNS = tuple(SALES_SCHEMA.names)
 
+# One line of a till's sales, in the older layout of the physical stores.
+TILL_SCHEMA = schema_of(
+    order_id=StringType(),
+    store_id=LongType(),
+    product_id=LongType(),
+    quantity=LongType(),
+    unit_price=DoubleType(),
+    ordered_at=TimestampNTZType(),
+)
+
 # One store's figures for one day.
 MART_SCHEMA = schema_of(
     order_date=DateType(),

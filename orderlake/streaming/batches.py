@@ -9,8 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.sinks.versioned import VersionedTable
 
 LAST_BATCH = "last_batch"
-# Bounds the size of a micro-batch when a stream starts with a backlog.
-FILES_PER_BATCH = 10_000
 
 
 def start_batches(

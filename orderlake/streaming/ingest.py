@@ -15,10 +15,8 @@ from orderlake.operators.dedup import dedup_by_key
 from orderlake.operators.gates import MAX_REJECT_RATE
 from orderlake.operators.validation import Rules
 from orderlake.plans.cleaning import backfill
-from orderlake.schemas import ORDER_SCHEMA, with_dates
-from orderlake.sources.csv_files import csv_read_options
-from orderlake.sources.day_folders import FOLDER_COLUMN
-from orderlake.streaming.batches import FILES_PER_BATCH, start_batches
+from orderlake.sources.streams import stream_csv_days
+from orderlake.streaming.batches import start_batches
 
 VERDICT_SCHEMA = """batch_date date, total long, clean long, rejected long,
     duplicates_removed long, passed boolean, batch_id long"""
@@ -39,19 +37,13 @@ def ingest_new_files(
     """
 
     def clean_touched_days(batch: DataFrame, batch_id: int, root: str) -> None:
-        days = distinct_days(batch, FOLDER_COLUMN)
+        days = distinct_days(batch)
         report = backfill(spark, layout, days, rules=rules, threshold=threshold)
         verdicts = report.withColumn("batch_id", F.lit(batch_id).cast("long"))
         verdicts.coalesce(1).write.mode("append").parquet(f"{root}/verdicts")
 
-    storage.make_folder(spark, layout.landing)
-    arrivals = (
-        spark.readStream.schema(with_dates(ORDER_SCHEMA, FOLDER_COLUMN))
-        .options(**csv_read_options(layout.multiline), maxFilesPerTrigger=FILES_PER_BATCH)
-        .csv(layout.landing)
-        .select(FOLDER_COLUMN)
-    )
-    return start_batches(arrivals, _root(layout), clean_touched_days, interval)
+    arrivals = stream_csv_days(spark, layout.landing, multiline=layout.multiline)
+    return start_batches(arrivals.select("batch_date"), _root(layout), clean_touched_days, interval)
 
 
 def ingest_report(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.streaming.batches import FILES_PER_BATCH
+from orderlake.sources.streams import stream_parquet
 from orderlake.workspace import new_folder
 
 DELIVERIES = 3
@@ -32,5 +32,4 @@ def replay(rows: DataFrame, arrival: Column, start: Callable[[DataFrame], Stream
     inbox = new_folder(spark, "inbox")
     for delivery in split_by_arrival(rows, arrival):
         delivery.write.mode("append").parquet(inbox)
-        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
-        start(reader.parquet(inbox)).awaitTermination()
+        start(stream_parquet(spark, inbox, rows.schema)).awaitTermination()

@@ -12,7 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampNTZType
 
 from orderlake.frames import local_frame
-from orderlake.schemas import DAILY_ORDER_SCHEMA, RAW_ORDER_SCHEMA, SALES_SCHEMA, schema_of
+from orderlake.schemas import (
+    DAILY_ORDER_SCHEMA,
+    RAW_ORDER_SCHEMA,
+    SALES_SCHEMA,
+    TILL_SCHEMA,
+    schema_of,
+)
 from orderlake.sources.csv_files import ORDER_HEADER
 from orderlake.sources.day_folders import day_folder
 
@@ -28,14 +34,7 @@ TABLE_SCHEMAS = {
         file_id=LONG, batch_date=DateType(), file_name=TEXT, landed_at=TIME, header_line=TEXT
     ),
     "order_file_lines": schema_of(line_id=LONG, file_id=LONG, line_text=TEXT),
-    "store_orders": schema_of(
-        order_id=TEXT,
-        store_id=LONG,
-        product_id=LONG,
-        quantity=LONG,
-        unit_price=DOUBLE,
-        ordered_at=TIME,
-    ),
+    "store_orders": TILL_SCHEMA,
     "product_catalog": schema_of(product_id=TEXT, product_name=TEXT, list_price=DOUBLE),
     "run_requests": schema_of(run_id=LONG, run_date=DateType(), started_at=TIME),
 }

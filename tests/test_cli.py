@@ -2,9 +2,13 @@
 
 import pytest
 
-from orderlake.cli import day_range, main
+from orderlake.cli import main
+from orderlake.cli.arguments import day_range
+from orderlake.plans.batch_loading import open_published_sales
+from orderlake.plans.upsert import open_merged_sales
 from orderlake.sources.jdbc import DATABASE_SETTING, embedded_database, read_jdbc
-from tests.builders import MON, TUE, WED, deliver
+from orderlake.streaming.sales import daily_mart
+from tests.builders import MON, TUE, WED, Sale, deliver, sales
 from tests.compare import column_of
 
 LINE = "{},2026-07-06T08:00:00,P1,Lamp,2,10.50,{},a@example.com"
@@ -64,6 +68,21 @@ def test_ingested_days_can_be_repaired_and_sent_to_a_database(spark, run, root):
     assert read_jdbc(spark, database, "sales").count() == 19
 
 
+def test_clean_days_can_be_loaded_by_batch_and_by_order(spark, run, root):
+    for command in ("clean", "publish", "upsert"):
+        run(command, root, MON)
+    assert open_published_sales(spark, f"{root}/warehouse/raw/sales_by_batch").read().count() == 19
+    assert open_merged_sales(spark, f"{root}/warehouse/raw/sales_by_order").read().count() == 19
+
+
+def test_a_streaming_job_may_start_before_its_first_file(spark, run, root):
+    command = ("stream", "daily-mart", f"{root}/inbox", "--to", f"{root}/live")
+    run(*command)
+    sales(spark, [Sale("a")]).write.mode("append").parquet(f"{root}/inbox")
+    run(*command)
+    assert column_of(daily_mart(spark, f"{root}/live").read(), "revenue") == [10]
+
+
 def test_revenue_counts_uncleaned_files(run, root):
     assert "|Lamp|420.0|" in run("revenue", root)
 
