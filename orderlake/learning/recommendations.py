@@ -1,6 +1,6 @@
 """Product recommendations from association rules: who bought this also bought that."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.cooccurrence import co_occurrences, rank_items
@@ -15,6 +15,8 @@ MIN_CONFIDENCE = 0.1
 PRIOR_BUYERS = 20
 # Best-sellers follow from almost any product, so this power of their sales damps their weight.
 POPULARITY_DAMPING = 0.25
+# The weight with which a product rules itself out. No sum of other weights makes up for it.
+VETO = -(2**62)
 
 
 def recommend_products(history: DataFrame, n: int = 5) -> DataFrame:
@@ -31,34 +33,33 @@ def recommend_products(history: DataFrame, n: int = 5) -> DataFrame:
     )
     purchases = materialize(purchases.distinct(), "purchases")
     products = rank_items(purchases)
-    rules = materialize(_rules(co_occurrences(purchases, products, MIN_CUSTOMERS)), "rules")
+    rules = materialize(_rules(purchases, products), "rules")
 
-    owned = purchases.withColumn("owned", F.lit(True))
-    implied = purchases.join(rules, "item").select("group", rules.implied.alias("item"), "weight")
-    popular = (
-        purchases.groupBy("group")
-        .agg(F.sequence(F.lit(0), F.count("*") + n - 1).alias("ranks"))
-        .select("group", F.explode("ranks").alias("rank"))
-        .join(products.select("rank", "item"), "rank")
+    # Each purchase brings in one more best-seller, and a customer's first also the top ``n``.
+    nth = F.row_number().over(Window.partitionBy("group").orderBy("item"))
+    best_sellers = F.sequence(F.when(F.col("last") > n, F.col("last")).otherwise(0), "last")
+    offers = F.when(F.col("weight") == VETO, F.array_prepend(best_sellers, F.col("rank")))
+    # While the rules are small enough to broadcast, the window's shuffle is the only one.
+    scores = (
+        purchases.withColumn("last", nth + n - 1)
+        .join(rules, "item")
+        .select("group", "weight", F.posexplode(offers.otherwise(F.array("rank"))))
+        .groupBy("group", F.col("col").alias("rank"))
+        .agg(F.sum(F.when(F.col("pos") == 0, F.col("weight")).otherwise(0)).alias("score"))
+        .filter(F.col("score") >= 0)
     )
-    candidates = (
-        owned.unionByName(implied, allowMissingColumns=True)
-        .unionByName(popular, allowMissingColumns=True)
-        .groupBy(F.col("group").alias("customer"), F.col("item").alias("product_id"))
-        .agg(
-            F.count("owned").alias("owned"),
-            F.sum("weight").alias("score"),
-            F.min("rank").alias("popularity"),
-        )
-        .filter(F.col("owned") == 0)
+    return (
+        first_rows(scores, ["group"], [F.desc("score"), "rank"], n, "product_rank")
+        .join(products, "rank")
+        .select(F.col("group").alias("customer"), "product_rank", F.col("item").alias("product_id"))
     )
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), "product_id"]
-    best = first_rows(candidates, ["customer"], best_first, n, "product_rank")
-    return best.select("customer", "product_rank", "product_id")
 
 
-def _rules(pairs: DataFrame) -> DataFrame:
-    """Both directions of each pair. Weights are whole numbers, so their sums are repeatable."""
+def _rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """From each ``item`` to the ``rank`` of a product that it implies, and to its own with a veto.
+
+    Weights are whole numbers, so their sums are repeatable.
+    """
 
     def rule(source: str, target: str) -> Column:
         confidence = F.col("together") / (F.col(f"groups_{source}") + PRIOR_BUYERS)
@@ -70,5 +71,11 @@ def _rules(pairs: DataFrame) -> DataFrame:
             F.floor(weight * 1e9).alias("weight"),
         )
 
-    rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-    return rules.filter(F.col("confidence") >= MIN_CONFIDENCE).drop("confidence")
+    return (
+        co_occurrences(purchases, products, MIN_CUSTOMERS)
+        .select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+        .filter(F.col("confidence") >= MIN_CONFIDENCE)
+        .join(products.withColumnRenamed("item", "implied"), "implied")
+        .select("item", "rank", "weight")
+        .unionByName(products.select("item", "rank", F.lit(VETO).alias("weight")))
+    )

@@ -1,4 +1,7 @@
-"""Keeping the daily store mart current without rebuilding all history."""
+"""Keeping the daily store mart current over a sales table that another system loads.
+
+Such a table does not say which of its days changed, so new lines are told by their load time.
+"""
 
 import logging
 from datetime import datetime

@@ -67,7 +67,8 @@ def double_submissions(clean: DataFrame, within_seconds: int = 300) -> DataFrame
         "product_id",
         "quantity",
         parse_timestamp("order_ts", strict=False).alias("ordered_at"),
-    ).dropna(subset=["customer", "product_id", "ordered_at"])
+    ).dropna(subset=["customer", "product_id"])
+    # Unreadable times sort last and have no gap. Filtering them out would parse all times twice.
     sequenced = with_previous(
         timed,
         group_by=["customer", "product_id", "quantity"],

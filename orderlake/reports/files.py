@@ -58,18 +58,15 @@ def header_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def file_column_types(lines: DataFrame) -> DataFrame:
     """Per file and column position, the narrowest type that fits all its non-empty cells."""
-    cells = lines.select("file_id", F.inline(F.array(text_cells())))
-    fits = cells.withColumns({name: _fitting_types(F.col(name)) for name in ORDER_COLUMNS})
-    columns = [
-        F.struct(
-            F.lit(position).alias("column_no"),
-            F.count(name).alias("filled_cells"),
-            _narrowest_type(F.bit_and(name)).alias("inferred_type"),
+    return (
+        lines.select("file_id", F.inline(F.array(text_cells())))
+        .select("file_id", F.posexplode(F.array(*ORDER_COLUMNS)).alias("position", "cell"))
+        .groupBy("file_id", (F.col("position") + 1).alias("column_no"))
+        .agg(
+            F.count("cell").alias("filled_cells"),
+            _narrowest_type(F.bit_and(_fitting_types(F.col("cell")))).alias("inferred_type"),
         )
-        for position, name in enumerate(ORDER_COLUMNS, start=1)
-    ]
-    per_file = fits.groupBy("file_id").agg(F.array(*columns).alias("columns"))
-    return per_file.select("file_id", F.inline("columns"))
+    )
 
 
 def _with_line_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -81,13 +78,12 @@ def _fitting_types(cell: Column) -> Column:
     """The set of types that a cell fits; null for an empty cell."""
     as_long = cell.try_cast("bigint")
     integer_types = (
-        F.when(as_long.between(-(2**31), 2**31 - 1), TYPE_BITS["int"] | TYPE_BITS["bigint"])
-        .when(as_long.isNotNull(), TYPE_BITS["bigint"])
-        .otherwise(0)
+        F.when(~cell.rlike(INTEGER_PATTERN) | as_long.isNull(), 0)
+        .when(as_long.between(-(2**31), 2**31 - 1), TYPE_BITS["int"] | TYPE_BITS["bigint"])
+        .otherwise(TYPE_BITS["bigint"])
     )
     return (
-        F.when(cell.rlike(INTEGER_PATTERN), integer_types + TYPE_BITS["double"])
-        .when(cell.rlike(NUMBER_PATTERN), TYPE_BITS["double"])
+        F.when(cell.rlike(NUMBER_PATTERN), integer_types + TYPE_BITS["double"])
         .when(written_date(cell).isNotNull(), TYPE_BITS["timestamp"])
         .when(cell.isNotNull(), 0)
     )

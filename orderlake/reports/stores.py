@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import money_sum, week_start
-from orderlake.models.marts import line_totals, sales_figures
+from orderlake.models.marts import line_totals, summed_figures
+from orderlake.operators.dedup import likely_repeats
 from orderlake.operators.ranking import first_rows
 
 
@@ -27,14 +28,28 @@ def revenue_trend(staged: DataFrame) -> DataFrame:
 
 
 def month_store_rollup(staged: DataFrame) -> DataFrame:
-    """Figures by month and store, by each alone and overall. An order counts once at each grain."""
-    grains = F.lit(["month_store", "month", "store", "all"])
-    return (
-        staged.withColumn("order_month", F.trunc("order_date", "month"))
-        .cube("order_month", "store_id")
-        .agg(grains[F.grouping_id().cast("int")].alias("grain"), *sales_figures())
-        .select("grain", "order_month", "store_id", "orders", "units_sold", "revenue")
+    """Figures by month and store, by each alone and overall. An order counts once at each grain.
+
+    Counting distinct orders at four grains would shuffle every line four times. So the lines are
+    counted, and only the orders with several lines take that way, to subtract their surplus.
+    """
+    keys = ["order_month", "store_id"]
+    names = F.lit(["month_store", "month", "store", "all"])
+    grain = names[F.grouping_id().cast("int")].alias("grain")
+    lines = staged.withColumn("order_month", F.trunc("order_date", "month"))
+    totals = (
+        lines.groupBy(*keys)
+        .agg(F.count("order_id").alias("orders"), *line_totals())
+        .cube(*keys)
+        .agg(grain, *summed_figures())
+    )
+    surplus = (
+        likely_repeats(lines.filter(F.isnotnull("order_id")), ["order_id"])
+        .cube(*keys)
+        .agg(grain, (F.count_distinct("order_id") - F.count("*")).alias("orders"))
     )
+    both = totals.unionByName(surplus, allowMissingColumns=True)
+    return both.groupBy("grain", *keys).agg(*summed_figures())
 
 
 def weekly_best_sellers(staged: DataFrame, catalog: DataFrame, n: int = 5) -> DataFrame:

@@ -26,6 +26,13 @@ def child_names(spark: SparkSession, uri: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among those matching a glob, without fetching all the others."""
+    file_system, path = _resolve(spark, pattern)
+    matches = file_system.globStatus(path)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def read_text(spark: SparkSession, uri: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _resolve(spark, uri)

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, TimestampNTZType
 
 from orderlake.frames import distinct_days
-from orderlake.functions import event_date, hour_start, line_amount_exact, money_sum
-from orderlake.models.marts import line_totals
+from orderlake.functions import event_date, hour_start, line_amount_exact
+from orderlake.models.marts import line_totals, summed_figures
 from orderlake.models.staging import stage_sales
 from orderlake.operators.joins import without_keys
 from orderlake.schemas import MART_KEYS, MART_SCHEMA, schema_of
@@ -100,8 +100,4 @@ def hourly_totals(spark: SparkSession, root: str) -> VersionedTable:
 def _sum_figures(stored: DataFrame, *increments: DataFrame) -> DataFrame:
     for increment in increments:
         stored = stored.unionByName(increment, allowMissingColumns=True)
-    return stored.groupBy(*MART_KEYS).agg(
-        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
-        F.sum("units_sold").alias("units_sold"),
-        money_sum("revenue").alias("revenue"),
-    )
+    return stored.groupBy(*MART_KEYS).agg(*summed_figures())

@@ -53,6 +53,13 @@ def test_a_crash_just_before_publishing_leaves_only_unused_files(spark, reopen,
     assert column_of(spark.read.parquet(unused), "n") == [4]
 
 
+def test_the_newest_of_many_versions_is_opened(reopen, tmp_path):
+    (first,) = tmp_path.glob("manifests/*.json")
+    for version in range(2, 41):
+        first.with_stem(f"{version:012d}").write_text(first.read_text())
+    assert reopen().version == 40
+
+
 def test_the_second_of_two_writers_is_refused(spark, reopen):
     first, second = reopen(), reopen()
     first.commit(local_frame(spark, [(4, MON)], SCHEMA))
