@@ -1,11 +1,12 @@
 """What each command does. Its docstring is also its help text."""
 
 from argparse import Namespace
+from contextlib import suppress
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.errors import OrderLakeError
+from orderlake.errors import OrderLakeError, SchemaDrift
 from orderlake.frames import settle
 from orderlake.functions import load_timestamp
 from orderlake.layout import Layout
@@ -14,7 +15,7 @@ from orderlake.operators.checks import check_freshness, enforce
 from orderlake.plans.batch_loading import open_published_sales, publish_batches
 from orderlake.plans.cleaning import backfill, read_clean, read_quarantine, verify_partitions
 from orderlake.plans.exports import export_till_sales, full_refresh, load_database_day
-from orderlake.plans.loading import load_days
+from orderlake.plans.loading import load_days, open_sales
 from orderlake.plans.modelling import attach_warehouse, build_models, check_models
 from orderlake.plans.nightly import check_arrivals, run_nightly
 from orderlake.plans.repair import repair_quarantine
@@ -125,7 +126,13 @@ def load_database(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Replace a warehouse table, rows and columns alike, with a Parquet dataset."""
-    full_refresh(spark, args.dataset, _layout(args).raw_table(args.table))
+    layout = _layout(args)
+    table = layout.raw_table(args.table)
+    full_refresh(spark, args.dataset, table)
+    if table == layout.sales:
+        # Taking the rows over as history now lets later commands find them without a metastore.
+        with suppress(SchemaDrift):
+            open_sales(spark, layout, on_drift="fail")
 
 
 def models(spark: SparkSession, args: Namespace) -> None:

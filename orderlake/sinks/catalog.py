@@ -28,16 +28,14 @@ REPLACE_BY_PARTITION = "partitionOverwriteMode"
 
 
 def ensure_namespace(spark: SparkSession, table: Table) -> None:
-    spark.sql(
-        f"CREATE NAMESPACE IF NOT EXISTS {quote_name(table.namespace)} "
-        f"LOCATION {quote_text(table.namespace_location)}"
-    )
+    location = _location(spark, table.namespace_location)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(table.namespace)} {location}")
 
 
 def register_dataset(spark: SparkSession, table: Table, path: str) -> None:
     """Give existing Parquet files a table name without copying them."""
     ensure_namespace(spark, table)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table.name} USING parquet LOCATION {quote_text(path)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table.name} USING parquet {_location(spark, path)}")
 
 
 def create_table(
@@ -49,7 +47,7 @@ def create_table(
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table.name} ({schema.toNullable().toDDL()}) USING parquet "
-        f"OPTIONS ({REPLACE_BY_PARTITION} 'dynamic') {partitioning} LOCATION {quote_text(path)}"
+        f"OPTIONS ({REPLACE_BY_PARTITION} 'dynamic') {partitioning} {_location(spark, path)}"
     )
 
 
@@ -127,7 +125,8 @@ def replace_table(rows: DataFrame, table: Table) -> int:
     """Replace a table's rows and columns alike, and return how many rows it holds afterwards."""
     spark = rows.sparkSession
     ensure_namespace(spark, table)
-    rows.write.saveAsTable(table.name, format="parquet", mode="overwrite", path=table.location)
+    path = storage.qualified(spark, table.location)
+    rows.write.saveAsTable(table.name, format="parquet", mode="overwrite", path=path)
     return spark.table(table.name).count()
 
 
@@ -140,3 +139,8 @@ def materialize_view(spark: SparkSession, query: str, view: Table) -> None:
     """Publish a query as a view that stores no rows and that other sessions can read."""
     ensure_namespace(spark, view)
     spark.sql(f"CREATE OR REPLACE VIEW {view.name} AS {query}")
+
+
+def _location(spark: SparkSession, path: str) -> str:
+    """The catalog would look for a relative path in its own folder, unlike readers and writers."""
+    return f"LOCATION {quote_text(storage.qualified(spark, path))}"

@@ -7,9 +7,10 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, uri: str) -> bool:
+def qualified(spark: SparkSession, uri: str) -> str:
+    """The absolute form of a path, with its scheme."""
     file_system, path = _resolve(spark, uri)
-    return file_system.exists(path)
+    return file_system.makeQualified(path).toString()
 
 
 def make_folder(spark: SparkSession, uri: str) -> None:

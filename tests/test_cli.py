@@ -1,5 +1,7 @@
 """The command line, used as a scheduler would use it."""
 
+import os
+
 import pytest
 
 from orderlake.cli import main
@@ -16,9 +18,11 @@ LINE = "{},2026-07-06T08:00:00,P1,Lamp,2,10.50,{},a@example.com"
 
 @pytest.fixture
 def root(tmp_path) -> str:
-    deliver(f"{tmp_path}/landing", MON, [LINE.format(n, 21 if n else "") for n in range(20)])
-    deliver(f"{tmp_path}/landing", TUE, [LINE.format("", 21)])
-    return str(tmp_path)
+    """A relative path with characters that SQL and URIs have to escape."""
+    root = os.path.relpath(tmp_path / "Ada's shop")
+    deliver(f"{root}/landing", MON, [LINE.format(n, 21 if n else "") for n in range(20)])
+    deliver(f"{root}/landing", TUE, [LINE.format("", 21)])
+    return root
 
 
 @pytest.fixture
@@ -93,6 +97,12 @@ def test_an_exported_snapshot_can_refresh_a_table(spark, run, root, small_dir):
     assert "line_amount" in spark.read.parquet(f"{root}/warehouse/raw/till_sales").columns
 
 
+def test_a_refreshed_sales_table_feeds_the_next_command(spark, run, root):
+    sales(spark, [Sale("a", "S77")]).write.parquet(f"{root}/history")
+    run("refresh", root, f"{root}/history")
+    assert "|S77|" in run("models", root)
+
+
 def test_a_query_is_printed_or_stored(spark, run, root, empty_dir):
     assert "|warn|" in run("query", "check_source_freshness", empty_dir)
     run("query", "check_source_freshness", empty_dir, "--output", f"{root}/result")
