@@ -33,9 +33,9 @@ def segment_customers(clean: DataFrame, segments: int = 5, seed: int = 0) -> Dat
         return customers.withColumn("segment", F.lit(1))
 
     points = customers.withColumn("features", _standardised(customers))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(
-        in_stable_order(points, "customer", n_customers)
-    )
+    # The other solver fails if there are fewer different points than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row")
+    model = k_means.fit(in_stable_order(points, "customer", n_customers))
     spends = [centre[MEASURES.index("spend")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=spends.__getitem__)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.workspace import materialize
@@ -46,18 +46,30 @@ def clip_outliers(
 
 
 def _describe(histogram: DataFrame, key: str) -> DataFrame:
-    """The mean comes first and the deviation from it second, which stays exact for huge values."""
-    centre = histogram.groupBy(key).agg(
-        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean")
+    """Each key's rows, range, mean and deviation.
+
+    A sum of squares would cancel out for huge values, and Spark's stable variance takes no weights.
+    So values that occur equally often are described together, and those few groups are pooled.
+    """
+    groups = histogram.groupBy(key, "n").agg(
+        F.sum("n").alias("rows"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.avg("value").alias("centre"),
+        F.var_pop("value").alias("variance"),
     )
-    squares = F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2)
+
+    def of_key(value: Column) -> Column:
+        return F.sum(value).over(Window.partitionBy(key))
+
+    squares = groups.rows * (groups.variance + (groups.centre - F.col("mean")) ** 2)
     return (
-        histogram.join(centre, key)
+        groups.withColumn("mean", of_key(groups.rows * groups.centre) / of_key(groups.rows))
         .groupBy(key, "mean")
         .agg(
-            F.sum("n").alias("kept"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.sqrt(squares / F.sum("n")).alias("deviation"),
+            F.sum("rows").alias("kept"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.sqrt(F.sum(squares) / F.sum("rows")).alias("deviation"),
         )
     )

@@ -63,3 +63,17 @@ def gather_days(rows: DataFrame, column: str) -> DataFrame:
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
         return salted.hint("rebalance", column, "_salt").drop("_salt")
     return salted.repartition(column, "_salt").drop("_salt")
+
+
+def gather_scattered_days(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`gather_days`, for rows that come straight from storage.
+
+    Stored orders often lie in order of time. If a look at ``column`` shows that they would leave
+    few files and keep enough tasks busy as they are, they are not shuffled at all.
+    """
+    files = rows.select(F.spark_partition_id().alias("task"), column).distinct()
+    counts = [F.count("*"), *map(F.approx_count_distinct, files.columns)]
+    n_files, n_tasks, n_days = files.agg(*counts).first()
+    few_files = n_files <= 2 * (n_tasks + n_days)
+    enough_tasks = 2 * n_tasks > rows.sparkSession.sparkContext.defaultParallelism
+    return rows if few_files and enough_tasks else gather_days(rows, column)

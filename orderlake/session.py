@@ -14,6 +14,8 @@ CONCURRENT_JOBS = 8
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Noting the Python line behind every expression doubles the time that a plan takes to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,7 +16,7 @@ from orderlake import storage
 from orderlake.errors import OrderLakeError, SchemaDrift
 from orderlake.frames import local_frame
 from orderlake.layout import Table, quote_name, quote_text
-from orderlake.operators.lots import gather_days
+from orderlake.operators.lots import gather_scattered_days
 from orderlake.workspace import materialize, unique_suffix
 
 log = logging.getLogger(__name__)
@@ -118,7 +118,7 @@ def replace_days(rows: DataFrame, table: Table) -> None:
     if not all(clause in definition for clause in required):
         raise OrderLakeError(f"an overwrite would erase all of {table.name}, not just some days")
     ordered = rows.select(spark.table(table.name).columns)
-    gather_days(ordered, "batch_date").write.insertInto(table.name, overwrite=True)
+    gather_scattered_days(ordered, "batch_date").write.insertInto(table.name, overwrite=True)
 
 
 def replace_table(rows: DataFrame, table: Table) -> int:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from orderlake.operators.lots import gather_days
+from orderlake.operators.lots import gather_scattered_days
 from orderlake.sources.tables import read_parquet_dataset
 
 
@@ -10,6 +10,6 @@ def export_parquet(rows: DataFrame, path: str, partition_by: str | None = None)
     """Replace the dataset at ``path`` with ``rows``, and return how many it holds afterwards."""
     writer = rows.write
     if partition_by:
-        writer = gather_days(rows, partition_by).write.partitionBy(partition_by)
+        writer = gather_scattered_days(rows, partition_by).write.partitionBy(partition_by)
     writer.mode("overwrite").parquet(path)
     return read_parquet_dataset(rows.sparkSession, path, rows.schema).count()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderlake.frames import empty_frame
-from orderlake.operators.lots import deal_days, gather_days
+from orderlake.operators.lots import deal_days, gather_scattered_days
 from orderlake.session import run_together
 from orderlake.sources.day_folders import FOLDER_COLUMN, day_folder, stored_days
 
@@ -27,7 +27,7 @@ def day_writer(rows: DataFrame) -> DataFrameWriter:
 
 def overwrite_days(rows: DataFrame, root: str) -> None:
     """Replace the Parquet folder of each day that has rows."""
-    day_writer(gather_days(rows, "batch_date")).parquet(root)
+    day_writer(gather_scattered_days(rows, "batch_date")).parquet(root)
 
 
 def overwrite_day(rows: DataFrame, root: str, day: date) -> None:

@@ -11,6 +11,8 @@ from orderlake.sources.day_folders import FOLDER_COLUMN
 
 # Bounds the size of a micro-batch when a stream starts with a backlog.
 FILES_PER_BATCH = 10_000
+# Left to itself, Spark skips a file that is copied in with a time stamp more than a week old.
+OLDEST_FILE = "36500d"
 
 
 def stream_csv_days(spark: SparkSession, root: str, *, multiline: bool = False) -> DataFrame:
@@ -21,11 +23,12 @@ def stream_csv_days(spark: SparkSession, root: str, *, multiline: bool = False)
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of each Parquet file that arrives in ``folder``."""
-    return _reader(spark, folder, schema).parquet(folder)
+    """The rows of each Parquet file that arrives in ``folder`` or below it."""
+    return _reader(spark, folder, schema).option("recursiveFileLookup", True).parquet(folder)
 
 
 def _reader(spark: SparkSession, folder: str, schema: StructType) -> DataStreamReader:
     """A stream may start before its first file, but not before its folder exists."""
     storage.make_folder(spark, folder)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=OLDEST_FILE)

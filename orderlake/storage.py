@@ -18,6 +18,13 @@ def make_folder(spark: SparkSession, uri: str) -> None:
     file_system.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new, unused name on the same file system."""
+    file_system, path = _resolve(spark, source)
+    if not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def child_names(spark: SparkSession, uri: str) -> list[str]:
     """Sorted names of a folder's entries, without the hidden ones; none if it is absent."""
     file_system, path = _resolve(spark, uri)

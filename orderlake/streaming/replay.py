@@ -1,12 +1,16 @@
 """Replaying a stored table as a stream, to start a streaming job from history."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake import storage
+from orderlake.operators.lots import lot_size
+from orderlake.session import run_together
 from orderlake.sources.streams import stream_parquet
 from orderlake.workspace import new_folder
 
@@ -27,9 +31,20 @@ def split_by_arrival(rows: DataFrame, arrival: Column, n: int = DELIVERIES) -> l
 
 
 def replay(rows: DataFrame, arrival: Column, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Feed ``rows`` to a streaming job, which stops after each delivery and then resumes."""
+    """Feed ``rows`` to a streaming job, which stops after each delivery and then resumes.
+
+    All deliveries are written at once, and then moved into the job's inbox one by one.
+    """
     spark = rows.sparkSession
-    inbox = new_folder(spark, "inbox")
-    for delivery in split_by_arrival(rows, arrival):
-        delivery.write.mode("append").parquet(inbox)
-        start(stream_parquet(spark, inbox, rows.schema)).awaitTermination()
+    root = new_folder(spark, "replay")
+    deliveries = split_by_arrival(rows, arrival)
+    file_rows = lot_size(spark, rows.count() // len(deliveries))
+    writes = [
+        partial(delivery.write.option("maxRecordsPerFile", file_rows).parquet, f"{root}/{number}")
+        for number, delivery in enumerate(deliveries)
+    ]
+    run_together(spark, writes)
+    for number in range(len(deliveries)):
+        stream = stream_parquet(spark, f"{root}/inbox", rows.schema)
+        storage.move(spark, f"{root}/{number}", f"{root}/inbox/{number}")
+        start(stream).awaitTermination()

@@ -95,6 +95,13 @@ def test_customers_who_are_all_alike_share_a_segment_and_get_a_probability(spark
     assert [0.5 <= row.probability < 1 for row in scored] == [True] * 3
 
 
+@pytest.mark.parametrize("n_customers", [1, 3])
+def test_a_handful_of_customers_get_a_segment_each_by_rising_spend(spark, n_customers):
+    few = [Order("a", amount=10.0**n, customer_email=str(n)) for n in range(n_customers)]
+    found = segment_customers(orders(spark, few)).select("customer", "segment")
+    assert rows_of(found) == [(str(n), n + 1) for n in range(n_customers)]
+
+
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     hits = outcomes.sum()
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * (~outcomes).sum())

@@ -12,7 +12,7 @@ from orderlake.frames import local_frame
 from orderlake.operators.clipping import clip_outliers
 from orderlake.operators.components import connected_components
 from orderlake.operators.cooccurrence import co_occurrences, rank_items
-from orderlake.operators.lots import DAY_SALTS, MIN_LOT_ROWS, gather_days
+from orderlake.operators.lots import DAY_SALTS, MIN_LOT_ROWS, gather_days, gather_scattered_days
 from orderlake.operators.merge import merge_rows
 from orderlake.operators.ranking import sample_groups
 from orderlake.operators.sequences import with_previous, with_row_numbers
@@ -46,6 +46,18 @@ def test_a_day_that_fills_the_input_is_spread_over_tasks(spark):
     assert max(rows_per_task(gather_days(one_day, "day"))) <= 500
 
 
+def test_only_days_that_are_scattered_or_in_few_tasks_are_shuffled(spark):
+    def is_shuffled(offset, n_tasks: int) -> bool:
+        day = F.date_add(F.lit(MON), offset.cast("int"))
+        rows = spark.range(1000, numPartitions=n_tasks).withColumn("day", day)
+        return gather_scattered_days(rows, "day") is not rows
+
+    cores = spark.sparkContext.defaultParallelism
+    assert not is_shuffled(F.col("id") / 100, cores)
+    assert is_shuffled(F.col("id") % 10, cores)
+    assert is_shuffled(F.col("id") / 100, 1)
+
+
 def test_a_merge_spreads_a_crowded_key_without_doubling_or_losing_rows(spark):
     n_rows = 12 * MIN_LOT_ROWS
     key = F.when(F.col("id") < 2, F.col("id"))

@@ -1,5 +1,6 @@
 """Streaming jobs under late files, replayed batches and crashes."""
 
+import os
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -13,7 +14,18 @@ from orderlake.sources.day_folders import day_folder
 from orderlake.streaming import orders as order_streams
 from orderlake.streaming import sales as sales_streams
 from orderlake.streaming.ingest import ingest_new_files, ingest_report
-from tests.builders import MON, TUE, Order, Sale, day_of_orders, files_under, orders, sales, table
+from tests.builders import (
+    MON,
+    TUE,
+    Order,
+    Sale,
+    day_of_orders,
+    deliver,
+    files_under,
+    orders,
+    sales,
+    table,
+)
 from tests.compare import column_of, rows_of
 
 EARLY, LATE = datetime(2026, 7, 7, 3), datetime(2026, 7, 9, 3)
@@ -77,6 +89,15 @@ def test_a_late_file_has_its_whole_day_cleaned_and_gated_again(spark, layout):
     assert files_under(layout.clean) == everything
 
 
+def test_a_file_that_arrives_with_an_old_time_stamp_is_not_skipped(spark, layout):
+    deliver(layout.landing, TUE, ["new"])
+    ingest_new_files(spark, layout).awaitTermination()
+    deliver(layout.landing, MON, ["restored"], "backup.csv")
+    os.utime(f"{day_folder(layout.landing, MON)}/backup.csv", (1e9, 1e9))
+    ingest_new_files(spark, layout).awaitTermination()
+    assert column_of(ingest_report(spark, layout), "batch_date") == [MON, TUE]
+
+
 def test_routing_a_batch_twice_sends_each_row_once(spark, root):
     good, bad = Order("a"), Order("a", amount=None)
     for batch_id in (0, 0, 1):
