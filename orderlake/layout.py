@@ -1,6 +1,6 @@
 """Where an installation keeps its folders and tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 
@@ -25,6 +25,10 @@ class Table:
     def location(self) -> str:
         return f"{self.namespace_location}/{self.short_name}"
 
+    def sibling(self, suffix: str) -> Self:
+        """A table in the same namespace whose name extends this one's."""
+        return replace(self, short_name=f"{self.short_name}_{suffix}")
+
 
 @dataclass(frozen=True)
 class Layout:

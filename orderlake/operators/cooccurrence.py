@@ -110,6 +110,7 @@ def _block_multiplier(width: int, n_tiles: int) -> Callable[[Batches], Batches]:
         return (indicator(piece["left"]).T @ indicator(piece["right"])).astype(np.int64)
 
     def add_sparse_product(counts: np.ndarray, piece: pa.RecordBatch) -> None:
+        """Every left slot steps through its group's right slots, all groups at once."""
         left, right = piece["left"], piece["right"]
         rows, columns = left.flatten().to_numpy(), right.flatten().to_numpy()
         lengths = right.value_lengths().to_numpy()

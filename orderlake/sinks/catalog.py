@@ -6,7 +6,6 @@ a lasting metastore can register them again from their files.
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +31,11 @@ def ensure_namespace(spark: SparkSession, table: Table) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(table.namespace)} {location}")
 
 
+def is_view(spark: SparkSession, table: Table) -> bool:
+    catalog = spark.catalog
+    return catalog.tableExists(table.name) and catalog.getTable(table.name).tableType == "VIEW"
+
+
 def register_dataset(spark: SparkSession, table: Table, path: str) -> None:
     """Give existing Parquet files a table name without copying them."""
     ensure_namespace(spark, table)
@@ -104,8 +108,9 @@ def ensure_table(
 
 def set_aside(spark: SparkSession, table: Table) -> Table:
     """Free a table's name by giving it another one, which is returned."""
-    former = replace(table, short_name=f"{table.short_name}_former_{unique_suffix()}")
-    spark.sql(f"ALTER TABLE {table.name} RENAME TO {former.name}")
+    former = table.sibling(f"former_{unique_suffix()}")
+    kind = "VIEW" if is_view(spark, table) else "TABLE"
+    spark.sql(f"ALTER {kind} {table.name} RENAME TO {former.name}")
     log.info("kept the former %s as %s", table.name, former.name)
     return former
 
@@ -125,6 +130,8 @@ def replace_table(rows: DataFrame, table: Table) -> int:
     """Replace a table's rows and columns alike, and return how many rows it holds afterwards."""
     spark = rows.sparkSession
     ensure_namespace(spark, table)
+    if is_view(spark, table):
+        spark.sql(f"DROP VIEW {table.name}")
     path = storage.qualified(spark, table.location)
     rows.write.saveAsTable(table.name, format="parquet", mode="overwrite", path=path)
     return spark.table(table.name).count()
@@ -138,7 +145,9 @@ def materialize_table(model: DataFrame, table: Table) -> int:
 def materialize_view(spark: SparkSession, query: str, view: Table) -> None:
     """Publish a query as a view that stores no rows and that other sessions can read."""
     ensure_namespace(spark, view)
-    spark.sql(f"CREATE OR REPLACE VIEW {view.name} AS {query}")
+    # CREATE OR REPLACE would drop the old view first, and leave readers without one for a moment.
+    verb = "ALTER" if spark.catalog.tableExists(view.name) else "CREATE"
+    spark.sql(f"{verb} VIEW {view.name} AS {query}")
 
 
 def _location(spark: SparkSession, path: str) -> str:

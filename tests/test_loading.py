@@ -84,6 +84,13 @@ def test_an_existing_sales_table_becomes_the_history(spark, lake):
     assert loaded(spark, lake) == ["ahead", "monday", "old", "old", "undated"]
 
 
+def test_a_full_refresh_between_two_loads_replaces_the_history(spark, lake):
+    load_day(spark, lake, MON)
+    replace_table(sales(spark, [Sale("refreshed")]), lake.sales)
+    load_day(spark, lake, TUE)
+    assert loaded(spark, lake) == ["late", "refreshed", "tuesday"]
+
+
 def test_a_drifted_sales_table_is_set_aside_only_if_allowed(spark, lake):
     replace_table(spark.range(3).toDF("sale_id"), lake.sales)
     with pytest.raises(SchemaDrift, match="sale_id is unexpected"):

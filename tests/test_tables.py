@@ -1,5 +1,6 @@
 """Catalog tables, and tables whose days change in one step."""
 
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -68,13 +69,23 @@ def test_the_second_of_two_writers_is_refused(spark, reopen):
     assert column_of(reopen().read(), "n") == [1, 2, 3, 4]
 
 
-def test_the_catalog_follows_the_registered_version(spark, layout, reopen):
+def test_sql_readers_see_the_old_version_or_the_new_at_every_step(
+    spark, layout, reopen, monkeypatch
+):
     named = layout.raw_table("days")
     reopen().register(named)
     reopen().commit(local_frame(spark, [(4, None)], SCHEMA), replace=[None, MON])
-    assert column_of(spark.table(named.name), "n") == [1, 2, 3]
+    run_statement, seen = spark.sql, []
+
+    def run_and_look(statement: str):
+        result = run_statement(statement)
+        seen.append(rows_of(spark.table(named.name)))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
     reopen().register(named)
-    assert rows_of(spark.table(named.name).select("n", "day")) == [(2, TUE), (4, None)]
+    old, new = [(1, MON), (2, TUE), (3, None)], [(2, TUE), (4, None)]
+    assert [state for state, _ in groupby(seen)] == [old, new]
 
 
 def test_drift_is_about_names_and_not_types_or_order(spark, layout):
