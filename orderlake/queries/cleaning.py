@@ -15,6 +15,7 @@ from orderlake.plans.cleaning import (
     clean_batches,
     read_clean,
     read_quarantine,
+    rebuild_quarantine,
     verify_partitions,
 )
 from orderlake.plans.repair import repair_quarantine
@@ -151,9 +152,9 @@ OVERWRITE_CLEAN_DAYS_SQL = f"""
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean all raw orders, and return the quarantine: the rejects of the days that passed."""
+    """Gate every day, and return the quarantine: the rejects of the days that passed."""
     layout = scratch_layout(spark, "quarantine")
-    clean_batches(read_table(spark, data_dir, "raw_orders"), layout)
+    rebuild_quarantine(read_table(spark, data_dir, "raw_orders"), layout)
     return read_quarantine(spark, layout)
 
 

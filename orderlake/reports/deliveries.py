@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from orderlake.functions import is_finite, written_date
 from orderlake.operators.calendar import calendar_of, carry_forward
-from orderlake.operators.gates import TOO_MANY_REJECTS, WRITTEN, within_limit
+from orderlake.operators.gates import TOO_MANY_REJECTS, WRITTEN, reject_counts, within_limit
 from orderlake.operators.sequences import with_previous
 from orderlake.operators.validation import is_accepted, tag_rejects
 from orderlake.schedule import WAIT_HOURS
@@ -152,9 +152,7 @@ def run_history(requests: DataFrame, raw: DataFrame) -> DataFrame:
 def _landings(raw: DataFrame) -> DataFrame:
     """What each landing adds to its day's counts. An order counts with its first valid copy."""
     tagged = tag_rejects(raw)
-    rows = tagged.groupBy("batch_date", "landed_at").agg(
-        F.count("*").alias("total"), F.count_if(~is_accepted()).alias("rejected")
-    )
+    rows = reject_counts(tagged, "batch_date", "landed_at")
     orders = (
         tagged.filter(is_accepted())
         .groupBy("batch_date", "order_id")

@@ -13,6 +13,7 @@ from orderlake.streaming.sales import daily_mart
 from tests.builders import MON, TUE, WED, Sale, deliver, sales
 from tests.compare import column_of
 
+# A made-up order line, with its id and amount left open.
 LINE = "{},2026-07-06T08:00:00,P1,Lamp,2,10.50,{},a@example.com"
 
 

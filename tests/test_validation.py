@@ -1,4 +1,4 @@
-"""The rules, the choice among copies, and the per-day counts."""
+"""The rules, the choice among copies, and the per-day counts. All orders are made up."""
 
 from math import inf, nan
 
