@@ -30,7 +30,10 @@ from orderlake.workspace import new_folder, scratch_layout
 
 
 def tag_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw order with all the rules that it breaks."""
+    """Every raw order with all the rules that it breaks.
+
+    Naming every broken rule at once lets the shop fix a row in one go. A valid row has empty text.
+    """
     tagged = tag_rejects(read_table(spark, data_dir, "raw_orders"))
     return tagged.select(*ORDER_COLUMNS, "batch_date", REASON_COLUMN)
 
@@ -57,7 +60,10 @@ REJECTED_ROWS_SQL = f"{TAG_ORDER_REJECTS_SQL} WHERE reject_reason <> ''"
 
 
 def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One accepted row per order and day, with the number of copies that it had."""
+    """One accepted row per order and day, with the number of copies that it had.
+
+    Resends and corrections would otherwise be sold twice. An id that comes on two days stays twice.
+    """
     return collapse_copies(accepted_rows(spark, data_dir))
 
 
@@ -82,7 +88,10 @@ CHECK_REJECT_RATE_SQL = f"""
 
 
 def clean_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job on the delivered CSV files, and return the clean folders."""
+    """Run the cleaning job on the delivered CSV files, and return the clean folders.
+
+    The listed files are laid out in day folders first. Days with over 5% rejects are left out.
+    """
     layout = scratch_layout(spark, "clean-files")
     files, lines = listed_files(spark, data_dir)
     unpack_files(files, lines, layout.landing)
@@ -117,7 +126,11 @@ CLEAN_REALIGNED_FILES_SQL = f"""
 
 
 def backfill_requested_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean every date for which a run was requested, and account for all its rows."""
+    """Clean every date for which a run was requested, and account for all its rows.
+
+    A day's ``status`` is ``written``, ``too_many_rejects`` or ``no_input``. Only the first replaces
+    the day's folders.
+    """
     days = distinct_days(read_table(spark, data_dir, "run_requests"), "run_date")
     raw = read_table(spark, data_dir, "raw_orders")
     report = clean_batches(raw, scratch_layout(spark, "backfill"), days)
@@ -137,7 +150,11 @@ BACKFILL_REQUESTED_DAYS_SQL = f"""
 
 
 def overwrite_clean_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean new deliveries into the existing lake, and return the whole lake."""
+    """Clean new deliveries into the existing lake, and return the whole lake.
+
+    A day that passes replaces its folder. A bad or missing delivery never costs the lake a good
+    day.
+    """
     layout = scratch_layout(spark, "lake")
     overwrite_days(read_table(spark, data_dir, "processed_orders"), layout.clean)
     clean_batches(read_table(spark, data_dir, "raw_orders"), layout)
@@ -166,7 +183,10 @@ QUARANTINE_ORDERS_SQL = f"""
 
 
 def verify_clean_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean orders, then confirm from storage that every calendar day has rows."""
+    """Store the clean orders, then confirm from storage that every calendar day has rows.
+
+    Counting the files and not the input catches a write that reported success but left nothing.
+    """
     clean = read_table(spark, data_dir, "processed_orders")
     lake = new_folder(spark, "lake")
     overwrite_days(clean, lake)
@@ -181,7 +201,11 @@ VERIFY_CLEAN_DAYS_SQL = f"""
 
 
 def repair_quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mend all rejected orders, and return each with its reason before and after."""
+    """Mend all rejected orders, and return each with its reason before and after.
+
+    Those that now pass are set aside for resubmission, so that a stray space or a lost amount does
+    not cost a sale.
+    """
     root = new_folder(spark, "repair")
     rejected = rejected_rows(spark, data_dir)
     return repair_quarantine(rejected, f"{root}/quarantine", f"{root}/resubmissions")
@@ -201,7 +225,10 @@ REPAIR_QUARANTINED_ORDERS_SQL = f"""
 
 
 def inject_order_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean orders with the standard drill's defects and duplicate."""
+    """The clean orders with the standard drill's defects and duplicate.
+
+    The pattern is fixed, so what the rules and the gate should make of it is known in advance.
+    """
     return drill_orders(read_table(spark, data_dir, "processed_orders"))
 
 

@@ -53,7 +53,10 @@ CUSTOMER_COHORT_RETENTION_SQL = f"""
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of products that customers order on the same day."""
+    """The pairs of products that customers order on the same day.
+
+    A ``lift`` above 1 means that a pair shares more baskets than chance would give it.
+    """
     return customers.bought_together(read_table(spark, data_dir, "processed_orders"))
 
 
@@ -72,7 +75,11 @@ PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
 
 
 def link_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address with the key that it shares with the other addresses of its customer."""
+    """Each address with the key that it shares with the other addresses of its customer.
+
+    An order that is resent under another email shows that both belong to one customer, who would
+    otherwise be counted twice.
+    """
     return customers.linked_addresses(read_table(spark, data_dir, "raw_orders"))
 
 

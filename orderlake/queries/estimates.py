@@ -18,17 +18,27 @@ def approx_store_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and four-weekly active customers."""
+    """Daily, weekly and four-weekly active customers.
+
+    Each day's customers are sketched once, and the spans merge those sketches. The error is under
+    5%.
+    """
     return estimates.rolling_customers(read_table(spark, data_dir, "processed_orders"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper quantiles of order value per product."""
+    """The median and upper quantiles of order value per product.
+
+    They are a base for plausibility limits. Each is a real amount whose rank is off by under 0.5%.
+    """
     return estimates.amount_quantiles(read_table(spark, data_dir, "raw_orders"))
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shared and trade addresses that hold a large share of all raw orders."""
+    """The shared and trade addresses that hold a large share of all raw orders.
+
+    Such an address is many people, and distorts every report by customer.
+    """
     return estimates.heavy_customers(read_table(spark, data_dir, "raw_orders"))
 
 

@@ -9,7 +9,10 @@ from orderlake.sources.tables import read_table
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days whose delivery is missing, or far smaller or larger than usual."""
+    """The days whose delivery is missing, or far smaller or larger than usual.
+
+    The gate only sees the share of bad rows, so half a delivery of good ones would pass it.
+    """
     return deliveries.volume_anomalies(read_table(spark, data_dir, "raw_orders"))
 
 
@@ -26,7 +29,10 @@ DAILY_VOLUME_ANOMALIES_SQL = f"""
 
 
 def daily_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, cardinality and ranges of every order column per day."""
+    """Nulls, cardinality and ranges of every order column per day.
+
+    A sudden change in any of them shows that the feed has changed, even if no rule is broken.
+    """
     return deliveries.column_profile(read_table(spark, data_dir, "raw_orders"))
 
 
@@ -50,7 +56,10 @@ DAILY_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 
 def late_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far order dates lag the folder that they arrive in."""
+    """How far order dates lag the folder that they arrive in.
+
+    Rows with a lag are those that reloading their order date would delete and not bring back.
+    """
     return deliveries.lateness_profile(read_table(spark, data_dir, "raw_orders"))
 
 
@@ -63,7 +72,10 @@ LATE_ORDER_PROFILE_SQL = f"""
 
 
 def order_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order numbers that never arrived."""
+    """The order numbers that never arrived.
+
+    The shop numbers each day's orders from 0, so a gap is a lost order that no rule could see.
+    """
     return deliveries.sequence_gaps(read_table(spark, data_dir, "raw_orders"))
 
 
@@ -78,7 +90,10 @@ ORDER_SEQUENCE_GAPS_SQL = r"""
 
 
 def reject_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which rules account for each day's reject rate."""
+    """Which rules account for each day's reject rate.
+
+    ``sole_failures`` are the rows that would pass if that one fault were fixed.
+    """
     return rejects.reason_breakdown(read_table(spark, data_dir, "raw_orders"))
 
 
@@ -96,7 +111,11 @@ REJECT_REASON_BREAKDOWN_SQL = f"""
 
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether, and how soon, each rejected order came again in a valid form."""
+    """Whether, and how soon, each rejected order came again in a valid form.
+
+    An order is ``recovered``, was ``already_accepted``, or is ``never_accepted`` and so still
+    missing from the sales.
+    """
     return rejects.recoveries(tag_rejects(read_table(spark, data_dir, "raw_orders")))
 
 
@@ -122,7 +141,10 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str, seed: int = 0)
 
 
 def extended_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean orders with faults that validation does not look for."""
+    """The clean orders with faults that validation does not look for.
+
+    Bad times, prices and products reach the mart unchecked, and so do amounts that don't add up.
+    """
     catalog = read_table(spark, data_dir, "product_catalog")
     return rejects.audit_orders(read_table(spark, data_dir, "processed_orders"), catalog)
 

@@ -24,7 +24,10 @@ def listed_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def land_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the raw orders as CSV day folders, and read them back."""
+    """Land the raw orders as CSV day folders, and read them back.
+
+    Every value survives, except that CSV cannot tell empty text from null.
+    """
     return read_csv_days(spark, _land(read_table(spark, data_dir, "raw_orders")), multiline=True)
 
 
@@ -32,7 +35,10 @@ LAND_ORDER_FILES_SQL = f"WITH {sql.LANDED} SELECT {sql.ORDER_FIELDS}, batch_date
 
 
 def read_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered CSV files with the order schema; malformed cells become null."""
+    """Read the delivered CSV files with the order schema; malformed cells become null.
+
+    No line is lost to a bad cell, which leaves it to validation to judge and count the row.
+    """
     landing = new_folder(spark, "landing")
     unpack_files(*listed_files(spark, data_dir), landing)
     return read_csv_days(spark, landing, schema=extended(ORDER_SCHEMA, file_id=LongType()))
@@ -42,7 +48,10 @@ READ_ORDER_CSV_SQL = f"WITH {sql.CELLS}, {sql.file_orders()} SELECT * FROM file_
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amount charged per product name over the whole landing area, with inferred types."""
+    """The amount charged per product name over the whole landing area, with inferred types.
+
+    This is a first look at the feed. Invalid and repeated rows count, so it differs from the mart.
+    """
     landing = _land(read_table(spark, data_dir, "raw_orders"))
     orders = read_csv_inferred(spark, landing, as_text=["product_name"], multiline=True)
     return marts.revenue_by_product(orders)
@@ -67,7 +76,11 @@ PARTITION_ARRIVALS_SQL = f"""
 
 
 def check_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each day's files landed in time for the nightly run."""
+    """Whether each day's files landed in time for the nightly run.
+
+    A day is ``ready`` by 05:00 next morning, ``waited`` for until 07:00, ``timed_out`` after that,
+    and ``missing`` without any file.
+    """
     return file_arrivals(*listed_files(spark, data_dir))
 
 
@@ -86,7 +99,11 @@ CHECK_FILE_ARRIVALS_SQL = f"""
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files whose header departs from the order layout, which reading by position hides."""
+    """The files whose header departs from the order layout, which reading by position hides.
+
+    A header is ``exact``, ``cosmetic`` (case, padding or a byte order mark), ``reordered``,
+    ``different``, or there is ``no_header``.
+    """
     return header_drift(*listed_files(spark, data_dir))
 
 
@@ -104,7 +121,11 @@ HEADER_DRIFT_REPORT_SQL = f"""
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column of each delivered file turns out to have."""
+    """The type that each column of each delivered file turns out to have.
+
+    A quantity that is no ``int``, say, shows a file whose cells the fixed schema would turn into
+    nulls.
+    """
     return file_column_types(read_table(spark, data_dir, "order_file_lines"))
 
 

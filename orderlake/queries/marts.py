@@ -23,7 +23,10 @@ FRESHNESS_CLOCKS = (datetime(2025, 4, 1, 5), datetime(2025, 4, 1, 7, 45), dateti
 
 
 def build_staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staging view over the sales table, and read through it."""
+    """Publish the staging view over the sales table, and read through it.
+
+    It gives every model the same exact prices and parsed times, and stores no rows of its own.
+    """
     return publish_staging(spark, _warehouse(spark, data_dir))
 
 
@@ -36,7 +39,10 @@ BUILD_STAGING_VIEW_SQL = f"""
 
 
 def build_daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the daily store mart from the staging view, and return the stored table."""
+    """Rebuild the daily store mart from the staging view, and return the stored table.
+
+    Lines without a readable time or a store form groups of their own, so no revenue goes missing.
+    """
     return build_models(spark, _warehouse(spark, data_dir))
 
 
@@ -46,7 +52,10 @@ BUILD_DAILY_STORE_SALES_SQL = f"WITH {sql.staging()} SELECT * FROM mart"
 def incremental_mart_refresh(
     spark: SparkSession, data_dir: str, first_built_at: datetime = datetime(2025, 3, 15)
 ) -> DataFrame:
-    """Build the mart as it stood at one time, then take in all later loads; return the mart."""
+    """Build the mart as it stood at one time, then take in all later loads; return the mart.
+
+    The figures equal a full rebuild's. ``refreshed`` marks the order dates that had to be replaced.
+    """
     sales = read_table(spark, data_dir, "warehouse_sales")
     mart = open_incremental_mart(spark, new_folder(spark, "mart"))
     build_mart(sales.filter(sales.processed_at < load_timestamp(first_built_at)), mart)
@@ -64,7 +73,10 @@ INCREMENTAL_MART_REFRESH_SQL = f"""
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both models, run the five data tests, and return their report."""
+    """Publish both models, run the five data tests, and return their report.
+
+    Staged lines need an id and a quantity; store days need a store and a revenue of at least zero.
+    """
     layout = _warehouse(spark, data_dir)
     build_models(spark, layout)
     return check_models(spark, layout)
@@ -96,7 +108,10 @@ CHECK_NOT_NULL_SQL = f"""
 
 
 def negative_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store days whose revenue is below zero."""
+    """The store days whose revenue is below zero.
+
+    They are the rows behind a failing revenue test, and point to bad prices or quantities upstream.
+    """
     return checks.check_no_rows(daily_store_sales(_staged(spark, data_dir)), no_negative_revenue())
 
 
@@ -106,7 +121,10 @@ NEGATIVE_REVENUE_ROWS_SQL = f"{BUILD_DAILY_STORE_SALES_SQL} WHERE revenue < 0"
 def check_source_freshness(
     spark: SparkSession, data_dir: str, clocks: Sequence[datetime] = FRESHNESS_CLOCKS
 ) -> DataFrame:
-    """Whether the sales table's newest load is over 26 hours old at each of ``clocks``."""
+    """Whether the sales table's newest load is over 26 hours old at each of ``clocks``.
+
+    Passing data tests say nothing about a load that never ran; this does.
+    """
     return checks.check_freshness(read_table(spark, data_dir, "warehouse_sales"), clocks=clocks)
 
 
@@ -121,7 +139,10 @@ CHECK_SOURCE_FRESHNESS_SQL = """
 
 
 def staging_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales lines whose time or price would stop a strict build of the models."""
+    """The sales lines whose time or price would stop a strict build of the models.
+
+    An ordinary build turns these values into nulls without a word.
+    """
     return cast_failures(read_table(spark, data_dir, "warehouse_sales"))
 
 

@@ -13,7 +13,10 @@ _PRICED = f"""priced AS (
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's selling price over time, as validity periods."""
+    """Each product's selling price over time, as validity periods.
+
+    The catalog knows only today's list price, so promotions have to be read from the orders.
+    """
     return prices.price_periods(read_table(spark, data_dir, "processed_orders"))
 
 
@@ -34,7 +37,10 @@ PRICE_HISTORY_SQL = f"""
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each product's daily units respond to its price."""
+    """How strongly each product's daily units respond to its price.
+
+    An ``elasticity`` of -2 means that a price cut of 1% goes with about 2% more units.
+    """
     return prices.elasticities(read_table(spark, data_dir, "processed_orders"))
 
 
@@ -53,7 +59,11 @@ PRICE_ELASTICITY_SQL = f"""
 
 
 def clip_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's usual price band, found by dropping outlying prices until none is left."""
+    """Each product's usual price band, found by dropping outlying prices until none is left.
+
+    Validation never checks the price, and one pass is not enough: a huge outlier hides smaller
+    ones.
+    """
     return prices.price_bands(read_table(spark, data_dir, "raw_orders"))
 
 

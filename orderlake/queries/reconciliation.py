@@ -45,7 +45,11 @@ CROSS_DAY_REPEATS_SQL = f"""
 
 
 def suspected_double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that look submitted twice under different ids."""
+    """The orders that look submitted twice under different ids.
+
+    The same customer, product and quantity within five minutes is likely a double click, which
+    deduplication by id cannot catch.
+    """
     return duplicates.double_submissions(read_table(spark, data_dir, "processed_orders"))
 
 
@@ -63,7 +67,10 @@ SUSPECTED_DOUBLE_ORDERS_SQL = f"""
 
 
 def reconcile_lake_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders on which the clean lake and the warehouse disagree."""
+    """The orders on which the clean lake and the warehouse disagree.
+
+    The ``status`` is ``lake_only``, ``warehouse_only``, ``count_differs`` or ``values_differ``.
+    """
     return reconciliation.lake_warehouse_differences(
         read_table(spark, data_dir, "processed_orders"),
         read_table(spark, data_dir, "warehouse_sales"),
@@ -86,7 +93,11 @@ RECONCILE_LAKE_WAREHOUSE_SQL = """
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the steps from raw revenue to mart revenue."""
+    """Per day, the steps from raw revenue to mart revenue.
+
+    The mart leaves out rejects and duplicates, and takes quantity times price instead of the amount
+    charged.
+    """
     return reconciliation.raw_to_mart_bridge(tag_rejects(read_table(spark, data_dir, "raw_orders")))
 
 
@@ -111,7 +122,10 @@ REVENUE_BRIDGE_SQL = f"""
 
 
 def mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each store day's figures changed from load to load."""
+    """How each store day's figures changed from load to load.
+
+    Late lines change days that were already reported; this shows what the dashboard said when.
+    """
     return reconciliation.restatements(read_table(spark, data_dir, "warehouse_sales"))
 
 

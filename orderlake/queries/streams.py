@@ -16,7 +16,10 @@ from orderlake.workspace import new_folder, scratch_layout
 
 
 def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean each day as its files land; return each day's final counts and its rows in the lake."""
+    """Clean each day as its files land; return each day's final counts and its rows in the lake.
+
+    A late file has its whole day cleaned and gated again, so the order of arrival doesn't matter.
+    """
     layout = scratch_layout(spark, "ingest", multiline=True)
     raw = read_table(spark, data_dir, "raw_orders")
     for delivery in split_by_arrival(raw, raw.landed_at):
@@ -37,7 +40,11 @@ STREAM_INGEST_ORDERS_SQL = f"""
 
 
 def stream_quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate orders as they arrive, and return the quarantine output."""
+    """Validate orders as they arrive, and return the quarantine output.
+
+    Every row goes to exactly one of the two outputs. No gate applies, since no day is ever
+    complete.
+    """
     root = new_folder(spark, "routed-orders")
     raw = read_table(spark, data_dir, "raw_orders")
     replay(raw, raw.landed_at, partial(orders.start_routing, root=root))
