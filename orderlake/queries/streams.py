@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.plans.cleaning import read_clean
 from orderlake.queries import sql_terms as sql
+from orderlake.session import derived_session
 from orderlake.sinks.csv_files import land_csv
 from orderlake.sources.tables import read_table
 from orderlake.streaming import orders, sales
@@ -103,7 +104,8 @@ STREAM_DAILY_STORE_SALES_SQL = f"WITH {sql.staging()} SELECT * FROM mart"
 def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total till sales per store and hour. They arrive in stored order, late ones included."""
     root = new_folder(spark, "hourly-totals")
-    till_sales = read_table(spark, data_dir, "store_orders")
+    session = derived_session(spark, sales.SMALL_STATE_SETTINGS)
+    till_sales = read_table(session, data_dir, "store_orders")
     replay(till_sales, F.col("_metadata.row_index"), partial(sales.start_hourly_totals, root=root))
     return sales.hourly_totals(spark, root).read().drop("order_date")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import money_sum, week_start
-from orderlake.models.marts import line_totals, summed_figures
+from orderlake.models.marts import line_totals
 from orderlake.operators.dedup import likely_repeats
 from orderlake.operators.ranking import first_rows
 
@@ -36,12 +36,17 @@ def month_store_rollup(staged: DataFrame) -> DataFrame:
     keys = ["order_month", "store_id"]
     names = F.lit(["month_store", "month", "store", "all"])
     grain = names[F.grouping_id().cast("int")].alias("grain")
+    sums = [
+        F.sum("orders").alias("orders"),
+        F.sum("units_sold").alias("units_sold"),
+        money_sum("revenue").alias("revenue"),
+    ]
     lines = staged.withColumn("order_month", F.trunc("order_date", "month"))
     totals = (
         lines.groupBy(*keys)
         .agg(F.count("order_id").alias("orders"), *line_totals())
         .cube(*keys)
-        .agg(grain, *summed_figures())
+        .agg(grain, *sums)
     )
     surplus = (
         likely_repeats(lines.filter(F.isnotnull("order_id")), ["order_id"])
@@ -49,7 +54,7 @@ def month_store_rollup(staged: DataFrame) -> DataFrame:
         .agg(grain, (F.count_distinct("order_id") - F.count("*")).alias("orders"))
     )
     both = totals.unionByName(surplus, allowMissingColumns=True)
-    return both.groupBy("grain", *keys).agg(*summed_figures())
+    return both.groupBy("grain", *keys).agg(*sums)
 
 
 def weekly_best_sellers(staged: DataFrame, catalog: DataFrame, n: int = 5) -> DataFrame:

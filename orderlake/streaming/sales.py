@@ -3,21 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    TimestampNTZType,
+)
 
 from orderlake.frames import distinct_days
 from orderlake.functions import event_date, hour_start, line_amount_exact
-from orderlake.models.marts import line_totals, summed_figures
+from orderlake.models.marts import daily_store_sales
 from orderlake.models.staging import stage_sales
 from orderlake.operators.joins import without_keys
-from orderlake.schemas import MART_KEYS, MART_SCHEMA, schema_of
+from orderlake.schemas import MART_SCHEMA, schema_of
 from orderlake.sinks.versioned import VersionedTable
 from orderlake.streaming.batches import batch_mark, has_batch, start_batches
 from orderlake.workspace import cached
 
-COUNTED_ORDER_SCHEMA = schema_of(
-    order_date=DateType(), store_id=StringType(), order_id=StringType()
+# What the mart needs to know of a sales line.
+MART_LINE_SCHEMA = schema_of(
+    order_date=DateType(),
+    store_id=StringType(),
+    order_id=StringType(),
+    quantity=IntegerType(),
+    line_amount=DecimalType(21, 2),
 )
+LINES_VERSION = "lines_version"
+
 HOURLY_SCHEMA = schema_of(
     hour_start=TimestampNTZType(),
     store_id=LongType(),
@@ -27,37 +41,30 @@ HOURLY_SCHEMA = schema_of(
     order_date=DateType(),
 )
 
+# Spark keeps one state store per shuffle partition, and each writes files in every batch.
+SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
+
 
 def start_daily_mart(sales: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Keep :func:`daily_mart` equal to a full rebuild from all sales lines so far."""
-    staged = stage_sales(sales).select(*COUNTED_ORDER_SCHEMA.names, "quantity", "line_amount")
+    staged = stage_sales(sales).select(MART_LINE_SCHEMA.names)
     return start_batches(staged, root, add_to_daily_mart, interval)
 
 
 def add_to_daily_mart(staged: DataFrame, batch_id: int, root: str) -> None:
-    """Add a batch's units and revenue, and those of its orders that have not been counted yet.
+    """Append a batch's lines, and replace the mart's figures for the days that they touch.
 
-    The counted orders are committed last. A batch that is replayed after a crash between the two
-    commits therefore finds the same orders new, and only completes the second commit.
+    Distinct orders don't add up over batches, so the lines of a day have to be kept. The mart notes
+    the version of them that it shows, and catches up if a crash fell between the two commits.
     """
     spark = staged.sparkSession
+    lines = VersionedTable(spark, f"{root}/lines", MART_LINE_SCHEMA, "order_date")
+    if not has_batch(lines, batch_id):
+        lines.commit(staged, marks=batch_mark(batch_id))
     mart = daily_mart(spark, root)
-    counted = VersionedTable(spark, f"{root}/counted", COUNTED_ORDER_SCHEMA, "order_date")
-    if has_batch(counted, batch_id):
-        return
-    key = COUNTED_ORDER_SCHEMA.names
-    with cached(staged):
-        days = distinct_days(staged, "order_date")
-        orders = staged.filter(F.isnotnull("order_id")).select(key).distinct()
-        with cached(without_keys(orders, counted.read(days), key)) as new_orders:
-            if not has_batch(mart, batch_id):
-                figures = _sum_figures(
-                    mart.read(days),
-                    staged.groupBy(*MART_KEYS).agg(*line_totals()),
-                    new_orders.select(*MART_KEYS, F.lit(1).alias("orders")),
-                )
-                mart.commit(figures, replace=days, marks=batch_mark(batch_id))
-            counted.commit(new_orders, marks=batch_mark(batch_id))
+    if days := lines.days_changed_since(mart.marks.get(LINES_VERSION, 0)):
+        figures = daily_store_sales(lines.read(days))
+        mart.commit(figures, replace=days, marks={LINES_VERSION: lines.version})
 
 
 def daily_mart(spark: SparkSession, root: str) -> VersionedTable:
@@ -69,7 +76,8 @@ def start_hourly_totals(
 ) -> StreamingQuery:
     """Keep :func:`hourly_totals` of till sales per store.
 
-    Spark's state holds one row per store and hour. That is little enough to keep every hour open.
+    Spark's state holds one row per store and hour. That is little enough to keep every hour open,
+    and to read the stream in a session with the ``SMALL_STATE_SETTINGS``.
     """
     totals = (
         till_sales.filter(F.isnotnull("ordered_at"))
@@ -95,9 +103,3 @@ def upsert_hourly_totals(changed: DataFrame, batch_id: int, root: str) -> None:
 
 def hourly_totals(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root}/hourly", HOURLY_SCHEMA, "order_date")
-
-
-def _sum_figures(stored: DataFrame, *increments: DataFrame) -> DataFrame:
-    for increment in increments:
-        stored = stored.unionByName(increment, allowMissingColumns=True)
-    return stored.groupBy(*MART_KEYS).agg(*summed_figures())

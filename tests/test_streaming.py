@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake import storage
+from orderlake.models.staging import stage_sales
 from orderlake.plans.cleaning import read_clean
 from orderlake.sinks.csv_files import land_csv
 from orderlake.sources.day_folders import day_folder
@@ -138,6 +139,12 @@ def test_an_order_in_two_batches_counts_once_in_the_mart(spark, root, feed, cras
     assert mart == [(None, None, 0, None, None), (MON, "S01", 2, 4, 40)]
 
 
+def test_a_batch_that_is_replayed_after_both_commits_adds_nothing_to_the_mart(spark, root):
+    for _ in range(2):
+        sales_streams.add_to_daily_mart(stage_sales(sales(spark, [Sale("a")])), 0, root)
+    assert rows_of(sales_streams.daily_mart(spark, root).read()) == [(MON, "S01", 1, 1, 10)]
+
+
 def test_a_sale_that_is_a_year_late_still_counts_in_its_hour(spark, root, feed, crash_after_commit):
     def till_sales(*times: datetime):
         return table(spark, "store_orders", [("TIL-1", None, 100, 2, 1.5, at) for at in times])

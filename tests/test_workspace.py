@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from orderlake import OrderLakeError
-from orderlake.session import run_together
+from orderlake.session import derived_session, run_together
 from orderlake.sources.jdbc import embedded_database
 from orderlake.workspace import SHARED_FOLDER_SETTING, materialize, shared_root
 
@@ -33,6 +33,14 @@ def test_a_cluster_is_refused_an_embedded_database():
         embedded_database(cluster_session({SHARED_FOLDER_SETTING: "/shared"}))
 
 
+def test_a_derived_session_inherits_settings_and_changes_none_of_its_parent(spark, like_a_cluster):
+    partitions = "spark.sql.shuffle.partitions"
+    session = derived_session(spark, {partitions: "1"})
+    assert (session.conf.get(partitions), spark.conf.get(partitions)) == ("1", "4")
+    assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert shared_root(session) == shared_root(spark)
+
+
 def test_a_failing_job_is_raised_after_the_others_have_ended(spark):
     failing, other = Mock(side_effect=ValueError("broken")), Mock()
     with pytest.raises(ValueError, match="broken"):
