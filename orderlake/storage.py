@@ -41,11 +41,16 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
-def read_text(spark: SparkSession, uri: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, uri: str) -> bytes:
+    """The content of a small file."""
     file_system, path = _resolve(spark, uri)
     with closing(file_system.open(path)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+
+
+def read_text(spark: SparkSession, uri: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, uri).decode()
 
 
 def publish_text(spark: SparkSession, uri: str, text: str) -> bool:
