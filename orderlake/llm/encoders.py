@@ -62,8 +62,8 @@ class SentencePieceEncoder:
         return len(self._processor.encode(text))
 
     def encode(self, text: str) -> Encoding:
-        encoded = self._processor.encode(text, out_type="immutable_proto").pieces
-        ids, spans = [token.id for token in encoded], [(token.begin, token.end) for token in encoded]
+        encoded = self._processor.encode(text, out_type="offset_mapping")
+        ids, spans = encoded["ids"], encoded["offsets"]
         barriers = [
             at
             for at, (a, b) in enumerate(pairwise(ids), 1)
