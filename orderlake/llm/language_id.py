@@ -39,7 +39,7 @@ class Training:
 
     Attributes:
         max_examples: The most documents to learn from, shared evenly by the languages. Each takes
-            1 KB of memory: a random draw of the subwords of its whole text.
+            1 KB of memory: the subwords of words drawn from its whole text.
         precision: The share of right answers that the rejection threshold aims for.
     """
 
@@ -151,9 +151,14 @@ def _examples(labelled: DataFrame, training: Training) -> tuple[list[str], np.nd
 
 
 def _drawn_subwords(text: bytes) -> bytes | None:
-    if not len(subwords := hashed_subwords(text)):
-        return None
-    return np.random.default_rng(len(text)).choice(subwords, SUBWORDS_PER_EXAMPLE).tobytes()
+    """The subwords of random words, word after word, so that any first few are like a short text."""
+    words, drawn = text.split(), np.empty(0, np.int32)
+    random = np.random.default_rng(len(text))
+    for number in random.permutation(len(words)):
+        drawn = np.append(drawn, random.permutation(hashed_subwords(words[number])))
+        if len(drawn) >= SUBWORDS_PER_EXAMPLE:
+            break
+    return np.resize(drawn, SUBWORDS_PER_EXAMPLE).tobytes() if len(drawn) else None
 
 
 def _descend(
@@ -192,7 +197,7 @@ def _calibrate(
         right = candidate.probabilities(means, n_subwords)[np.arange(len(labels)), labels]
         return np.log(right + 1e-6).sum()
 
-    grid = product(np.geomspace(0.25, 16, 13), (0.0, 4.0, 16.0, 64.0))
+    grid = product(np.geomspace(1 / 8, 8, 13), (0.0, 4.0, 16.0, 64.0))
     model = max((replace(model, sharpness=s, doubt=d) for s, d in grid), key=likelihood)
     probabilities = model.probabilities(means, n_subwords)
     scores, is_right = probabilities.max(axis=1), probabilities.argmax(axis=1) == labels
