@@ -63,13 +63,13 @@ REVENUE_BY_PRODUCT_SQL = f"""
 
 
 def partition_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the raw orders, then tell from storage for which calendar days a file has arrived."""
+    """Land the raw orders, then tell from storage how many files each calendar day has."""
     raw = read_table(spark, data_dir, "raw_orders")
-    arrivals = day_folders.partition_arrivals(spark, _land(raw), distinct_days(calendar_of(raw)))
-    return arrivals.select("batch_date", "arrived")
+    return day_folders.partition_arrivals(spark, _land(raw), distinct_days(calendar_of(raw)))
 
 
-PARTITION_ARRIVALS_SQL = f"""
+# How many files a day is cut into depends on the session, so this leaves ``n_files`` out.
+ARRIVED_DAYS_SQL = f"""
     WITH {sql.calendar("raw_orders")}
     SELECT batch_date, batch_date IN (SELECT batch_date FROM raw_orders) AS arrived FROM calendar
 """

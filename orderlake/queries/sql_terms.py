@@ -72,9 +72,9 @@ def file_orders(cells: str = "cells") -> str:
             cell[4] AS product_name,
             CASE WHEN regexp_full_match(cell[5], '[+-]?\d+')
                 THEN TRY_CAST(cell[5] AS INTEGER) END AS quantity,
-            CASE WHEN regexp_full_match(trim(cell[6]), '{NUMERAL}')
+            CASE WHEN regexp_full_match(cell[6], '{NUMERAL}')
                 THEN TRY_CAST(cell[6] AS DOUBLE) END AS unit_price,
-            CASE WHEN regexp_full_match(trim(cell[7]), '{NUMERAL}')
+            CASE WHEN regexp_full_match(cell[7], '{NUMERAL}')
                 THEN TRY_CAST(cell[7] AS DOUBLE) END AS amount,
             cell[8] AS customer_email, file_id, batch_date
         FROM {cells} JOIN order_files USING (file_id)

@@ -8,12 +8,10 @@ from orderlake.operators.calendar import calendar_of
 from orderlake.operators.headers import header_names, is_reordered, text_cells
 from orderlake.schedule import RUN_HOUR, WAIT_HOURS
 from orderlake.schemas import ORDER_COLUMNS
-from orderlake.sources.csv_files import ORDER_HEADER
+from orderlake.sources.csv_files import INTEGER_PATTERN, NUMBER_PATTERN, ORDER_HEADER
 
 # Cell types from the narrowest to the widest, each as one bit of a set. Any cell fits 'string'.
 TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
-INTEGER_PATTERN = r"^[+-]?\d+\z"
-NUMBER_PATTERN = r"^(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]?Infinity)\z"
 
 
 def file_arrivals(files: DataFrame, lines: DataFrame) -> DataFrame:

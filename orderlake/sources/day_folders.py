@@ -4,7 +4,7 @@ The folder's date is the ``batch_date`` column. Asking for certain days lists on
 so a nightly read costs the same however much history lies beside it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import suppress
 from datetime import date
 
@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake import storage
-from orderlake.frames import day_frame, empty_frame
+from orderlake.frames import empty_frame, local_frame
 from orderlake.schemas import ORDER_SCHEMA, with_dates
 
 FOLDER_COLUMN = "date"
 
-# The columns of Spark's binaryFile source, which opens no file unless ``content`` is selected.
-LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
 
 def day_folder(root: str, day: date) -> str:
     return f"{root}/{FOLDER_COLUMN}={day.isoformat()}"
@@ -39,21 +36,18 @@ def stored_days(spark: SparkSession, root: str) -> list[date]:
 
 def read_days(
     spark: SparkSession,
-    reader: DataFrameReader,
+    load: Callable[[DataFrameReader, list[str], StructType], DataFrame],
     root: str,
     schema: StructType,
     days: Iterable[date] | None = None,
 ) -> DataFrame:
-    """Read some or all days with a configured ``reader``. A day without a folder has no rows."""
+    """Read some or all days by ``load(reader, folders, schema)``. An absent day has no rows."""
     present = set(stored_days(spark, root))
     wanted = sorted(present if days is None else present.intersection(days))
     if not wanted:
         return empty_frame(spark, with_dates(schema, "batch_date"))
-    rows = (
-        reader.schema(with_dates(schema, FOLDER_COLUMN))
-        .option("basePath", root)
-        .load([day_folder(root, day) for day in wanted])
-    )
+    folders = [day_folder(root, day) for day in wanted]
+    rows = load(spark.read.option("basePath", root), folders, with_dates(schema, FOLDER_COLUMN))
     return rows.select(*schema.names, F.col(FOLDER_COLUMN).alias("batch_date"))
 
 
@@ -64,7 +58,11 @@ def read_parquet_days(
     schema: StructType = ORDER_SCHEMA,
 ) -> DataFrame:
     """Read some or all Parquet day folders."""
-    return read_days(spark, spark.read.format("parquet"), root, schema, days)
+
+    def load(reader: DataFrameReader, folders: list[str], dated: StructType) -> DataFrame:
+        return reader.schema(dated).parquet(*folders)
+
+    return read_days(spark, load, root, schema, days)
 
 
 def read_parquet_day(
@@ -74,15 +72,19 @@ def read_parquet_day(
     return read_parquet_days(spark, root, [day], schema)
 
 
+def landed_files(
+    spark: SparkSession, root: str, days: Iterable[date]
+) -> dict[date, list[storage.StoredFile]]:
+    """The files of each expected day, empty ones included, which Spark's own scans leave out."""
+    present = set(stored_days(spark, root))
+    return {
+        day: storage.list_files(spark, day_folder(root, day)) if day in present else []
+        for day in sorted(set(days))
+    }
+
+
 def partition_arrivals(spark: SparkSession, root: str, days: Iterable[date]) -> DataFrame:
-    """Per expected day, how many files with any content have landed. No file is opened."""
-    days = list(days)
-    listing = StructType.fromDDL(LISTING_SCHEMA)
-    files = read_days(spark, spark.read.format("binaryFile"), root, listing, days)
-    counts = files.groupBy("batch_date").agg(F.count("*").alias("n_files"))
-    return (
-        day_frame(spark, days)
-        .join(counts, "batch_date", "left")
-        .fillna({"n_files": 0})
-        .withColumn("arrived", F.col("n_files") > 0)
-    )
+    """Per expected day, how many files have landed, even empty ones. No file is opened."""
+    landed = landed_files(spark, root, days)
+    rows = [(day, len(files), bool(files)) for day, files in landed.items()]
+    return local_frame(spark, rows, "batch_date date, n_files long, arrived boolean")

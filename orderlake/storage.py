@@ -2,10 +2,21 @@
 
 import uuid
 from contextlib import closing
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+HIDDEN = ("_", ".")
+
+
+class StoredFile(NamedTuple):
+    """A file by its path below some folder. ``modified`` is in milliseconds since 1970."""
+
+    name: str
+    size: int
+    modified: int
+
 
 def qualified(spark: SparkSession, uri: str) -> str:
     """The absolute form of a path, with its scheme."""
@@ -31,7 +42,31 @@ def child_names(spark: SparkSession, uri: str) -> list[str]:
     if not file_system.exists(path):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(HIDDEN))
+
+
+def list_files(spark: SparkSession, uri: str) -> list[StoredFile]:
+    """The files in and below an existing folder, sorted. Empty ones count, hidden ones don't."""
+    file_system, root = _resolve(spark, uri)
+    files, pending = [], [("", root)]
+    while pending:
+        prefix, folder = pending.pop()
+        for status in file_system.listStatus(folder):
+            path = status.getPath()
+            if (name := path.getName()).startswith(HIDDEN):
+                continue
+            if status.isDirectory():
+                pending.append((f"{prefix}{name}/", path))
+            else:
+                files.append(StoredFile(prefix + name, status.getLen(), status.getModificationTime()))
+    return sorted(files)
+
+
+def sizes_matching(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The full path and the size of each entry that matches a glob."""
+    file_system, path = _resolve(spark, pattern)
+    matches = file_system.globStatus(path) or ()
+    return {status.getPath().toString(): status.getLen() for status in matches}
 
 
 def last_name(spark: SparkSession, pattern: str) -> str | None:

@@ -41,7 +41,7 @@ def test_query_matches_its_statement(comparisons, name, tables):
     assert n_rows > 0 or tables != "odd_dir", "the odd tables give this query nothing to find"
 
 
-def test_only_estimates_samples_and_learned_models_lack_a_statement():
+def test_only_estimates_samples_file_counts_and_learned_models_lack_a_statement():
     assert QUERIES.keys() - STATEMENTS.keys() == {
         "approx_amount_quantiles",
         "approx_heavy_customers",
@@ -50,6 +50,7 @@ def test_only_estimates_samples_and_learned_models_lack_a_statement():
         "customer_segments",
         "forecast_product_demand",
         "order_anomaly_scores",
+        "partition_arrivals",
         "product_recommendations",
         "quarantine_review_sample",
         "repeat_purchase_model",
