@@ -7,7 +7,6 @@ from orderlake.functions import cents_or_zero, customer_address, money_sum, week
 from orderlake.operators.calendar import last_day_of
 from orderlake.operators.components import connected_components
 from orderlake.operators.cooccurrence import co_occurrences, rank_items
-from orderlake.operators.dedup import likely_repeats
 from orderlake.operators.ranking import commonest, first_rows
 from orderlake.operators.validation import EMAIL_PATTERN
 from orderlake.workspace import materialize
@@ -20,22 +19,29 @@ def customer_orders(clean: DataFrame) -> DataFrame:
 
 def customer_summary(clean: DataFrame) -> DataFrame:
     """One row per customer: when and how much they ordered, and their favourite product."""
-    orders = customer_orders(clean)
-    favourites = (
-        orders.groupBy("customer", "product_id")
-        .agg(F.count("*").alias("n"))
+    days = F.col("days")
+    return (
+        customer_orders(clean)
+        .groupBy("customer", "product_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.collect_set("batch_date").alias("days"),
+            F.sum("quantity").alias("units"),
+            money_sum(cents_or_zero("amount")).alias("spend"),
+        )
         .groupBy("customer")
-        .agg(commonest("product_id", "n").alias("top_product_id"))
-    )
-    totals = orders.groupBy("customer").agg(
-        F.count("*").alias("orders"),
-        F.count_distinct("batch_date").alias("active_days"),
-        F.min("batch_date").alias("first_date"),
-        F.max("batch_date").alias("last_date"),
-        F.sum("quantity").alias("units"),
-        money_sum(cents_or_zero("amount")).alias("spend"),
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.array_size(F.array_distinct(F.flatten(F.collect_set(days))))
+            .cast("long")
+            .alias("active_days"),
+            F.min(F.array_min(days)).alias("first_date"),
+            F.max(F.array_max(days)).alias("last_date"),
+            F.sum("units").alias("units"),
+            money_sum("spend").alias("spend"),
+            commonest("product_id", "orders").alias("top_product_id"),
+        )
     )
-    return totals.join(favourites, "customer")
 
 
 def cohort_retention(clean: DataFrame) -> DataFrame:
@@ -96,10 +102,9 @@ def linked_addresses(raw: DataFrame, max_addresses: int = 3) -> DataFrame:
     uses = raw.filter(F.col("customer_email").rlike(EMAIL_PATTERN)).select(
         "order_id", customer_address().alias("address")
     )
-    resent = likely_repeats(uses.dropna(), ["order_id"]).distinct()
     # One address beyond the limit is enough to tell a placeholder, however many more it has.
     shared = (
-        first_rows(resent, ["order_id"], ["address"], max_addresses + 1, "rank")
+        first_rows(uses.dropna().distinct(), ["order_id"], ["address"], max_addresses + 1, "rank")
         .groupBy("order_id")
         .agg(F.collect_list("address").alias("addresses"))
         .filter(F.size("addresses").between(2, max_addresses))

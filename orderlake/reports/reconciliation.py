@@ -86,22 +86,19 @@ def restatements(sales: DataFrame) -> DataFrame:
     """
     staged = stage_sales(sales, "processed_at").dropna(subset=list(MART_KEYS))
     load = [*MART_KEYS, "processed_at"]
-    new_orders = (
-        staged.filter(F.isnotnull("order_id"))
-        .groupBy(*MART_KEYS, "order_id")
-        .agg(F.min("processed_at").alias("processed_at"))
-        .groupBy(*load)
-        .agg(F.count("*").alias("new_orders"))
-    )
+    in_order = Window.partitionBy(*MART_KEYS, "order_id").orderBy("processed_at")
+    is_new = F.isnotnull("order_id") & (F.row_number().over(in_order) == 1)
     so_far = Window.partitionBy(*MART_KEYS).orderBy("processed_at")
     return (
-        staged.groupBy(*load)
+        staged.groupBy(*load, "order_id")
         .agg(*line_totals())
-        .join(new_orders, load, "left")
+        .withColumn("new_orders", is_new.cast("long"))
+        .groupBy(*load)
+        .agg(*(F.sum(name).alias(name) for name in ("new_orders", "units_sold", "revenue")))
         .select(
             *load,
             F.row_number().over(so_far).alias("version_no"),
-            F.sum(F.coalesce("new_orders", F.lit(0))).over(so_far).alias("orders"),
+            F.sum("new_orders").over(so_far).alias("orders"),
             F.sum("units_sold").over(so_far).alias("units_sold"),
             F.sum("revenue").over(so_far).cast(TOTAL_TYPE).alias("revenue"),
         )

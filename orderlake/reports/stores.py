@@ -1,11 +1,10 @@
 """Store reports for the operations dashboard. All read staged sales lines."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import money_sum, week_start
 from orderlake.models.marts import line_totals
-from orderlake.operators.dedup import likely_repeats
 from orderlake.operators.ranking import first_rows
 
 
@@ -30,31 +29,39 @@ def revenue_trend(staged: DataFrame) -> DataFrame:
 def month_store_rollup(staged: DataFrame) -> DataFrame:
     """Figures by month and store, by each alone and overall. An order counts once at each grain.
 
-    Counting distinct orders at four grains would shuffle every line four times. So the lines are
-    counted, and only the orders with several lines take that way, to subtract their surplus.
+    Counting distinct orders at four grains would shuffle every line four times. Instead the lines
+    are summed by order, month and store, and each such row learns at which grains it is the first
+    of its order. Only the totals of month and store are then rolled up.
     """
     keys = ["order_month", "store_id"]
-    names = F.lit(["month_store", "month", "store", "all"])
-    grain = names[F.grouping_id().cast("int")].alias("grain")
-    sums = [
-        F.sum("orders").alias("orders"),
-        F.sum("units_sold").alias("units_sold"),
-        money_sum("revenue").alias("revenue"),
-    ]
-    lines = staged.withColumn("order_month", F.trunc("order_date", "month"))
-    totals = (
-        lines.groupBy(*keys)
-        .agg(F.count("order_id").alias("orders"), *line_totals())
-        .cube(*keys)
-        .agg(grain, *sums)
+    grains = {"month_store": keys, "month": keys[:1], "store": keys[1:], "all": []}
+
+    def is_first(within: list[str]) -> Column:
+        window = Window.partitionBy("order_id", *within).orderBy(*keys)
+        return F.isnotnull("order_id") & (F.row_number().over(window) == 1)
+
+    cells = (
+        staged.withColumn("order_month", F.trunc("order_date", "month"))
+        .groupBy("order_id", *keys)
+        .agg(*line_totals())
+        .withColumn("month_store", F.isnotnull("order_id"))
     )
-    surplus = (
-        likely_repeats(lines.filter(F.isnotnull("order_id")), ["order_id"])
+    # The coarsest window comes first, since its shuffle also serves the finer ones.
+    for grain in ("all", "month", "store"):
+        cells = cells.withColumn(grain, is_first(grains[grain]))
+    sums = [F.sum("units_sold").alias("units_sold"), money_sum("revenue").alias("revenue")]
+    level = F.grouping_id().cast("int")
+    return (
+        cells.groupBy(*keys)
+        .agg(*(F.count_if(grain).alias(grain) for grain in grains), *sums)
         .cube(*keys)
-        .agg(grain, (F.count_distinct("order_id") - F.count("*")).alias("orders"))
+        .agg(
+            F.lit(list(grains))[level].alias("grain"),
+            F.array(*map(F.sum, grains))[level].alias("orders"),
+            *sums,
+        )
+        .select("grain", *keys, "orders", "units_sold", "revenue")
     )
-    both = totals.unionByName(surplus, allowMissingColumns=True)
-    return both.groupBy("grain", *keys).agg(*sums)
 
 
 def weekly_best_sellers(staged: DataFrame, catalog: DataFrame, n: int = 5) -> DataFrame:
