@@ -18,6 +18,7 @@ from orderlake.functions.money import (
 from orderlake.functions.ordering import ascending, first_row, hash_first, sort_key
 from orderlake.functions.times import (
     event_date,
+    filing_date,
     format_iso_minute,
     hour_start,
     is_any_day,
@@ -34,6 +35,7 @@ __all__ = [
     "cents_or_zero",
     "customer_address",
     "event_date",
+    "filing_date",
     "first_row",
     "format_iso_minute",
     "format_order_key",

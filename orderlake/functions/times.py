@@ -7,6 +7,7 @@ expressions here avoid them.
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ ORDER_TIME_PATTERN = (
     r"(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?+(?:Z|[+-]\d\d:\d\d)?+)?+)?+\z"
 )
 OFFSET_PATTERN = r"[+-]\d\d:\d\d\z"
+# The years in which an order can really have been placed. Other dates are typing or clock errors.
+PLAUSIBLE_YEARS = (2000, 2099)
 
 
 def parse_timestamp(text: ColumnOrName, strict: bool = True) -> Column:
@@ -76,6 +79,15 @@ def week_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "week")
 
 
+def filing_date(day: ColumnOrName, period: Literal["day", "month", "year"] = "day") -> Column:
+    """The partition for a date that nothing has validated: the start of its ``period``.
+
+    Implausible dates give null and so share one partition, however many different ones there are.
+    """
+    start = as_column(day) if period == "day" else F.trunc(day, period)
+    return F.when(F.year(day).between(*PLAUSIBLE_YEARS), start)
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from ``start`` to ``end`` as an exact decimal."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")

@@ -25,12 +25,6 @@ def all_equal(left: str, right: str, columns: Sequence[str]) -> Column:
     return reduce(and_, (F.equal_null(f"{left}.{name}", f"{right}.{name}") for name in columns))
 
 
-def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``known``."""
-    matches = all_equal("candidate", "known", keys)
-    return rows.alias("candidate").join(known.alias("known"), matches, "left_anti")
-
-
 def pair_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The full outer join with a ``new`` side of one row per key, as structs ``old`` and ``new``.
 

@@ -8,59 +8,91 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, DateType
 
-from orderlake.functions import is_any_day, load_timestamp
+from orderlake.functions import filing_date, is_any_day, load_timestamp
 from orderlake.models.marts import daily_store_sales
 from orderlake.models.sales import with_written_date
 from orderlake.models.staging import stage_sales
-from orderlake.schemas import MART_SCHEMA, extended
+from orderlake.schemas import MART_SCHEMA, SALES_SCHEMA, extended, with_dates
 from orderlake.sinks.versioned import Day, VersionedTable
+from orderlake.sources.tables import read_parquet_dataset
 
 log = logging.getLogger(__name__)
 
-REFRESHED_MART_SCHEMA = extended(MART_SCHEMA, refreshed=BooleanType())
+REFRESHED_MART_SCHEMA = extended(MART_SCHEMA, refreshed=BooleanType(), order_year=DateType())
+DATED_SALES_SCHEMA = with_dates(SALES_SCHEMA, "order_date", "order_year")
 NEWEST_LOAD = "newest_load"
 
 
 def open_incremental_mart(spark: SparkSession, root: str) -> VersionedTable:
-    """The mart by order date. ``refreshed`` marks the days replaced since the last full build."""
-    return VersionedTable(spark, root, REFRESHED_MART_SCHEMA, "order_date")
+    """The mart, whose few rows a day are kept by year.
+
+    ``refreshed`` marks the order dates that were replaced since the last full build.
+    """
+    return VersionedTable(spark, root, REFRESHED_MART_SCHEMA, "order_year")
+
+
+def store_by_order_date(sales: DataFrame, path: str) -> DataFrame:
+    """Add sales lines to a dataset in which a refresh can find its days, and return all of it.
+
+    The lines get their ``order_date`` once, and lie sorted by it in a folder for each year.
+    """
+    dated = _with_year(with_written_date(sales)).sortWithinPartitions("order_year", "order_date")
+    dated.write.partitionBy("order_year").mode("append").parquet(path)
+    return read_parquet_dataset(sales.sparkSession, path, DATED_SALES_SCHEMA)
 
 
 def build_mart(sales: DataFrame, mart: VersionedTable) -> None:
     """Replace the whole mart, and record the newest load that it includes."""
-    newest = sales.agg(F.max("processed_at")).first()[0]
-    mart.commit(
-        _figures(sales, refreshed=False),
-        replace=mart.days,
-        marks={NEWEST_LOAD: newest and newest.isoformat()},
-    )
+    marks = {NEWEST_LOAD: _newest_load(sales)}
+    mart.commit(_figures(sales, refreshed=False), replace=mart.days, marks=marks)
 
 
 def refresh_mart(sales: DataFrame, mart: VersionedTable) -> list[Day]:
     """Replace the order dates that loads since the last run touch, and return them.
 
     A touched day is computed from all its lines, because distinct orders don't add up over loads.
-    The newest load is recorded in the same commit, so a repeated refresh finds nothing to do.
+    The newest load and its number of lines are recorded in the same commit. A repeated refresh thus
+    finds nothing to do, and a load that was still arriving last time is taken in again.
     """
-    # A table partitioned by order date has that column, and then other days aren't even read.
+    # A table that stores the order date spares parsing the times, and reading the other days.
     if "order_date" not in sales.columns:
         sales = with_written_date(sales)
-    new_lines = sales
-    if seen := mart.marks.get(NEWEST_LOAD):
-        new_lines = sales.filter(sales.processed_at > load_timestamp(datetime.fromisoformat(seen)))
-    newest_by_day = dict(new_lines.groupBy("order_date").agg(F.max("processed_at")).collect())
-    days = list(newest_by_day)
-    if days:
-        mart.commit(
-            _figures(sales.filter(is_any_day("order_date", days)), refreshed=True),
-            replace=days,
-            marks={NEWEST_LOAD: max(newest_by_day.values()).isoformat()},
-        )
-    log.info("refreshed %d order dates of %s", len(days), mart.root)
-    return days
+    new_lines = _lines_since(sales, mart.marks.get(NEWEST_LOAD))
+    if not (newest := _newest_load(new_lines)):
+        return []
+    years = dict(_with_year(new_lines.select("order_date").distinct()).collect())
+    touched = is_any_day("order_date", years)
+    if "order_year" in sales.columns:
+        sales = sales.filter(is_any_day("order_year", years.values()))
+    figures = _figures(sales.filter(touched), refreshed=True)
+    mart.commit(
+        figures.unionByName(mart.read(years.values()).filter(~touched)),
+        replace=years.values(),
+        marks={NEWEST_LOAD: newest},
+    )
+    log.info("refreshed %d order dates of %s", len(years), mart.root)
+    return list(years)
+
+
+def _lines_since(sales: DataFrame, seen: dict | None) -> DataFrame:
+    if not seen:
+        return sales
+    loaded, last = sales.processed_at, load_timestamp(datetime.fromisoformat(seen["at"]))
+    was_complete = sales.filter(loaded == last).count() == seen["lines"]
+    return sales.filter(loaded > last if was_complete else loaded >= last)
+
+
+def _newest_load(sales: DataFrame) -> dict | None:
+    newest = sales.groupBy("processed_at").count().orderBy(F.desc("processed_at")).first()
+    return newest and {"at": newest.processed_at.isoformat(), "lines": newest["count"]}
 
 
 def _figures(sales: DataFrame, refreshed: bool) -> DataFrame:
-    return daily_store_sales(stage_sales(sales)).withColumn("refreshed", F.lit(refreshed))
+    figures = daily_store_sales(stage_sales(sales))
+    return _with_year(figures.withColumn("refreshed", F.lit(refreshed)))
+
+
+def _with_year(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("order_year", filing_date("order_date", "year"))

@@ -11,7 +11,12 @@ from orderlake.models.data_tests import no_negative_revenue
 from orderlake.models.marts import daily_store_sales
 from orderlake.models.staging import cast_failures, stage_sales
 from orderlake.operators import checks
-from orderlake.plans.incremental import build_mart, open_incremental_mart, refresh_mart
+from orderlake.plans.incremental import (
+    build_mart,
+    open_incremental_mart,
+    refresh_mart,
+    store_by_order_date,
+)
 from orderlake.plans.modelling import build_models, check_models, publish_staging
 from orderlake.queries import sql_terms as sql
 from orderlake.reports.stores import month_store_rollup, revenue_trend, weekly_best_sellers
@@ -57,10 +62,11 @@ def incremental_mart_refresh(
     The figures equal a full rebuild's. ``refreshed`` marks the order dates that had to be replaced.
     """
     sales = read_table(spark, data_dir, "warehouse_sales")
+    sales = store_by_order_date(sales, new_folder(spark, "dated-sales"))
     mart = open_incremental_mart(spark, new_folder(spark, "mart"))
     build_mart(sales.filter(sales.processed_at < load_timestamp(first_built_at)), mart)
     refresh_mart(sales, mart)
-    return mart.read()
+    return mart.read().drop("order_year")
 
 
 INCREMENTAL_MART_REFRESH_SQL = f"""

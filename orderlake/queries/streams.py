@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orderlake.plans.cleaning import read_clean
 from orderlake.queries import sql_terms as sql
-from orderlake.session import derived_session
 from orderlake.sinks.csv_files import land_csv
 from orderlake.sources.tables import read_table
 from orderlake.streaming import orders, sales
@@ -78,7 +77,7 @@ def stream_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "latest-orders")
     raw = read_table(spark, data_dir, "raw_orders")
     replay(raw, raw.landed_at, partial(orders.start_latest_orders, root=root))
-    return orders.latest_orders(spark, root).read().drop("key_date")
+    return orders.latest_orders(spark, root).read().drop("key_month")
 
 
 STREAM_LATEST_ORDERS_SQL = f"""
@@ -95,7 +94,7 @@ def stream_daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "daily-mart")
     lines = read_table(spark, data_dir, "warehouse_sales")
     replay(lines, lines.processed_at, partial(sales.start_daily_mart, root=root))
-    return sales.daily_mart(spark, root).read()
+    return sales.daily_mart(spark, root).read().drop("month")
 
 
 STREAM_DAILY_STORE_SALES_SQL = f"WITH {sql.staging()} SELECT * FROM mart"
@@ -104,10 +103,9 @@ STREAM_DAILY_STORE_SALES_SQL = f"WITH {sql.staging()} SELECT * FROM mart"
 def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total till sales per store and hour. They arrive in stored order, late ones included."""
     root = new_folder(spark, "hourly-totals")
-    session = derived_session(spark, sales.SMALL_STATE_SETTINGS)
-    till_sales = read_table(session, data_dir, "store_orders")
+    till_sales = read_table(spark, data_dir, "store_orders")
     replay(till_sales, F.col("_metadata.row_index"), partial(sales.start_hourly_totals, root=root))
-    return sales.hourly_totals(spark, root).read().drop("order_date")
+    return sales.hourly_totals(spark, root).read().drop("month")
 
 
 STREAM_HOURLY_STORE_SALES_SQL = f"""

@@ -29,15 +29,6 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
-def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` but for some SQL settings. Other jobs keep theirs."""
-    session = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if session.conf.get(key, None) != value and session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    return session
-
-
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,11 +1,12 @@
 """Tables and views of the Spark catalog.
 
 Tables are external and live where their :class:`~orderlake.layout.Table` says, so a session without
-a lasting metastore can register them again from their files.
+a lasting metastore can register them again from their files. A table is replaced by writing a new
+*edition* beside the old one. A record in storage says which edition its name stands for.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from orderlake.errors import OrderLakeError, SchemaDrift
 from orderlake.frames import local_frame
 from orderlake.layout import Table, quote_name, quote_text
 from orderlake.operators.lots import gather_scattered_days
-from orderlake.workspace import materialize, unique_suffix
+from orderlake.sinks.journal import Journal
+from orderlake.workspace import unique_suffix
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,8 @@ OnDrift = Literal["fail", "recreate"]
 
 # A table option, because an insert ignores the writer option and the session's is shared by all.
 REPLACE_BY_PARTITION = "partitionOverwriteMode"
+# A view property: the columns by which the rows are filed, and which a layout need not name.
+FILING_COLUMNS = "orderlake.filing_columns"
 
 
 def ensure_namespace(spark: SparkSession, table: Table) -> None:
@@ -32,8 +36,7 @@ def ensure_namespace(spark: SparkSession, table: Table) -> None:
 
 
 def is_view(spark: SparkSession, table: Table) -> bool:
-    catalog = spark.catalog
-    return catalog.tableExists(table.name) and catalog.getTable(table.name).tableType == "VIEW"
+    return _kind(spark, table) == "VIEW"
 
 
 def register_dataset(spark: SparkSession, table: Table, path: str) -> None:
@@ -63,25 +66,38 @@ def compare_columns(found: Iterable[str], expected: Iterable[str]) -> dict[str,
 
 
 def schema_drift(spark: SparkSession, table: Table, expected: StructType) -> DataFrame:
-    """Compare a table's column names with a layout. Types and order don't count."""
-    statuses = compare_columns(spark.table(table.name).columns, expected.names)
+    """Compare a table's column names with a layout. Types, order and filing columns don't count."""
+    statuses = _compare_table(spark, table, expected.names)
     return local_frame(spark, statuses.items(), "column_name string, status string")
 
 
 def must_recreate(
-    spark: SparkSession, table: Table, expected: Iterable[str], on_drift: OnDrift
+    spark: SparkSession, table: Table, expected: Sequence[str], on_drift: OnDrift
 ) -> bool:
     """Whether an existing table has drifted. Raises instead unless recreating it is allowed."""
-    statuses = compare_columns(spark.table(table.name).columns, expected)
-    drift = ", ".join(f"{name} is {status}" for name, status in statuses.items() if status != "ok")
+    return judge_drift(table.name, _compare_table(spark, table, expected), on_drift)
+
+
+def judge_drift(name: str, statuses: Mapping[str, str], on_drift: OnDrift) -> bool:
+    """Like :func:`must_recreate`, for the compared columns of any table."""
+    drift = ", ".join(f"{column} is {state}" for column, state in statuses.items() if state != "ok")
     if not drift:
         return False
     if on_drift != "recreate":
-        raise SchemaDrift(f"{table.name} has drifted: {drift}")
-    log.warning("recreating %s without its rows: %s", table.name, drift)
+        raise SchemaDrift(f"{name} has drifted: {drift}")
+    log.warning("recreating %s without its rows: %s", name, drift)
     return True
 
 
+def attach_table(spark: SparkSession, table: Table) -> bool:
+    """Name a table's recorded edition if the catalog lacks it. True if the table exists then."""
+    if spark.catalog.tableExists(table.name):
+        return True
+    if edition := _editions(spark, table).read():
+        _declare(spark, table, **edition)
+    return bool(edition)
+
+
 def ensure_table(
     spark: SparkSession,
     table: Table,
@@ -90,25 +106,26 @@ def ensure_table(
     partition_by: Sequence[str] = (),
     on_drift: OnDrift = "fail",
 ) -> bool:
-    """Create the namespace and the table if absent. True if a drifted table was recreated empty.
+    """Create the namespace and the table if absent. True if a drifted one was recreated empty.
 
-    A recreated table starts in a new folder, so the files of an external one can still be rescued.
+    A recreated table or view starts in a new folder, so the old files can still be rescued.
     """
-    if not spark.catalog.tableExists(table.name):
-        create_table(spark, table, schema, partition_by, table.location)
-        if partition_by:
-            spark.catalog.recoverPartitions(table.name)
+    if not attach_table(spark, table):
+        _declare(spark, table, table.location, schema.toDDL(), partition_by)
         return False
     drifted = must_recreate(spark, table, schema.names, on_drift)
     if drifted:
-        spark.sql(f"DROP TABLE {table.name}")
-        create_table(spark, table, schema, partition_by, f"{table.location}_{unique_suffix()}")
+        _switch(spark, table, _new_edition(table), schema, partition_by)
     return drifted
 
 
 def set_aside(spark: SparkSession, table: Table) -> Table:
     """Free a table's name by giving it another one, which is returned."""
     former = table.sibling(f"former_{unique_suffix()}")
+    editions = _editions(spark, table)
+    if edition := editions.read():
+        _editions(spark, former).append(edition)
+        editions.append({})
     kind = "VIEW" if is_view(spark, table) else "TABLE"
     spark.sql(f"ALTER {kind} {table.name} RENAME TO {former.name}")
     log.info("kept the former %s as %s", table.name, former.name)
@@ -127,27 +144,90 @@ def replace_days(rows: DataFrame, table: Table) -> None:
 
 
 def replace_table(rows: DataFrame, table: Table) -> int:
-    """Replace a table's rows and columns alike, and return how many rows it holds afterwards."""
-    spark = rows.sparkSession
-    ensure_namespace(spark, table)
-    if is_view(spark, table):
-        spark.sql(f"DROP VIEW {table.name}")
-    path = storage.qualified(spark, table.location)
-    rows.write.saveAsTable(table.name, format="parquet", mode="overwrite", path=path)
+    """Replace a table's rows and columns alike, and return how many rows it holds afterwards.
+
+    The old table stays as it is until all new rows are written, and for good if that fails.
+    """
+    spark, folder = rows.sparkSession, _new_edition(table)
+    rows.write.parquet(folder)
+    _switch(spark, table, folder, rows.schema)
     return spark.table(table.name).count()
 
 
+def superseded_editions(spark: SparkSession, table: Table) -> list[str]:
+    """The folders of a table's earlier and failed editions, for housekeeping to delete."""
+    current = _editions(spark, table).read().get("folder", "").rpartition("/")[2]
+    root = _editions_root(table)
+    return [f"{root}/{name}" for name in storage.child_names(spark, root) if name != current]
+
+
 def materialize_table(model: DataFrame, table: Table) -> int:
-    """Rebuild a summary table. The old one stays readable until the new rows are all computed."""
-    return replace_table(materialize(model, table.short_name), table)
+    """Rebuild a summary table in files of a useful size, and return its number of rows."""
+    return replace_table(model.hint("rebalance"), table)
 
 
-def materialize_view(spark: SparkSession, query: str, view: Table) -> None:
+def materialize_view(
+    spark: SparkSession, query: str, view: Table, filing_columns: Iterable[str] = ()
+) -> None:
     """Publish a query as a view that stores no rows and that other sessions can read."""
-    ensure_namespace(spark, view)
     # CREATE OR REPLACE would drop the old view first, and leave readers without one for a moment.
-    verb = "ALTER" if spark.catalog.tableExists(view.name) else "CREATE"
-    spark.sql(f"{verb} VIEW {view.name} AS {query}")
+    if spark.catalog.tableExists(view.name):
+        spark.sql(f"ALTER VIEW {view.name} AS {query}")
+    else:
+        ensure_namespace(spark, view)
+        filing = f"'{FILING_COLUMNS}' = {quote_text(','.join(filing_columns))}"
+        spark.sql(f"CREATE VIEW {view.name} TBLPROPERTIES ({filing}) AS {query}")
+
+
+def _kind(spark: SparkSession, table: Table) -> str | None:
+    catalog = spark.catalog
+    return catalog.getTable(table.name).tableType if catalog.tableExists(table.name) else None
+
+
+def _compare_table(spark: SparkSession, table: Table, expected: Sequence[str]) -> dict[str, str]:
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect())
+    ignored = set(properties.get(FILING_COLUMNS, "").split(",")).difference(expected)
+    found = (name for name in spark.table(table.name).columns if name not in ignored)
+    return compare_columns(found, expected)
+
+
+def _switch(
+    spark: SparkSession,
+    table: Table,
+    folder: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Make a name stand for the edition in ``folder``: first in storage, then in the catalog."""
+    kind = _kind(spark, table)
+    if kind == "MANAGED":
+        # Dropping such a table would delete its files.
+        set_aside(spark, table)
+    edition = {"folder": folder, "columns": schema.toDDL(), "partition_by": list(partition_by)}
+    _editions(spark, table).append(edition | {"folder": storage.qualified(spark, folder)})
+    if kind in ("VIEW", "EXTERNAL"):
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table.name}")
+    _declare(spark, table, **edition)
+
+
+def _declare(
+    spark: SparkSession, table: Table, folder: str, columns: str, partition_by: Sequence[str]
+) -> None:
+    create_table(spark, table, StructType.fromDDL(columns), partition_by, folder)
+    if partition_by:
+        spark.catalog.recoverPartitions(table.name)
+
+
+def _editions_root(table: Table) -> str:
+    return f"{table.location}_editions"
+
+
+def _editions(spark: SparkSession, table: Table) -> Journal:
+    return Journal(spark, f"{_editions_root(table)}/_record")
+
+
+def _new_edition(table: Table) -> str:
+    return f"{_editions_root(table)}/{unique_suffix()}"
 
 
 def _location(spark: SparkSession, path: str) -> str:

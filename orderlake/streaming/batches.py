@@ -1,14 +1,19 @@
 """Running a function on each micro-batch, with exactly-once effect on versioned tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.functions import is_any_day
+from orderlake.operators.joins import broadcast_if_small
 from orderlake.sinks.versioned import VersionedTable
 
 LAST_BATCH = "last_batch"
+# Folding eight additions at a time rewrites a row about once for every fourfold growth of its day.
+FOLD_AT = 8
 
 
 def start_batches(
@@ -38,3 +43,19 @@ def has_batch(table: VersionedTable, batch_id: int) -> bool:
 
 def batch_mark(batch_id: int) -> dict[str, int]:
     return {LAST_BATCH: batch_id}
+
+
+def known_keys(table: VersionedTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored ``keys`` that a batch also has, and hardly any others, each marked ``known``.
+
+    Only the batch's own days are looked at. Its rows on such days are usually few, and then their
+    hashes are broadcast, so that the other stored keys never reach a shuffle.
+    """
+    day = table.day_column
+    sizes = dict(batch.groupBy(day).count().collect()) if table.days else {}
+    days = table.days.intersection(sizes)
+    key_hash = F.xxhash64(*keys)
+    asked = batch.filter(is_any_day(day, days)).select(key_hash.alias("_key_hash"))
+    asked = broadcast_if_small(asked, sum(sizes[day] for day in days))
+    stored = table.read(days).select(*dict.fromkeys([*keys, day]), F.lit(True).alias("known"))
+    return stored.join(asked, key_hash == F.col("_key_hash"), "left_semi")

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType
 
-from orderlake.frames import distinct_days
-from orderlake.functions import first_row, hash_first, load_timestamp, order_key_date
+from orderlake.functions import filing_date, first_row, hash_first, load_timestamp, order_key_date
 from orderlake.operators.dedup import DAILY_KEY, dedup_by_key
 from orderlake.operators.validation import accepted_rows, rejected_rows, tag_rejects
 from orderlake.schemas import DAILY_ORDER_SCHEMA, RAW_ORDER_SCHEMA, extended
 from orderlake.session import run_together
 from orderlake.sinks.versioned import VersionedTable
-from orderlake.streaming.batches import batch_mark, has_batch, start_batches
+from orderlake.streaming.batches import FOLD_AT, batch_mark, has_batch, known_keys, start_batches
+from orderlake.workspace import cached
 
-LATEST_ORDER_SCHEMA = extended(RAW_ORDER_SCHEMA, versions=LongType(), key_date=DateType())
+LATEST_ORDER_SCHEMA = extended(RAW_ORDER_SCHEMA, versions=LongType(), key_month=DateType())
 
 
 def start_routing(raw: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
@@ -48,15 +48,16 @@ def start_dedup(raw: DataFrame, root: str, interval: str | None = None) -> Strea
 def append_new_orders(raw: DataFrame, batch_id: int, root: str) -> None:
     """The output doubles as the memory of what was passed on.
 
-    The keys of the days that the batch touches join its deduplication, where they always win.
+    The stored keys that the batch repeats join its deduplication, where they always win.
     """
     table = passed_orders(raw.sparkSession, root)
     if has_batch(table, batch_id):
         return
-    known = table.read(distinct_days(raw)).select(*DAILY_KEY, F.lit(True).alias("known"))
-    copies = accepted_rows(tag_rejects(raw)).unionByName(known, allowMissingColumns=True)
-    earliest = dedup_by_key(copies, order_by=[F.asc_nulls_last("known"), "landed_at"])
-    table.commit(earliest.filter(F.isnull("known")), marks=batch_mark(batch_id))
+    with cached(accepted_rows(tag_rejects(raw))) as accepted:
+        known = known_keys(table, accepted, DAILY_KEY)
+        copies = accepted.unionByName(known, allowMissingColumns=True)
+        earliest = dedup_by_key(copies, order_by=[F.asc_nulls_last("known"), "landed_at"])
+        table.commit(earliest.filter(F.isnull("known")), marks=batch_mark(batch_id))
 
 
 def passed_orders(spark: SparkSession, root: str) -> VersionedTable:
@@ -69,26 +70,29 @@ def start_latest_orders(raw: DataFrame, root: str, interval: str | None = None)
 
 
 def upsert_versions(accepted: DataFrame, batch_id: int, root: str) -> None:
-    """Stored and arriving rows compete on equal terms, so the order of arrival doesn't matter."""
+    """Add the batch's latest version of each order. It meets the stored one when both are read."""
     table = latest_orders(accepted.sparkSession, root)
-    if has_batch(table, batch_id):
-        return
-    arrivals = accepted.withColumns({"versions": F.lit(1), "key_date": order_key_date("order_id")})
-    days = distinct_days(arrivals, "key_date")
-    latest = (
-        table.read(days)
-        .unionByName(arrivals)
-        .withColumn("age", load_timestamp(datetime.max) - F.col("landed_at"))
-        .groupBy(*hash_first(["order_id"]), "key_date")
+    if not has_batch(table, batch_id):
+        month = filing_date(order_key_date("order_id"), "month")
+        arrivals = accepted.withColumns({"versions": F.lit(1), "key_month": month})
+        table.commit(arrivals, marks=batch_mark(batch_id))
+
+
+def latest_orders(spark: SparkSession, root: str) -> VersionedTable:
+    """One row per order, partitioned by the month in its id, with its number of ``versions``."""
+    return VersionedTable(
+        spark, f"{root}/latest", LATEST_ORDER_SCHEMA, "key_month", fold_at=FOLD_AT, combine=_latest
+    )
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    """Stored and arriving rows compete on equal terms, so the order of arrival doesn't matter."""
+    return (
+        versions.withColumn("age", load_timestamp(datetime.max) - F.col("landed_at"))
+        .groupBy(*hash_first(["order_id"]), "key_month")
         .agg(
             first_row(["age", *RAW_ORDER_SCHEMA.names]).alias("winner"),
             F.sum("versions").alias("versions"),
         )
-        .select("winner.*", "versions", "key_date")
+        .select(*(f"winner.{name}" for name in RAW_ORDER_SCHEMA.names), "versions", "key_month")
     )
-    table.commit(latest, replace=days, marks=batch_mark(batch_id))
-
-
-def latest_orders(spark: SparkSession, root: str) -> VersionedTable:
-    """One row per order, partitioned by the date in its id, with its number of ``versions``."""
-    return VersionedTable(spark, f"{root}/latest", LATEST_ORDER_SCHEMA, "key_date")

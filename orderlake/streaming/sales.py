@@ -1,4 +1,10 @@
-"""Streaming jobs that keep store totals current as sales lines arrive."""
+"""Streaming jobs that keep store totals current as sales lines arrive.
+
+A batch stores only what it adds to the totals, and reading them sums the additions up. Nothing is
+held in memory between batches, so a line may be late by any length of time.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,100 +12,110 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DateType,
     DecimalType,
-    IntegerType,
     LongType,
     StringType,
+    StructType,
     TimestampNTZType,
 )
 
-from orderlake.frames import distinct_days
-from orderlake.functions import event_date, hour_start, line_amount_exact
-from orderlake.models.marts import daily_store_sales
+from orderlake.functions import (
+    event_date,
+    filing_date,
+    hour_start,
+    line_amount_exact,
+    order_key_date,
+)
+from orderlake.models.marts import line_totals
 from orderlake.models.staging import stage_sales
-from orderlake.operators.joins import without_keys
-from orderlake.schemas import MART_SCHEMA, schema_of
+from orderlake.schemas import MART_KEYS, MART_SCHEMA, schema_of, with_dates
 from orderlake.sinks.versioned import VersionedTable
-from orderlake.streaming.batches import batch_mark, has_batch, start_batches
+from orderlake.streaming.batches import FOLD_AT, batch_mark, has_batch, known_keys, start_batches
 from orderlake.workspace import cached
 
-# What the mart needs to know of a sales line.
-MART_LINE_SCHEMA = schema_of(
-    order_date=DateType(),
-    store_id=StringType(),
-    order_id=StringType(),
-    quantity=IntegerType(),
-    line_amount=DecimalType(21, 2),
+COUNTED_KEY = (*MART_KEYS, "order_id")
+COUNTED_SCHEMA = schema_of(
+    order_date=DateType(), store_id=StringType(), order_id=StringType(), filed_on=DateType()
 )
-LINES_VERSION = "lines_version"
-
 HOURLY_SCHEMA = schema_of(
     hour_start=TimestampNTZType(),
     store_id=LongType(),
     n_lines=LongType(),
     units_sold=LongType(),
     revenue=DecimalType(38, 2),
-    order_date=DateType(),
 )
 
-# Spark keeps one state store per shuffle partition, and each writes files in every batch.
-SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
-
 
 def start_daily_mart(sales: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Keep :func:`daily_mart` equal to a full rebuild from all sales lines so far."""
-    staged = stage_sales(sales).select(MART_LINE_SCHEMA.names)
+    staged = stage_sales(sales).select(*COUNTED_KEY, "quantity", "line_amount")
     return start_batches(staged, root, add_to_daily_mart, interval)
 
 
 def add_to_daily_mart(staged: DataFrame, batch_id: int, root: str) -> None:
-    """Append a batch's lines, and replace the mart's figures for the days that they touch.
+    """Add a batch's sums to the mart, and the orders that their store day has not counted yet.
 
-    Distinct orders don't add up over batches, so the lines of a day have to be kept. The mart notes
-    the version of them that it shows, and catches up if a crash fell between the two commits.
+    The counted orders are stored last. After a crash before that, a replay finds the same new ones.
     """
     spark = staged.sparkSession
-    lines = VersionedTable(spark, f"{root}/lines", MART_LINE_SCHEMA, "order_date")
-    if not has_batch(lines, batch_id):
-        lines.commit(staged, marks=batch_mark(batch_id))
-    mart = daily_mart(spark, root)
-    if days := lines.days_changed_since(mart.marks.get(LINES_VERSION, 0)):
-        figures = daily_store_sales(lines.read(days))
-        mart.commit(figures, replace=days, marks={LINES_VERSION: lines.version})
+    counted = VersionedTable(spark, f"{root}/counted", COUNTED_SCHEMA, "filed_on", fold_at=FOLD_AT)
+    if has_batch(counted, batch_id):
+        return
+    # Undated orders are filed under the day in their id, or every batch would look through all.
+    filed_on = F.coalesce(filing_date("order_date"), filing_date(order_key_date("order_id")))
+    with cached(staged.withColumn("filed_on", filed_on)) as lines:
+        known = known_keys(counted, lines.filter(F.isnotnull("order_id")), COUNTED_KEY)
+        is_new = F.isnotnull("order_id") & (F.count("known") == 0)
+        orders = (
+            lines.unionByName(known, allowMissingColumns=True)
+            .groupBy(COUNTED_SCHEMA.names)
+            .agg(is_new.cast("long").alias("orders"), *line_totals())
+        )
+        with cached(orders):
+            mart = daily_mart(spark, root)
+            if not has_batch(mart, batch_id):
+                additions = orders.withColumn("month", filing_date("order_date", "month"))
+                mart.commit(additions, marks=batch_mark(batch_id))
+            counted.commit(orders.filter("orders > 0"), marks=batch_mark(batch_id))
 
 
 def daily_mart(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/mart", MART_SCHEMA, "order_date")
+    """Orders, units and revenue per order date and store, partitioned by ``month``."""
+    return _totals(spark, f"{root}/mart", MART_SCHEMA, MART_KEYS)
 
 
 def start_hourly_totals(
     till_sales: DataFrame, root: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`hourly_totals` of till sales per store.
-
-    Spark's state holds one row per store and hour. That is little enough to keep every hour open,
-    and to read the stream in a session with the ``SMALL_STATE_SETTINGS``.
-    """
-    totals = (
-        till_sales.filter(F.isnotnull("ordered_at"))
-        .groupBy(hour_start("ordered_at").alias("hour_start"), "store_id")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.sum("quantity").alias("units_sold"),
-            F.sum(line_amount_exact("quantity", "unit_price")).alias("revenue"),
-        )
-        .withColumn("order_date", event_date("hour_start"))
+    """Keep :func:`hourly_totals` of till sales per store."""
+    dated = till_sales.filter(F.isnotnull("ordered_at"))
+    lines = dated.select(
+        hour_start("ordered_at").alias("hour_start"),
+        "store_id",
+        F.lit(1).alias("n_lines"),
+        F.col("quantity").alias("units_sold"),
+        line_amount_exact("quantity", "unit_price").alias("revenue"),
+        filing_date(event_date("ordered_at"), "month").alias("month"),
     )
-    return start_batches(totals, root, upsert_hourly_totals, interval)
+    return start_batches(lines, root, add_to_hourly_totals, interval)
 
 
-def upsert_hourly_totals(changed: DataFrame, batch_id: int, root: str) -> None:
-    """``changed`` holds whole totals and not increments, so a replay stores the same again."""
-    table = hourly_totals(changed.sparkSession, root)
-    with cached(changed):
-        days = distinct_days(changed, "order_date")
-        unchanged = without_keys(table.read(days), changed, ["hour_start", "store_id"])
-        table.commit(unchanged.unionByName(changed), replace=days, marks=batch_mark(batch_id))
+def add_to_hourly_totals(lines: DataFrame, batch_id: int, root: str) -> None:
+    table = hourly_totals(lines.sparkSession, root)
+    if not has_batch(table, batch_id):
+        table.commit(lines, marks=batch_mark(batch_id))
 
 
 def hourly_totals(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/hourly", HOURLY_SCHEMA, "order_date")
+    """Lines, units and revenue per hour and store, partitioned by ``month``."""
+    return _totals(spark, f"{root}/hourly", HOURLY_SCHEMA, ("hour_start", "store_id"))
+
+
+def _totals(spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]) -> VersionedTable:
+    """A table in which all columns but the ``keys`` are sums."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in schema.names if name not in keys)
+        return rows.groupBy(*keys, "month").agg(*sums)
+
+    stored = with_dates(schema, "month")
+    return VersionedTable(spark, root, stored, "month", fold_at=FOLD_AT, combine=add_up)

@@ -1,6 +1,6 @@
 """The staging view, the mart, their tests, and keeping the mart current."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -86,15 +86,34 @@ def test_a_refresh_replaces_only_the_days_that_new_loads_touch(spark, layout):
     def mart():
         return open_incremental_mart(spark, layout.state)
 
-    old = [Sale("a"), Sale("b", order_ts=str(TUE))]
+    last_year = date(2025, 1, 1)
+    old = [Sale("a"), Sale("b", order_ts=str(TUE)), Sale("b", order_ts=str(last_year))]
     later = LOADED + timedelta(microseconds=1)
     new = [Sale("a", processed_at=later), Sale("c", order_ts=None, processed_at=later)]
     build_mart(sales(spark, old), mart())
-    tuesday = mart().read([TUE]).inputFiles()
+    untouched = mart().read([last_year]).inputFiles()
 
     lines = sales(spark, old + new)
     assert set(refresh_mart(lines, mart())) == {MON, None}
-    assert mart().read([TUE]).inputFiles() == tuesday
+    assert mart().read([last_year]).inputFiles() == untouched != []
+    assert column_of(mart().read().filter("NOT refreshed"), "order_date") == [last_year, TUE]
     rebuilt = daily_store_sales(stage_sales(lines))
-    assert rows_of(mart().read().drop("refreshed")) == rows_of(rebuilt)
+    assert rows_of(mart().read().drop("refreshed", "order_year")) == rows_of(rebuilt)
     assert refresh_mart(lines, mart()) == []
+
+
+def test_a_load_that_was_seen_half_written_is_completed_by_the_next_refresh(spark, layout):
+    mart = open_incremental_mart(spark, layout.state)
+    build_mart(sales(spark, [Sale("a")]), mart)
+    lines = sales(spark, [Sale("a"), Sale("b"), Sale("c", order_ts=str(TUE))])
+    assert set(refresh_mart(lines, mart)) == {MON, TUE}
+    assert rows_of(mart.read().select("order_date", "orders")) == [(MON, 2), (TUE, 1)]
+    assert refresh_mart(lines, mart) == []
+
+
+def test_thousands_of_dates_make_few_folders(spark, layout):
+    days = [MON - timedelta(n) for n in range(3000)] + [date(n, 1, 1) for n in range(3000, 4000)]
+    mart = open_incremental_mart(spark, layout.state)
+    refresh_mart(sales(spark, [Sale("a", order_ts=str(day)) for day in days]), mart)
+    assert len(mart.days) == 9 + 1
+    assert column_of(mart.read(), "order_date") == sorted(days)

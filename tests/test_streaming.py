@@ -30,6 +30,7 @@ from tests.builders import (
 from tests.compare import column_of, rows_of
 
 EARLY, LATE = datetime(2026, 7, 7, 3), datetime(2026, 7, 9, 3)
+JULY = MON.replace(day=1)
 
 
 @pytest.fixture
@@ -127,7 +128,8 @@ def test_an_older_version_never_overwrites_a_newer_one(spark, root, feed, crash_
     job(raw(spark, LATE, newest, newest._replace(quantity=3), newest._replace(quantity=0)))
     crash_after_commit(partial(job, raw(spark, EARLY, newest._replace(quantity=1))))
     job()
-    assert rows_of(order_streams.latest_orders(spark, root).read()) == [(*newest, LATE, 3, MON)]
+    latest = order_streams.latest_orders(spark, root).read()
+    assert rows_of(latest) == [(*newest, LATE, 3, JULY)]
 
 
 def test_an_order_in_two_batches_counts_once_in_the_mart(spark, root, feed, crash_after_commit):
@@ -136,13 +138,13 @@ def test_an_order_in_two_batches_counts_once_in_the_mart(spark, root, feed, cras
     crash_after_commit(partial(job, sales(spark, [Sale("a"), Sale("b")])))
     job(sales(spark, [Sale("b")]))
     mart = rows_of(sales_streams.daily_mart(spark, root).read())
-    assert mart == [(None, None, 0, None, None), (MON, "S01", 2, 4, 40)]
+    assert mart == [(None, None, 0, None, None, None), (MON, "S01", 2, 4, 40, JULY)]
 
 
 def test_a_batch_that_is_replayed_after_both_commits_adds_nothing_to_the_mart(spark, root):
     for _ in range(2):
         sales_streams.add_to_daily_mart(stage_sales(sales(spark, [Sale("a")])), 0, root)
-    assert rows_of(sales_streams.daily_mart(spark, root).read()) == [(MON, "S01", 1, 1, 10)]
+    assert rows_of(sales_streams.daily_mart(spark, root).read()) == [(MON, "S01", 1, 1, 10, JULY)]
 
 
 def test_a_sale_that_is_a_year_late_still_counts_in_its_hour(spark, root, feed, crash_after_commit):

@@ -4,19 +4,27 @@ from itertools import groupby
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake import storage
+from orderlake import attach_warehouse, build_models, load_day, storage
 from orderlake.errors import ConcurrentWrite, SchemaDrift
 from orderlake.frames import local_frame
 from orderlake.plans.drift import recreate_drifted
 from orderlake.plans.exports import full_refresh
 from orderlake.schemas import SALES_SCHEMA
-from orderlake.sinks.catalog import ensure_table, replace_table, schema_drift
+from orderlake.sinks.catalog import (
+    ensure_table,
+    materialize_view,
+    replace_table,
+    schema_drift,
+    superseded_editions,
+)
 from orderlake.sinks.datasets import export_parquet
+from orderlake.sinks.day_folders import overwrite_days
 from orderlake.sinks.versioned import VersionedTable
-from tests.builders import MON, TUE, Sale, files_under, sales
+from tests.builders import MON, TUE, Order, Sale, orders, sales
 from tests.compare import column_of, rows_of
 
 SCHEMA = "n int, day date"
@@ -33,12 +41,34 @@ def reopen(spark, tmp_path):
     return open_table
 
 
-def test_a_commit_replaces_discards_adds_and_marks_in_one_version(spark, reopen):
-    added = local_frame(spark, [(4, MON), (5, TUE)], SCHEMA)
-    reopen().commit(added, replace=[None], discard=F.col("n") == 1, marks={"batch": 7})
+def forget(spark, *namespaces: str) -> None:
+    """Empty the catalog, as the next process finds it if there is no metastore."""
+    for namespace in namespaces:
+        for table in spark.catalog.listTables(namespace):
+            kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} {namespace}.{table.name}")
+
+
+@pytest.fixture
+def loaded(spark, layout):
+    overwrite_days(orders(spark, [Order("loaded")]), layout.clean)
+    load_day(spark, layout, MON)
+    return layout
+
+
+def test_a_commit_replaces_days_and_batches_adds_and_marks_in_one_version(spark, tmp_path):
+    schema = StructType.fromDDL(f"{SCHEMA}, batch date")
+
+    def reopen() -> VersionedTable:
+        return VersionedTable(spark, str(tmp_path), schema, "day", batch_column="batch")
+
+    stored = [(0, TUE, MON), (1, MON, MON), (2, TUE, None), (3, None, TUE)]
+    reopen().commit(local_frame(spark, stored, schema))
+    added = local_frame(spark, [(4, MON, MON), (5, TUE, MON)], schema)
+    reopen().commit(added, replace=[None], replace_batches=[MON], marks={"batch": 7})
     table = reopen()
     assert (table.version, table.marks, table.days) == (2, {"batch": 7}, {MON, TUE})
-    assert rows_of(table.read()) == [(2, TUE), (4, MON), (5, TUE)]
+    assert rows_of(table.read().drop("batch")) == [(2, TUE), (4, MON), (5, TUE)]
     assert len(table.read([MON]).inputFiles()) == 1
 
 
@@ -55,10 +85,13 @@ def test_a_crash_just_before_publishing_leaves_only_unused_files(spark, reopen,
 
 
 def test_the_newest_of_many_versions_is_opened(reopen, tmp_path):
-    (first,) = tmp_path.glob("manifests/*.json")
-    for version in range(2, 41):
-        first.with_stem(f"{version:012d}").write_text(first.read_text())
-    assert reopen().version == 40
+    (first,) = tmp_path.glob("manifests/*/*.json")
+    for version in range(2, 1041):
+        path = tmp_path / f"manifests/{version // 1000:09d}/{version:012d}.json"
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(first.read_text())
+    (tmp_path / f"manifests/{2:09d}").mkdir()
+    assert reopen().version == 1040
 
 
 def test_the_second_of_two_writers_is_refused(spark, reopen):
@@ -98,7 +131,7 @@ def test_drift_is_about_names_and_not_types_or_order(spark, layout):
 def test_a_drifted_table_is_refused_or_recreated_without_losing_its_files(spark, layout):
     drifted, absent = layout.raw_table("drifted"), layout.model("absent")
     replace_table(sales(spark, [Sale("a")]).withColumnRenamed("order_id", "sale_id"), drifted)
-    files = files_under(drifted.location)
+    files = spark.table(drifted.name).inputFiles()
     with pytest.raises(SchemaDrift, match="order_id is missing, sale_id is unexpected"):
         ensure_table(spark, drifted, SALES_SCHEMA)
 
@@ -108,7 +141,7 @@ def test_a_drifted_table_is_refused_or_recreated_without_losing_its_files(spark,
 
     assert outcomes() == [("absent", False, 0), ("drifted", True, 0)]
     assert outcomes() == [("absent", False, 0), ("drifted", False, 0)]
-    assert files_under(drifted.location) == files
+    assert column_of(spark.read.parquet(*files), "sale_id") == ["a"]
 
 
 def test_a_full_refresh_replaces_rows_and_columns(spark, layout):
@@ -120,3 +153,44 @@ def test_a_full_refresh_replaces_rows_and_columns(spark, layout):
         assert full_refresh(spark, layout.state, layout.sales) == 3
         assert spark.table(layout.sales.name).dtypes == [("n", "int"), ("day", "date")]
         assert rows_of(spark.table(layout.sales.name)) == rows
+
+
+def test_a_refresh_with_other_columns_survives_an_emptied_catalog(spark, loaded):
+    local_frame(spark, [(1, MON)], SCHEMA).write.parquet(f"{loaded.state}/other")
+    full_refresh(spark, f"{loaded.state}/other", loaded.sales)
+    forget(spark, loaded.raw_namespace)
+    attach_warehouse(spark, loaded)
+    assert rows_of(spark.table(loaded.sales.name)) == [(1, MON)]
+    with pytest.raises(SchemaDrift, match="cannot be staged"):
+        build_models(spark, loaded)
+
+    forget(spark, loaded.raw_namespace)
+    load_day(spark, loaded, MON)
+    forget(spark, loaded.raw_namespace)
+    attach_warehouse(spark, loaded)
+    assert column_of(spark.table(loaded.sales.name), "order_id") == ["loaded"]
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, loaded):
+    before = rows_of(build_models(spark, loaded))
+    failing = spark.range(9).select(F.assert_true(F.col("id") != 7, "crash").cast("int").alias("n"))
+    for table in (loaded.sales, loaded.mart):
+        with pytest.raises(PySparkException, match="crash"):
+            replace_table(failing, table)
+    for _ in range(2):
+        assert column_of(spark.table(loaded.sales.name), "order_id") == ["loaded"]
+        assert rows_of(spark.table(loaded.mart.name)) == before
+        forget(spark, loaded.analytics_namespace, loaded.raw_namespace)
+        attach_warehouse(spark, loaded)
+    assert len(superseded_editions(spark, loaded.mart)) == 1
+
+
+def test_a_loaded_sales_table_has_no_drift_and_a_drifted_view_is_recreated(spark, loaded):
+    view = loaded.raw_table("drifted")
+    materialize_view(spark, "SELECT 1 AS order_date", view)
+    report = recreate_drifted(spark, [loaded.sales, view])
+    assert rows_of(report.select("table_name", "status", "recreated", "rows_after").distinct()) == [
+        ("drifted", "missing", True, 0),
+        ("drifted", "unexpected", True, 0),
+        ("sales", "ok", False, 1),
+    ]
