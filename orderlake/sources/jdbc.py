@@ -54,21 +54,15 @@ def embedded_database(spark: SparkSession) -> Database:
 
 
 def read_jdbc(
-    spark: SparkSession, database: Database, table: str, split: Split | None = None
+    spark: SparkSession, database: Database, table: str, split: Split | list[str] | None = None
 ) -> DataFrame:
-    """Read a database table, with all connections at once if a ``split`` is given."""
-    reader = spark.read.format("jdbc").options(
-        **database.options,
-        url=database.url,
-        dbtable=table,
-        fetchsize=database.batch_rows,
-        preferTimestampNTZ=True,
+    """Read a database table, with all connections at once if a ``split`` is given.
+
+    That may also be a list of SQL conditions of which every row meets exactly one.
+    """
+    reader = spark.read.options(
+        **database.options, fetchsize=database.batch_rows, preferTimestampNTZ=True
     )
-    if split:
-        reader = reader.options(
-            partitionColumn=split.column,
-            lowerBound=split.lower,
-            upperBound=split.upper,
-            numPartitions=database.connections,
-        )
-    return reader.load()
+    if isinstance(split, Split):
+        return reader.jdbc(database.url, table, *split, numPartitions=database.connections)
+    return reader.jdbc(database.url, table, predicates=split)
