@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from orderlake.cli import commands
 from orderlake.operators.checks import FRESHNESS_LIMIT
 from orderlake.operators.gates import MAX_REJECT_RATE
+from orderlake.plans.compaction import SMALL_FILE_BYTES
 from orderlake.plans.nightly import Stage
 from orderlake.queries.index import all_queries
 
@@ -43,18 +44,20 @@ COMMANDS = {
     ),
     commands.arrivals: ("root", "days"),
     commands.clean: ("root", "days", "--multiline", "--threshold"),
-    commands.ingest: ("root", "--multiline", "--threshold", "--interval"),
+    commands.ingest: ("root", "--multiline", "--threshold", "--interval", "--output"),
+    commands.reclean: ("root", "days", "--multiline", "--threshold"),
     commands.verify: ("root", "days"),
     commands.repair: ("root", "days", "--to"),
     commands.load: ("root", "days", "--on-drift"),
     commands.publish: ("root", "days"),
     commands.upsert: ("root", "days"),
-    commands.load_database: ("root", "days", "--table"),
+    commands.load_database: ("root", "days", "--table", "--on-drift", "--by-batch"),
+    commands.compact: ("root", "--small-mib"),
     commands.refresh: ("root", "dataset", "--table"),
-    commands.models: ("root", "--strict"),
+    commands.models: ("root", "--strict", "--output"),
     commands.test: ("root",),
     commands.freshness: ("root", "--warn-after-hours"),
-    commands.revenue: ("root", "--multiline"),
+    commands.revenue: ("root", "--multiline", "--output"),
     commands.export_tills: ("dataset", "--to"),
     commands.stream: ("job", "dataset", "--to", "--interval"),
     commands.query: ("name", "data_dir", "--output"),
@@ -83,6 +86,15 @@ ARGUMENTS = {
     "--stop-after": {"type": Stage, "choices": list(Stage), "help": "the last stage to run"},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--table": {"default": "sales", "help": "the table to write (default: %(default)s)"},
+    "--by-batch": {
+        "action": "store_true",
+        "help": "also store each line's order date and batch, which makes a reload exact",
+    },
+    "--small-mib": {
+        "type": int,
+        "default": SMALL_FILE_BYTES >> 20,
+        "help": "the size below which a file is small (default: %(default)s)",
+    },
     "--to": {"required": True, "help": "the folder to write"},
     "--warn-after-hours": {
         "type": float,

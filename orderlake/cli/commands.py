@@ -1,23 +1,26 @@
 """What each command does. Its docstring is also its help text."""
 
 from argparse import Namespace
-from contextlib import suppress
 from datetime import date, timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.errors import OrderLakeError, SchemaDrift
+from orderlake.errors import OrderLakeError
 from orderlake.frames import settle
 from orderlake.functions import load_timestamp
 from orderlake.layout import Layout
 from orderlake.models.marts import revenue_by_product
 from orderlake.operators.checks import check_freshness, enforce
+from orderlake.plans import compaction
 from orderlake.plans.batch_loading import open_published_sales, publish_batches
 from orderlake.plans.cleaning import backfill, read_clean, read_quarantine, verify_partitions
+from orderlake.plans.database_loading import load_sales_table
 from orderlake.plans.exports import export_till_sales, full_refresh, load_database_day
 from orderlake.plans.loading import load_days, open_sales
 from orderlake.plans.modelling import attach_warehouse, build_models, check_models
 from orderlake.plans.nightly import check_arrivals, run_nightly
+from orderlake.plans.recleaning import reclean_changed
 from orderlake.plans.repair import repair_quarantine
 from orderlake.plans.upsert import open_merged_sales, upsert_orders
 from orderlake.queries.index import all_queries
@@ -29,8 +32,10 @@ from orderlake.sources.tables import read_parquet_dataset
 from orderlake.streaming.ingest import ingest_new_files, ingest_report
 from orderlake.streaming.orders import start_dedup, start_latest_orders, start_routing
 from orderlake.streaming.sales import start_daily_mart, start_hourly_totals
+from orderlake.workspace import unique_suffix
 
-PRINTED_ROWS = 100
+# A long report is printed in pages, so that it never has to fit into memory.
+PAGE_ROWS = 1000
 
 # How to start each streaming job, and the columns of its input.
 STREAMING_JOBS = {
@@ -72,10 +77,18 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Clean the days that got new files since the last call."""
-    layout = _layout(args)
-    running = ingest_new_files(spark, layout, threshold=args.threshold, interval=args.interval)
-    running.awaitTermination()
-    _show(ingest_report(spark, layout).orderBy("batch_date", ascending=False))
+    layout, run_id = _layout(args), unique_suffix()
+    ingest_new_files(
+        spark, layout, threshold=args.threshold, interval=args.interval, run_id=run_id
+    ).awaitTermination()
+    _deliver(ingest_report(spark, layout).orderBy("batch_date", ascending=False), args)
+    enforce(ingest_report(spark, layout, run_id), "cleaning")
+
+
+def reclean(spark: SparkSession, args: Namespace) -> None:
+    """Clean those days again whose files were added or replaced since their last cleaning."""
+    report = reclean_changed(spark, _layout(args), _days(args), threshold=args.threshold)
+    _require(report, "cleaning")
 
 
 def verify(spark: SparkSession, args: Namespace) -> None:
@@ -120,25 +133,33 @@ def load_database(spark: SparkSession, args: Namespace) -> None:
     database = configured_database(spark)
     if database is None:
         raise OrderLakeError(f"set {DATABASE_SETTING} to the database's JDBC URL")
-    for day in _days(args):
-        load_database_day(spark, _layout(args), day, database, args.table)
+    layout, days = _layout(args), _days(args)
+    if args.by_batch:
+        for day in days:
+            load_database_day(spark, layout, day, database, args.table)
+    else:
+        report = load_sales_table(spark, layout, days, database, args.table, on_drift=args.on_drift)
+        _require(report, "loading")
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the sales table."""
+    layout = _layout(args)
+    sales = open_sales(spark, layout)
+    report = compaction.compact(sales, args.small_mib << 20)
+    sales.register(layout.sales)
+    _show(report.orderBy("partition"))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Replace a warehouse table, rows and columns alike, with a Parquet dataset."""
-    layout = _layout(args)
-    table = layout.raw_table(args.table)
-    full_refresh(spark, args.dataset, table)
-    if table == layout.sales:
-        # Taking the rows over as history now lets later commands find them without a metastore.
-        with suppress(SchemaDrift):
-            open_sales(spark, layout, on_drift="fail")
+    full_refresh(spark, args.dataset, _layout(args).raw_table(args.table))
 
 
 def models(spark: SparkSession, args: Namespace) -> None:
     """Publish the staging view and rebuild the daily store mart."""
     mart = build_models(spark, _attached(spark, args), strict=args.strict)
-    _show(mart.orderBy(mart.order_date.desc(), "store_id"))
+    _deliver(mart.orderBy(mart.order_date.desc(), "store_id"), args)
 
 
 def test(spark: SparkSession, args: Namespace) -> None:
@@ -156,7 +177,7 @@ def revenue(spark: SparkSession, args: Namespace) -> None:
     """Sum the charged amounts per product over all landed files, before any cleaning."""
     landing = _layout(args).landing
     orders = read_csv_inferred(spark, landing, as_text=["product_name"], multiline=args.multiline)
-    _show(revenue_by_product(orders).orderBy("revenue", ascending=False))
+    _deliver(revenue_by_product(orders).orderBy("revenue", ascending=False), args)
 
 
 def export_tills(spark: SparkSession, args: Namespace) -> None:
@@ -172,11 +193,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(all_queries()[args.name](spark, args.data_dir), args)
 
 
 def _layout(args: Namespace) -> Layout:
@@ -193,8 +210,25 @@ def _days(args: Namespace) -> list[date]:
     return sorted({day for days in args.days for day in days})
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    """Store a result where ``--output`` says, or else print it."""
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
 def _show(report: DataFrame) -> None:
-    report.show(PRINTED_ROWS, truncate=False)
+    """Print all rows of a report under its column names."""
+    texts = report.select(*(report[name].cast("string") for name in report.columns)).fillna("NULL")
+    rows = texts.toLocalIterator()
+    page = [report.columns, *islice(rows, PAGE_ROWS)]
+    while page:
+        widths = [max(map(len, cells)) for cells in zip(*page, strict=True)]
+        for cells in page:
+            print("|", " | ".join(map(str.ljust, cells, widths)), "|")
+        page = list(islice(rows, PAGE_ROWS))
+    print()
 
 
 def _require(report: DataFrame, what: str) -> None:

@@ -19,7 +19,7 @@ from orderlake.sources.streams import stream_csv_days
 from orderlake.streaming.batches import start_batches
 
 VERDICT_SCHEMA = """batch_date date, total long, clean long, rejected long,
-    duplicates_removed long, passed boolean, batch_id long"""
+    duplicates_removed long, passed boolean, batch_id long, run_id string"""
 
 
 def ingest_new_files(
@@ -29,30 +29,35 @@ def ingest_new_files(
     rules: Rules | None = None,
     threshold: float = MAX_REJECT_RATE,
     interval: str | None = None,
+    run_id: str = "",
 ) -> StreamingQuery:
     """Start cleaning the days that get new files.
 
-    A file that is replaced under its old name, or that holds only a header, goes unnoticed; run a
-    backfill for its day.
+    A file that is replaced under its old name, or that holds only a header, goes unnoticed here;
+    :func:`~orderlake.plans.recleaning.reclean_changed` finds it. Verdicts are noted under ``run_id``.
     """
 
     def clean_touched_days(batch: DataFrame, batch_id: int, root: str) -> None:
         days = distinct_days(batch)
         report = backfill(spark, layout, days, rules=rules, threshold=threshold)
-        verdicts = report.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        verdicts = report.withColumns(
+            {"batch_id": F.lit(batch_id).cast("long"), "run_id": F.lit(run_id)}
+        )
         verdicts.coalesce(1).write.mode("append").parquet(f"{root}/verdicts")
 
     arrivals = stream_csv_days(spark, layout.landing, multiline=layout.multiline)
     return start_batches(arrivals.select("batch_date"), _root(layout), clean_touched_days, interval)
 
 
-def ingest_report(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Each day's counts and the gate's verdict as of its latest file. Failed days show up here."""
+def ingest_report(spark: SparkSession, layout: Layout, run_id: str | None = None) -> DataFrame:
+    """Each day's counts and the gate's verdict as of its latest file, in all runs or in one."""
     folder = f"{_root(layout)}/verdicts"
     storage.make_folder(spark, folder)
     verdicts = spark.read.schema(VERDICT_SCHEMA).parquet(folder)
+    if run_id is not None:
+        verdicts = verdicts.filter(F.col("run_id") == run_id)
     latest_first = [F.desc("batch_id"), F.desc("total")]
-    return dedup_by_key(verdicts, ["batch_date"], latest_first).drop("batch_id")
+    return dedup_by_key(verdicts, ["batch_date"], latest_first).drop("batch_id", "run_id")
 
 
 def _root(layout: Layout) -> str:

@@ -1,13 +1,16 @@
 """The command line, used as a scheduler would use it."""
 
 import os
+from datetime import timedelta
 
 import pytest
 
-from orderlake.cli import main
+from orderlake import Layout
+from orderlake.cli import commands, main
 from orderlake.cli.arguments import day_range
 from orderlake.plans.batch_loading import open_published_sales
 from orderlake.plans.upsert import open_merged_sales
+from orderlake.sinks.catalog import attach_table
 from orderlake.sources.jdbc import DATABASE_SETTING, embedded_database, read_jdbc
 from orderlake.streaming.sales import daily_mart
 from tests.builders import MON, TUE, WED, Sale, deliver, sales
@@ -47,6 +50,7 @@ def run(spark, capsys):
 def test_the_jobs_run_one_by_one(run, root):
     for command in ("arrivals", "clean", "verify", "load"):
         assert "true" in run(command, root, MON)
+    assert "|2026-07-06|1|1|" in run("compact", root)
     assert "|2026-07-06|S01|" in run("models", root)
     assert "|mart|no_negative_revenue|0|true|" in run("test", root)
     assert "|pass|" in run("freshness", root)
@@ -62,15 +66,36 @@ def test_a_refused_day_fails_the_command_after_the_others_went_through(run, root
 
 
 def test_ingested_days_can_be_repaired_and_sent_to_a_database(spark, run, root):
+    assert "|2026-07-07|1|0|1|0|false|" in run("ingest", root, status=1)
     assert "|2026-07-07|1|0|1|0|false|" in run("ingest", root)
     assert "|badamount||1|" in run("repair", root, MON, "--to", f"{root}/resubmit")
     run("load-database", root, MON, status=1)
     database = embedded_database(spark)
     try:
         run("load-database", root, MON, "--conf", f"{DATABASE_SETTING}={database.url}")
+        run("load-database", root, MON, "--by-batch", "--table", "batches")
     finally:
         spark.conf.unset(DATABASE_SETTING)
     assert read_jdbc(spark, database, "sales").count() == 19
+    assert column_of(read_jdbc(spark, database, "batches"), "batch_date") == [MON] * 19
+
+
+def test_a_corrected_file_is_cleaned_again(run, root):
+    assert "|2026-07-07|new|too_many_rejects|" in run("reclean", root, MON, TUE, status=1)
+    deliver(f"{root}/landing", TUE, [LINE.format("a", 21)])
+    printed = run("reclean", root, MON, TUE)
+    assert "|2026-07-06|unchanged|NULL|" in printed and "|2026-07-07|replaced|written|" in printed
+
+
+def test_long_reports_are_printed_or_stored_whole(spark, run, root, monkeypatch):
+    monkeypatch.setattr(commands, "PAGE_ROWS", 40)
+    for number in range(120):
+        line = LINE.format("", 1).replace("Lamp", f"Product {number}")
+        deliver(f"{root}/landing", WED + timedelta(number), [line])
+    assert run("ingest", root, status=1).count("|false|") == 121
+    assert run("revenue", root).count("|Product") == 120
+    run("revenue", root, "--output", f"{root}/revenue")
+    assert spark.read.parquet(f"{root}/revenue").count() == 121
 
 
 def test_clean_days_can_be_loaded_by_batch_and_by_order(spark, run, root):
@@ -95,7 +120,8 @@ def test_revenue_counts_uncleaned_files(run, root):
 def test_an_exported_snapshot_can_refresh_a_table(spark, run, root, small_dir):
     run("export-tills", f"{small_dir}/store_orders.parquet", "--to", f"{root}/tills")
     run("refresh", root, f"{root}/tills", "--table", "till_sales")
-    assert "line_amount" in spark.read.parquet(f"{root}/warehouse/raw/till_sales").columns
+    table = Layout.under(root).raw_table("till_sales")
+    assert attach_table(spark, table) and "line_amount" in spark.table(table.name).columns
 
 
 def test_a_refreshed_sales_table_feeds_the_next_command(spark, run, root):
