@@ -1,9 +1,15 @@
 """Public tokenizers behind one interface, which also tells where an encoding can safely be cut."""
 
+from collections import Counter
 from collections.abc import Sequence
-from itertools import pairwise
+from functools import partial
+from itertools import chain, pairwise, product
 from typing import NamedTuple, Protocol
 
+CACHED_CHARS = 1 << 22
+# A word of each kind that pre-tokenizers tell apart, and the empty one between two spaces.
+WORD_KINDS = ("", "the", "The", "7", "!", "'s", "\n", "語", "\N{COMBINING ACUTE ACCENT}")
+
 
 class Encoding(NamedTuple):
     """Tokens with their character spans.
@@ -27,7 +33,11 @@ class Encoder(Protocol):
 
 
 class PretokenizingEncoder:
-    """A ``tokenizers`` model. It encodes each pre-token alone, so each starts at a barrier."""
+    """A ``tokenizers`` model. It encodes each pre-token alone, so each starts at a barrier.
+
+    If it parts words at spaces and drops those, a word has the same tokens wherever it stands.
+    Counting then encodes each word only once, for as long as it stays in a bounded cache.
+    """
 
     def __init__(self, vocabulary: bytes):
         from tokenizers import Tokenizer
@@ -35,17 +45,34 @@ class PretokenizingEncoder:
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        special = self._tokenizer.get_added_tokens_decoder().values()
-        self.margin = max((len(token.content) for token in special), default=1)
+        self._encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self.margin = max(map(len, special), default=1)
+        self._counts_by_word = " " not in "".join(special) and self._drops_spaces()
+        self._word_sizes, self._cached_chars = {}, 0
 
     def count(self, text: str) -> int:
-        return len(self._tokenizer.encode(text, add_special_tokens=False))
+        if not self._counts_by_word:
+            return len(self._encode(text))
+        if self._cached_chars > CACHED_CHARS:
+            self._word_sizes, self._cached_chars = {}, 0
+        words = text.split(" ")
+        if new := list(set(words).difference(self._word_sizes)):
+            sizes = Counter(self._encode(new, is_pretokenized=True).word_ids)
+            self._word_sizes.update((word, sizes[number]) for number, word in enumerate(new))
+            self._cached_chars += sum(map(len, new))
+        return sum(map(self._word_sizes.get, words))
 
     def encode(self, text: str) -> Encoding:
-        encoded = self._tokenizer.encode(text, add_special_tokens=False)
+        encoded = self._encode(text)
         barriers = [at for at, (a, b) in enumerate(pairwise(encoded.word_ids), 1) if a != b]
         return Encoding(encoded.ids, encoded.offsets, barriers)
 
+    def _drops_spaces(self) -> bool:
+        words = list(chain.from_iterable(product(WORD_KINDS, repeat=2)))
+        one_by_one = [token for word in words for token in self._encode(word).ids]
+        return self._encode(" ".join(words)).ids == one_by_one
+
 
 class SentencePieceEncoder:
     """A ``sentencepiece`` model. Two characters that adjoin in none of its pieces form a barrier."""

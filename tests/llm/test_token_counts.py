@@ -8,6 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from orderlake.llm import encoders
 from orderlake.llm.encoders import ENCODERS
 from orderlake.llm.token_counts import count_tokens, encode_in_chunks
 from tests.compare import in_order, rows_of
@@ -35,13 +36,15 @@ def library(name: str) -> Callable[[str], list[int]]:
 
 
 @pytest.mark.parametrize("name", FILES)
-def test_spliced_chunks_equal_the_whole_encoding(name):
+def test_spliced_chunks_and_cached_words_equal_the_whole_encoding(name, monkeypatch):
+    monkeypatch.setattr(encoders, "CACHED_CHARS", 5000)
     encoder, whole = ENCODERS[path_of(name).suffix](path_of(name).read_bytes()), library(name)
     rng = random.Random(0)
     for _ in range(150):
         text = "".join(rng.choices(AWKWARD, k=rng.randint(0, 60)))
         parts = encode_in_chunks(encoder, text, rng.randint(1, 200), rng.randint(1, 80))
         assert list(chain.from_iterable(parts)) == whole(text)
+        assert encoder.count(text) == len(whole(text))
 
 
 @pytest.mark.parametrize("name", FILES)
