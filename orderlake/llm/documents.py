@@ -51,6 +51,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def uniform(*values: Column | str) -> Column:
+    """A number from 0 to 1 that looks random but depends on the given values alone."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Keep ``rows`` in the shared folder, and free the shuffle files that it took to make them."""
     settings = rows.sparkSession.conf

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import text_function
-from orderlake.llm.documents import join_counted, store
+from orderlake.llm.documents import join_counted, store, uniform
 
 UNDETERMINED = "und"
 
@@ -134,7 +134,7 @@ def _examples(labelled: DataFrame, training: Training) -> tuple[list[str], np.nd
     labelled = labelled.select(F.col("lang").cast("string"), "text").filter(F.isnotnull("lang"))
     counts = store(labelled.groupBy("lang").count(), "language-counts")
     quota = training.max_examples / max(counts.count(), 1)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "text"), 11) / float(1 << 53)
+    draw = uniform(F.lit(training.seed), "text")
     subwords = text_function(lambda texts: list(map(_drawn_subwords, texts)), "binary")
     sample = (
         join_counted(labelled.withColumn("draw", draw), counts, "lang", "count")

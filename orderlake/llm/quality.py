@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.additive_model import AdditiveModel, Boosting, Term, fit_additive_model
 from orderlake.llm.arrays import text_function
+from orderlake.llm.documents import store, uniform
 from orderlake.llm.text_features import FEATURE_NAMES, text_features
 
 MAX_EXAMPLES = 40_000
@@ -42,21 +43,22 @@ def train_quality_model(
     ``labels`` has a ``doc_id`` and a ``quality`` of 0 or 1. Other and null labels are skipped, as
     are those without a document. Repeated rows count once. With no labels, every text scores 0.5.
     """
-    sample = (
+    usable = (
         labels.filter(F.col("quality").isin(0, 1))
         .select("doc_id", "quality")
-        .distinct()
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "quality")
-        .limit(max_examples)
+        .distinct()
     )
+    usable, draw = store(usable, "usable-labels"), uniform("doc_id")
+    drawn = usable.filter(draw * usable.count() < max_examples)
+    sample = drawn.orderBy(draw, "quality").limit(max_examples)
     features = text_function(lambda texts: list(map(bytes, text_features(texts))), "binary")
     examples = (
         documents.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select("doc_id", "quality", features("text").alias("features"))
         .distinct()
-        .orderBy(F.xxhash64("doc_id"), "quality", "features")
+        .orderBy(draw, "quality", "features")
         .limit(max_examples)
         .collect()
     )
