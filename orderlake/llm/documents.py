@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from orderlake.workspace import materialize, unique_suffix
 
 BROADCAST_KEYS = 10_000
+# A sieve has at most so many rows of 64 bits.
+SIEVE_ROWS = 1 << 19
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A word, where an operator does not say otherwise: anything between ASCII white space.
@@ -27,14 +29,20 @@ def attach(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, Column
     """Join ``findings``, a table of at most one row per ``document``, to the documents.
 
     Returns the joined rows and the findings as a struct, which is null where there are none. Its
-    name cannot clash with a column of the caller's.
+    name cannot clash with a column of the caller's. Findings grow with the corpus, so both sides
+    are shuffled at any size; as the findings are hashed, the texts stream by without being sorted.
     """
     name = f"findings_{unique_suffix()}"
     found = F.col(name)
-    packed = findings.select(F.struct("*").alias(name))
+    packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
     return documents.join(packed, identity() == found["document"], "left"), found
 
 
+def join_texts(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """Join by ``document``, where few texts have any of the stored ``findings``."""
+    return sift(texts, findings, "document").join(findings.hint("shuffle_hash"), "document")
+
+
 def own_columns(documents: DataFrame) -> list[Column]:
     """All columns by name, also those with dots or quotes in it."""
     return [F.col(f"`{name.replace('`', '``')}`") for name in documents.columns]
@@ -77,10 +85,26 @@ def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> Dat
     if n_keys <= BROADCAST_KEYS:
         return rows.join(F.broadcast(table), key)
     crowded = F.broadcast(table.filter(F.col(count) > n_rows / BROADCAST_KEYS))
-    others = rows.join(crowded, key, "left_anti")
+    others = sift(rows, table, key).join(crowded, key, "left_anti")
     return others.join(table, key).unionByName(rows.join(crowded, key))
 
 
+def sift(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in a stored ``table``, and some others, without a shuffle.
+
+    One bit for each key is broadcast, in a sieve of fixed size. A table that would fill it holds
+    nothing back, and then all rows are returned.
+    """
+    if table.count() > 64 * SIEVE_ROWS:
+        return rows
+    digest = F.xxhash64(key)
+    slot, bit = F.pmod(digest, SIEVE_ROWS), F.shiftrightunsigned(digest, 58).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    sieve = table.groupBy(slot.alias("slot")).agg(F.bit_or(flag).alias("flags"))
+    passes = (slot == F.col("slot")) & (F.getbit("flags", bit) == 1)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
     """Enough tasks to keep to ``rows_per_task``, and to give every core one."""
     return max(-(-n_rows // rows_per_task), spark.sparkContext.defaultParallelism)

@@ -16,7 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.documents import attach, bind, identity, join_counted, store, text_or_empty
+from orderlake.llm.documents import (
+    attach,
+    bind,
+    identity,
+    join_counted,
+    join_texts,
+    store,
+    text_or_empty,
+)
 from orderlake.llm.personal_data import KINDS, Kind, cut_at, find_mentions, with_spans
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -146,7 +154,7 @@ def _term_spans(
         .otherwise("[WORD]")
     )
     words = (
-        texts.join(store(affected, "affected-documents"), "document")
+        join_texts(texts, store(affected, "affected-documents"))
         .select("document", "verdicts", cut_at(F.col("text"), TERM).alias("pieces"))
         .select("document", "verdicts", F.inline_outer("pieces"))
         .withColumn("label", F.when(remove, "").when(~remove, general))

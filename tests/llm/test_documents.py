@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from orderlake.llm import documents
-from tests.compare import rows_of
+from tests.compare import column_of, rows_of
 
 
 def test_a_crowded_key_is_joined_without_landing_in_one_task(spark, like_a_cluster, monkeypatch):
@@ -12,3 +12,11 @@ def test_a_crowded_key_is_joined_without_landing_in_one_task(spark, like_a_clust
     joined = documents.join_counted(rows, table, "key", "count")
     assert rows_of(joined) == rows_of(rows.join(table, "key"))
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
+
+
+def test_a_sieve_lets_every_wanted_row_through_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(documents, "SIEVE_ROWS", 64)
+    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 100)
+    passed = set(column_of(documents.sift(rows, wanted, "id"), "id"))
+    assert passed.issuperset(range(0, 20_000, 100)) and len(passed) < 2000
+    assert documents.sift(rows, rows, "id") is rows
