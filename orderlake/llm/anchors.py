@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 
 from orderlake.llm.arrays import (
+    PORTION_BYTES,
     RollingHash,
     concatenate,
     lists_of,
-    positions_within,
+    ranges,
     runs,
     structs_of,
 )
@@ -50,30 +51,46 @@ def find_anchors(windows: Windows, texts: list[bytes]) -> pa.StructArray:
     is repeated on the face of it, so it is listed as ``periodic`` and keeps only its first anchor.
     """
     data, bounds = concatenate(texts)
+    portions = (_scan(windows, data, bounds, at) for at in range(0, len(data), PORTION_BYTES))
+    (leads, anchors, starts, ends), periodic = map(np.hstack, zip(*portions, strict=True))
+
+    def origins(positions: np.ndarray) -> np.ndarray:
+        return bounds[bounds.searchsorted(positions, "right") - 1]
+
+    listed = structs_of(
+        lead=leads,
+        anchor=anchors - origins(anchors),
+        n_before=anchors - starts,
+        n_after=ends - anchors,
+    )
+    start, end = periodic - origins(periodic[0])
+    return structs_of(
+        anchors=lists_of(listed, anchors.searchsorted(bounds)),
+        periodic=lists_of(structs_of(start=start, end=end), periodic[0].searchsorted(bounds)),
+    )
+
+
+def _scan(
+    windows: Windows, data: np.ndarray, bounds: np.ndarray, offset: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors and periodic spans of the windows that start in one portion of the data.
+
+    Anchors come as rows of lead, position, start and end, and spans as rows of start and end.
+    """
+    data = data[offset : offset + PORTION_BYTES + windows.length]
     hashes = RollingHash(data)
     leads = hashes.of(slice(None, -windows.lead), slice(windows.lead, None))
-    n_windows = np.maximum(np.diff(bounds) - windows.length, 0)
-    positions = np.repeat(bounds[:-1], n_windows) + positions_within(n_windows)
+    low, high = np.clip([bounds[:-1] - offset, bounds[1:] - windows.length - offset], 0, PORTION_BYTES)
+    positions = ranges(low, np.maximum(high, low))
     chosen = _leftmost_minima(leads, windows.slack + 1)[positions]
     changes = np.flatnonzero(np.diff(chosen, prepend=-1, append=-1))
     anchors, starts = chosen[changes[:-1]], positions[changes[:-1]]
     ends = positions[changes[1:] - 1] + windows.length
-    origins = bounds[bounds.searchsorted(anchors, "right") - 1]
 
     firsts, lasts = _periodic_runs(data, hashes.of(starts, ends), starts, ends)
-    kept = np.ones(len(anchors), bool)
-    kept[np.repeat(firsts + 1, lasts - firsts) + positions_within(lasts - firsts)] = False
-    listed = structs_of(
-        lead=leads[anchors].view(np.int64),
-        anchor=anchors - origins,
-        n_before=anchors - starts,
-        n_after=ends - anchors,
-    )
-    periodic = structs_of(start=(starts - origins)[firsts], end=(ends - origins)[lasts])
-    return structs_of(
-        anchors=lists_of(listed.filter(kept), anchors[kept].searchsorted(bounds)),
-        periodic=lists_of(periodic, anchors[firsts].searchsorted(bounds)),
-    )
+    found = np.vstack([leads[anchors].view(np.int64), np.stack([anchors, starts, ends]) + offset])
+    periodic = np.stack([starts[firsts], ends[lasts]]) + offset
+    return np.delete(found, ranges(firsts + 1, lasts + 1), axis=1), periodic
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -86,6 +86,11 @@ def positions_within(sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end (exclusive), one range after the other."""
+    return np.repeat(starts, ends - starts) + positions_within(ends - starts)
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The longest spans that the given ones cover, in order. Spans that touch become one."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -19,12 +19,20 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.anchors import ANCHORS, Windows, find_anchors
 from orderlake.llm.arrays import merge_spans, text_function, without_spans
-from orderlake.llm.documents import attach, identity, join_counted, store, task_count
+from orderlake.llm.documents import (
+    attach,
+    bind,
+    identity,
+    join_counted,
+    join_texts,
+    store,
+    task_count,
+)
 from orderlake.llm.suffix_sort import sort_strings
 
 Batches = Iterator[pa.RecordBatch]
@@ -69,18 +77,17 @@ def _suffixes(texts: DataFrame, anchored: DataFrame) -> DataFrame:
         .groupBy("document")
         .agg(F.collect_set(F.struct("anchor", "n_before", "n_after")).alias("anchors"))
     )
-    anchor, n_before = F.col("anchor"), F.col("n_before")
-    return (
-        texts.select(identity(), F.col("text").cast("binary"))
-        .join(store(wanted, "wanted-anchors"), "document")
-        .select("document", "text", F.inline("anchors"))
-        .select(
-            "document",
-            "anchor",
-            F.substring("text", anchor - n_before + 1, n_before).alias("before"),
-            F.substring("text", anchor + 1, F.col("n_after")).alias("suffix"),
+
+    def cut(text: Column, at: Column) -> Column:
+        return F.struct(
+            at.anchor.alias("anchor"),
+            F.substring(text, at.anchor - at.n_before + 1, at.n_before).alias("before"),
+            F.substring(text, at.anchor + 1, at.n_after).alias("suffix"),
         )
-    )
+
+    cuts = bind(F.col("text"), lambda text: F.transform("anchors", lambda at: cut(text, at)))
+    texts = texts.select(identity(), F.col("text").cast("binary"))
+    return join_texts(texts, store(wanted, "wanted-anchors")).select("document", F.inline(cuts))
 
 
 def _repeated_spans(suffixes: DataFrame, windows: Windows, bucket_suffixes: int) -> DataFrame:

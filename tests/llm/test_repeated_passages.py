@@ -76,6 +76,13 @@ def test_repeats_are_exact_across_the_boundaries_of_small_buckets(spark, size, b
     assert_matches_brute_force(spark, [*enumerate(texts), (120, "q")], size, bucket_suffixes)
 
 
+def test_texts_of_several_megabytes_lose_exactly_what_they_share(spark):
+    text = random.Random(0).randbytes(1_500_000).hex()
+    rows = [(1, f"<{text}>"), (2, f"({text[:2_000_000]}){text[2_000_000:]}"), (3, "-" * 2_000_000)]
+    result = remove_repeated_passages(documents(spark, rows)).select("doc_id", "kept")
+    assert dict(result.collect()) == {1: b"<>", 2: b"()", 3: b""}
+
+
 def test_a_periodic_text_has_few_anchors():
     found = find_anchors(Windows(400), [b"a" * 100_000, b"-=" * 50_000]).to_pylist()
     assert all(len(text["anchors"]) <= 3 and len(text["periodic"]) == 1 for text in found)
