@@ -1,10 +1,10 @@
 """Boilerplate lines, found as the templates of a fixed-depth parse tree (He et al., ICWS 2017).
 
-A line descends by its number of tokens and then by its leading tokens to a leaf. Tokens with a digit
-or an ``@`` are variable from the start. Within the leaf, a line's template keeps those of its fields
-that are most common there, and generalises the others:
+A line descends by its number of tokens and then by its leading tokens to a leaf. Tokens with a
+digit or an ``@`` are variable from the start. Within the leaf, a line's template keeps those of its
+fields that are most common there, and generalises the others:
 
-    Posted by Ada at 10:41 in the forum   ─►   Posted by <*> at <*> in the forum
+    Posted by Ada at 10:41 in the garden   ─►   Posted by <*> at <*> in the <*>
 
 The tree is never held in one place. Its nodes are keys of aggregations, so a leaf may be of any
 size, and the templates do not depend on the order of the lines.
@@ -32,9 +32,19 @@ from orderlake.llm.arrays import (
     structs_of,
     text_function,
 )
-from orderlake.llm.documents import attach, bind, identity, join_counted, store, with_text
+from orderlake.llm.documents import (
+    WORD,
+    attach,
+    bind,
+    identity,
+    join_counted,
+    join_texts,
+    store,
+    with_text,
+)
 
-VARIABLE = byte_class(b"0123456789@")
+VARIABLE_SIGNS = "0123456789@"
+VARIABLE = byte_class(VARIABLE_SIGNS.encode())
 PARSED_LINES = "array<struct<line: int, leaf: long, shape: long, fields: array<int>>>"
 
 
@@ -58,7 +68,9 @@ class TemplateRules:
     keep_first: bool = False
 
 
-def strip_recurring_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
+def strip_recurring_lines(
+    documents: DataFrame, rules: TemplateRules = TemplateRules()
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_lines``, ``n_removed``, ``removed_lines`` and remaining ``text``.
 
     Lines end at line feeds and are numbered from 0. Blank lines always stay. A null text has no
@@ -86,13 +98,48 @@ def drop_recurring_lines(documents: DataFrame, rules: TemplateRules = TemplateRu
     return rows.filter(found.isNull() | text.rlike(r"\S")).select(with_text(documents, text))
 
 
+def recurring_templates(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
+    """Each ``template`` that counts as boilerplate, with its ``n_documents`` and ``n_lines``.
+
+    It is written with ``<*>`` for every variable token, for people to review.
+    """
+    uses = _recurring_uses(documents, rules)
+    examples = (
+        uses.filter(F.col("document") == F.col("first"))
+        .groupBy("template", "document", "n_documents", "n_lines", "kept")
+        .agg(F.min("line").alias("line"))
+    )
+
+    def written(tokens: Column) -> Column:
+        size, parts = F.size(tokens), F.least(F.size(tokens), F.lit(rules.max_fields))
+
+        def shown(token: Column, at: Column) -> Column:
+            is_kept = F.array_contains("kept", (F.ceil((at + 1) * parts / size) - 1).cast("int"))
+            return F.when(is_kept & ~token.rlike(f"[{VARIABLE_SIGNS}]"), token).otherwise("<*>")
+
+        return F.array_join(F.transform(tokens, shown), " ")
+
+    texts = join_texts(documents.select(identity(), "text"), store(examples, "template-examples"))
+    tokens = F.regexp_extract_all(F.split("text", "\n")[F.col("line")], F.lit(WORD), 0)
+    return texts.select(bind(tokens, written).alias("template"), "n_documents", "n_lines")
+
+
 def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each ``document`` that has boilerplate, with the numbers of those ``lines``."""
+    uses = _recurring_uses(documents, rules)
+    if rules.keep_first:
+        uses = uses.filter(F.col("document") != F.col("first"))
+    numbers = F.sort_array(F.collect_set("line")).alias("lines")
+    return store(uses.groupBy("document").agg(numbers), "recurring-lines")
+
+
+def _recurring_uses(documents: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each line of a recurring ``template``, with that one's counts and ``first`` document."""
     parse = text_function(lambda texts: _parse(texts, rules), PARSED_LINES)
     lines = store(documents.select(identity(), F.inline(parse("text"))), "parsed-lines")
     templates = store(_templates(lines, rules), "line-templates")
     uses = join_counted(lines.select("shape", "document", "line"), templates, "shape", "n_lines")
-    uses = store(uses.select("template", "document", "line"), "template-uses")
+    uses = store(uses.select("template", "kept", "document", "line"), "template-uses")
     recurring = (
         uses.groupBy("template", "document")
         .count()
@@ -104,15 +151,11 @@ def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
         )
         .filter(F.col("n_documents") >= rules.min_documents)
     )
-    dropped = join_counted(uses, store(recurring, "recurring-templates"), "template", "n_lines")
-    if rules.keep_first:
-        dropped = dropped.filter(F.col("document") != F.col("first"))
-    by_document = dropped.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("lines"))
-    return store(by_document, "recurring-lines")
+    return join_counted(uses, store(recurring, "recurring-templates"), "template", "n_lines")
 
 
 def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``template`` and ``n_lines`` of each ``shape`` of line.
+    """For each ``shape`` of line: its ``n_lines``, its ``template`` and the fields ``kept`` in it.
 
     A template is no more frequent than its leaf or any of its fields, so shapes that fall short
     there are left out early.
@@ -135,13 +178,18 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         .filter(F.col("support") >= rules.min_documents)
     )
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("support"), "pos", "cell")))
-    constants = F.sort_array(F.slice("cells", 1, F.col("n_kept")))
+    constants = F.slice("cells", 1, F.col("n_kept"))
     return (
         join_counted(cells, store(common, "common-fields"), "cell", "support")
         .groupBy("shape", "n_lines", "n_kept")
-        .agg(ranked["cell"].alias("cells"))
+        .agg(ranked.alias("cells"))
         .filter(F.size("cells") >= F.col("n_kept"))
-        .select("shape", "n_lines", F.xxhash64(constants).alias("template"))
+        .select(
+            "shape",
+            "n_lines",
+            F.xxhash64(F.sort_array(constants["cell"])).alias("template"),
+            F.sort_array(constants["pos"]).alias("kept"),
+        )
     )
 
 

@@ -6,7 +6,12 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from orderlake.llm import documents as shared
-from orderlake.llm.line_templates import TemplateRules, drop_recurring_lines, strip_recurring_lines
+from orderlake.llm.line_templates import (
+    TemplateRules,
+    drop_recurring_lines,
+    recurring_templates,
+    strip_recurring_lines,
+)
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import assert_keeps_columns, documents, odd_rows, prose
 
@@ -58,6 +63,10 @@ def test_templates_with_variable_fields_go_and_prose_stays(spark):
         *((n, (0, 3)) for n in range(6)),
         (9, ()),
     }
+    assert rows_of(recurring_templates(documents(spark, rows))) == [
+        ("Page <*> of <*>", 6, 6),
+        ("Posted by <*> at <*> in the <*>", 6, 6),
+    ]
 
 
 def test_a_crowded_leaf_and_odd_rows_match_brute_force(spark, monkeypatch):
