@@ -1,7 +1,7 @@
 """A generalised additive classifier with pairwise interactions (Lou et al., KDD 2013).
 
-The log-odds are a sum of lookup tables, each over the bins of one feature or of two. Boosting visits
-the tables in turn, and each time adds a small step along a shallow tree on that table's own bins.
+The log-odds are a sum of lookup tables, each over the bins of one feature or of two. Boosting
+visits the tables in turn, and adds to each a small step along a shallow tree on its own bins.
 """
 
 from dataclasses import dataclass
@@ -69,7 +69,8 @@ def fit_additive_model(
     edges = [_edges(column, boosting.bins) for column in values.T]
     singles = [_blank_term(edges, (feature,)) for feature in range(len(edges))]
     model = _boost(model, singles, values, labels, boosting)
-    return _boost(model, _strongest_pairs(model, values, labels, boosting), values, labels, boosting)
+    pairs = _strongest_pairs(model, values, labels, boosting)
+    return _boost(model, pairs, values, labels, boosting)
 
 
 def _edges(column: np.ndarray, n_bins: int) -> np.ndarray:
@@ -103,7 +104,11 @@ def _strongest_pairs(
 
 
 def _boost(
-    model: AdditiveModel, terms: list[Term], values: np.ndarray, labels: np.ndarray, boosting: Boosting
+    model: AdditiveModel,
+    terms: list[Term],
+    values: np.ndarray,
+    labels: np.ndarray,
+    boosting: Boosting,
 ) -> AdditiveModel:
     """Fill the tables of ``terms`` in cycles, and add them to the model."""
     log_odds, cells = model.log_odds(values), [term.cells(values) for term in terms]

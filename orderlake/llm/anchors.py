@@ -1,8 +1,8 @@
 """Choosing the suffixes that a sparse suffix array needs in order to find every repeated window.
 
 A window's *anchor* is the start of its *lead*: the stretch of fixed length inside it with the least
-hash (a minimizer; Roberts et al., Bioinformatics 2004). That depends on the window's bytes alone, so
-equal windows have their anchors at the same place, and neighbouring windows mostly share one.
+hash (a minimizer; Roberts et al., Bioinformatics 2004). That depends on the window's bytes alone,
+so equal windows have their anchors at the same place, and neighbouring windows mostly share one.
 """
 
 from dataclasses import dataclass
@@ -80,8 +80,8 @@ def _scan(
     data = data[offset : offset + PORTION_BYTES + windows.length]
     hashes = RollingHash(data)
     leads = hashes.of(slice(None, -windows.lead), slice(windows.lead, None))
-    low, high = np.clip([bounds[:-1] - offset, bounds[1:] - windows.length - offset], 0, PORTION_BYTES)
-    positions = ranges(low, np.maximum(high, low))
+    low = np.clip(bounds[:-1] - offset, 0, PORTION_BYTES)
+    positions = ranges(low, np.clip(bounds[1:] - windows.length - offset, low, PORTION_BYTES))
     chosen = _leftmost_minima(leads, windows.slack + 1)[positions]
     changes = np.flatnonzero(np.diff(chosen, prepend=-1, append=-1))
     anchors, starts = chosen[changes[:-1]], positions[changes[:-1]]

@@ -124,7 +124,7 @@ class _WindowSet(NamedTuple):
 def _inspect(
     documents: DataFrame, benchmark: DataFrame, window_words: int, broadcast_bytes: int
 ) -> tuple[DataFrame, Column]:
-    """The documents with their findings. The last scan adds its hits to those of all earlier ones."""
+    """The documents with their findings. The last scan adds its hits to those of the others."""
     *others, last = _broadcast_windows(benchmark, window_words, broadcast_bytes)
     rows, earlier = documents, F.lit(None).cast(HITS)
     if others:

@@ -49,7 +49,7 @@ def own_columns(documents: DataFrame) -> list[Column]:
 
 
 def with_text(documents: DataFrame, text: Column) -> list[Column]:
-    """The columns of ``documents`` with a new ``text``, and ``n_chars`` to match if there is one."""
+    """The columns of ``documents`` with a new ``text``, and any ``n_chars`` to match it."""
     changed = {"text": text.alias("text"), "n_chars": F.length(text).cast("long").alias("n_chars")}
     return list(map(changed.get, documents.columns, own_columns(documents)))
 

@@ -75,7 +75,7 @@ class PretokenizingEncoder:
 
 
 class SentencePieceEncoder:
-    """A ``sentencepiece`` model. Two characters that adjoin in none of its pieces form a barrier."""
+    """A ``sentencepiece`` model. Two characters that adjoin in no piece form a barrier."""
 
     def __init__(self, vocabulary: bytes):
         from sentencepiece import SentencePieceProcessor

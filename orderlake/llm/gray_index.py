@@ -20,14 +20,15 @@ FRONTIER = 1 << 16
 
 def gray_rank(code: Column) -> Column:
     """The position of a code in the Gray sequence: each bit is the parity of those down to it."""
-    shifts = F.lit([1, 2, 4, 8, 16, 32])
-    return F.aggregate(
-        shifts, code, lambda rank, by: rank.bitwiseXOR(F.call_function("shiftrightunsigned", rank, by))
-    )
+
+    def fold(rank: Column, shift: Column) -> Column:
+        return rank.bitwiseXOR(F.call_function("shiftrightunsigned", rank, shift))
+
+    return F.aggregate(F.lit([1, 2, 4, 8, 16, 32]), code, fold)
 
 
 class GrayIndex:
-    """The tree over leaves in Gray order. A leaf fixes the bits of its pattern that its mask has."""
+    """The tree over leaves in Gray order. A leaf fixes the masked bits of its pattern."""
 
     def __init__(self, patterns: np.ndarray, masks: np.ndarray | None = None):
         masks = np.full(len(patterns), ALL_BITS) if masks is None else masks
@@ -43,7 +44,7 @@ class GrayIndex:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of all codes and leaves that differ in at most ``max_distance`` bits.
 
-        They must also agree in their leading ``equal_bits``. Pairs come in portions of bounded size.
+        They must also agree in their leading ``equal_bits``. Pairs come in bounded portions.
         """
         lead = ~(ALL_BITS >> equal_bits)
         at_root = np.zeros(len(codes), np.int64)

@@ -52,7 +52,7 @@ def hamming_links(
 def _shards(fingerprints: DataFrame, turns: list[int], shard_size: int) -> DataFrame:
     n_codes = fingerprints.count() * len(turns)
     n_shards = min(task_count(fingerprints.sparkSession, n_codes, shard_size), MAX_SHARDS)
-    turned = F.expr(f"shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, {BITS} - turn)")
+    turned = F.expr(f"(fingerprint << turn) | (fingerprint >>> ({BITS} - turn))")
     return (
         fingerprints.select("fingerprint", F.explode(F.lit(turns)).alias("turn"))
         .select("turn", turned.alias("code"), gray_rank(turned).alias("rank"))
@@ -81,7 +81,9 @@ def _pack(batches: Batches) -> Batches:
         )
 
 
-def _route(roots: dict[str, np.ndarray], max_distance: int, block: int, batches: Batches) -> Batches:
+def _route(
+    roots: dict[str, np.ndarray], max_distance: int, block: int, batches: Batches
+) -> Batches:
     """Send each code to its own and all later shards that the upper tree cannot rule out."""
     trees = {}
     for turn in np.unique(roots["turn"]):

@@ -151,7 +151,7 @@ def _examples(labelled: DataFrame, training: Training) -> tuple[list[str], np.nd
 
 
 def _drawn_subwords(text: bytes) -> bytes | None:
-    """The subwords of random words, word after word, so that any first few are like a short text."""
+    """The subwords of random words, word after word, so that the first are like a short text."""
     words, drawn = text.split(), np.empty(0, np.int32)
     random = np.random.default_rng(len(text))
     for number in random.permutation(len(words)):

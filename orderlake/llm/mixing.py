@@ -47,8 +47,8 @@ def allot(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFra
     """For each row, how many ``copies`` the mix takes and how many words that is (``taken``).
 
     Also returns ``doc_id``, ``source``, the row's words (``size``, 0 for null), and its source's
-    ``source_size`` and ``target``. A source misses its target by at most half of one document, where
-    repeated rows are taken or left together.
+    ``source_size`` and ``target``. A source misses its target by at most half of one document,
+    where repeated rows are taken or left together.
 
     ``weights`` has a ``source`` and a ``weight``. Null is a source like any other. Weights that are
     listed twice add up, and a source without a positive weight gives nothing. If the budget exceeds

@@ -94,7 +94,7 @@ def find_mentions(texts: DataFrame, context_chars: int, kinds: Sequence[Kind] =
 
 
 def cut_at(text: Column, pattern: str) -> Column:
-    """Each ``match`` with its ``number``, and the texts ``before`` and ``after`` it up to the next."""
+    """Each ``match`` with its ``number``, and the unmatched texts ``before`` and ``after`` it."""
 
     def pieces(gaps: Column, matches: Column) -> Column:
         return F.transform(

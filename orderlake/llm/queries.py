@@ -82,7 +82,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, by a model that has not seen the ``held_out`` fifth of the labels."""
+    """Each document's quality, learned without the ``held_out`` fifth of the labels."""
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = _in_fold(0, of=5)
     model = train_quality_model(documents, labels.filter(~held_out))
@@ -105,7 +105,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds personal data or words that reveal it, and its text without them."""
+    """Where each document holds personal data or words that reveal it, and its safe text."""
 
     def of_kind(name: str) -> Column:
         return F.filter("spans", lambda span: span["kind"] == name)

@@ -4,12 +4,12 @@ The suffix array is sparse and never in one place:
 
 1. Each window has one anchor, and only suffixes at anchors whose leading bytes recur are kept,
    together with the bytes before them that their windows reach.
-2. Splitters, which Spark's range partitioner samples, cut the suffixes into buckets by their leading
-   bytes. Ties are split by position, so buckets are even however often a passage occurs.
+2. Splitters, which Spark's range partitioner samples, cut the suffixes into buckets by their
+   leading bytes. Ties are split by position, so buckets are even however often a passage occurs.
 3. A bucket is sorted by multikey quicksort, by the suffixes and by what precedes them. Common
    prefixes of neighbours then tell exactly which windows are equal.
-4. A window can have a twin in another bucket only if it runs along its bucket's first or last suffix.
-   One witness of each such window is compared across the boundaries.
+4. A window can have a twin in another bucket only if it runs along its bucket's first or last
+   suffix. One witness of each such window is compared across the boundaries.
 
 Hashes only choose what to compare. Whatever is removed was found equal in its bytes.
 """
@@ -62,8 +62,8 @@ def remove_repeated_passages(
     spans = _repeated_spans(suffixes, windows, bucket_suffixes).unionByName(
         anchored.select("document", F.inline("periodic"))
     )
-    by_document = spans.groupBy("document").agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    rows, repeated = attach(texts, by_document)
+    all_spans = F.collect_set(F.array("start", "end")).alias("spans")
+    rows, repeated = attach(texts, spans.groupBy("document").agg(all_spans))
     remainder = text_function(_remainders, REMAINDER)("text", repeated["spans"])
     return rows.select("doc_id", remainder.alias("remainder")).select("doc_id", "remainder.*")
 

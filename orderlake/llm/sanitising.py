@@ -37,7 +37,8 @@ class Disclosure:
     """When a term gives too much away.
 
     Attributes:
-        generalise_at: From this disclosure on, a term becomes ``[NAME]``, ``[NUMBER]`` or ``[WORD]``.
+        generalise_at: From this disclosure on, a term becomes ``[NAME]``, ``[NUMBER]`` or
+            ``[WORD]``.
         remove_at: From this disclosure on, it is removed without a trace.
         min_documents: In how many documents a term must stand near an entity to be judged at all.
         min_contexts: A term is always hidden in documents with personal data. It is hidden in all
@@ -58,8 +59,8 @@ def sanitise(
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``spans`` and its ``text`` with all of them hidden.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Spans are in order of
-    start and then of ``kinds``; revealing terms have the kind ``term`` and never overlap a match.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Spans are sorted by
+    start and then by ``kinds``; revealing terms have the kind ``term`` and never overlap a match.
     A match becomes its kind, as ``[EMAIL]``, and overlapping ones become the first. A null text has
     no spans and stays null. Repeated rows are all returned, and each counts as a document.
     """
@@ -93,7 +94,7 @@ def _terms(text: str) -> Column:
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, rules: Disclosure) -> DataFrame:
-    """Each ``term`` over the threshold, its highest ``disclosure``, and if it holds ``everywhere``."""
+    """Each revealing ``term``, its highest ``disclosure``, and if that holds ``everywhere``."""
     mentions = mentions.withColumn("entity", F.xxhash64("kind", "entity"))
     entities = (
         mentions.select("entity", "document", "n_rows")
@@ -163,7 +164,7 @@ def _term_spans(
 
 
 def _apart_from_matches(spans: DataFrame) -> DataFrame:
-    """Drop the terms that overlap a match, and tell each span how far earlier ones have ``covered``."""
+    """Drop the terms that overlap a match, and note how far earlier spans have ``covered``."""
     in_order = Window.partitionBy("document").orderBy("start", "rank")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy("document").orderBy(F.desc("start"), F.desc("rank"))

@@ -87,11 +87,12 @@ def _grouped(
     )
     distinct = store(distinct, "distinct-fingerprints")
     components = connected_components(hamming_links(distinct, max_distance))
-    linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    linked = store(linked, "linked-fingerprints")
+    components = components.withColumnRenamed("node", "fingerprint")
+    linked = store(distinct.join(components, "fingerprint", "left"), "linked-fingerprints")
     alone, together = linked.filter(F.isnull("least")), linked.filter(F.isnotnull("least"))
     firsts = together.groupBy("least", "size").agg(F.min("first").alias("first"))
-    together = join_counted(together.drop("first", "size"), store(firsts, "leaders"), "least", "size")
+    firsts = store(firsts, "leaders")
+    together = join_counted(together.drop("first", "size"), firsts, "least", "size")
     groups = alone.unionByName(together).select(
         "fingerprint", "n_rows", F.col("first.document").alias("leader")
     )

@@ -1,4 +1,4 @@
-"""Sorting the byte strings of one bucket by multikey quicksort (Bentley and Sedgewick, SODA 1997)."""
+"""Sorting byte strings by multikey quicksort (Bentley and Sedgewick, SODA 1997)."""
 
 from collections.abc import Sequence
 

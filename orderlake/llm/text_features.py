@@ -42,7 +42,7 @@ FEATURE_NAMES = (
 
 
 def text_features(texts: list[bytes]) -> np.ndarray:
-    """One row for each whole text, in the order of ``FEATURE_NAMES``. An empty text is all zeros."""
+    """One row for each text, in the order of ``FEATURE_NAMES``. An empty text is all zeros."""
     return np.array([_features(text) for text in texts]).reshape(len(texts), len(FEATURE_NAMES))
 
 

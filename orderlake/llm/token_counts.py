@@ -1,9 +1,9 @@
 """Exact token counts for texts of any length, by overlap resynchronisation.
 
 A tokenizer needs many times a text's size in memory, and cutting the text changes the tokens at the
-cut. Long texts are therefore encoded in overlapping chunks. Two chunks are spliced at a barrier that
-both have, away from both cuts, with the same tokens up to the next barrier. From such a point on,
-the later chunk is in step with the whole text. Where an overlap has none, it is doubled.
+cut. Long texts are therefore encoded in overlapping chunks. Two chunks are spliced at a barrier
+that both have, away from both cuts, with the same tokens up to the next barrier. From such a point
+on, the later chunk is in step with the whole text. Where an overlap has none, it is doubled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,7 +31,7 @@ def count_tokens(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``. A null text has none of either.
 
-    ``tokenizer_path`` names a ``.json`` file of ``tokenizers`` or a ``.model`` of ``sentencepiece``,
+    ``tokenizer_path`` names a ``.json`` of ``tokenizers`` or a ``.model`` of ``sentencepiece``,
     as a local path or a URI. Its content travels with the tasks. No begin or end tokens are added,
     and special strings within a text count as the library counts them.
     """
@@ -90,7 +90,7 @@ class _Chunk(NamedTuple):
     encoding: Encoding
 
     def segments(self, low: int, high: int) -> dict[tuple, int]:
-        """The runs of tokens from barrier to barrier within a span of the text, and their places."""
+        """The places of the runs of tokens from barrier to barrier within a span of the text."""
         ids, spans, barriers = self.encoding
         found = {}
         for first, end in zip(barriers, barriers[1:], strict=False):
@@ -101,7 +101,7 @@ class _Chunk(NamedTuple):
 
 
 def _splice_point(left: _Chunk, done: int, right: _Chunk, margin: int) -> tuple[int, int] | None:
-    """The place in each chunk of a segment that both have, after the ``done`` tokens of the left."""
+    """The place in each chunk of a segment that both have, past the left's ``done`` tokens."""
     overlap = right.start + margin, left.end - margin
     theirs = right.segments(*overlap)
     for segment, place in left.segments(*overlap).items():

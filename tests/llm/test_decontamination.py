@@ -45,8 +45,8 @@ def test_findings_match_brute_force_in_one_broadcast_or_several(spark, broadcast
     rng = random.Random(0)
 
     def excerpt() -> str:
-        words = (rng.choice(ITEMS)[1] or "").split()
-        return rng.choice([" ", ",\n", " -- "]).join(words[rng.choice([0, 0, 3]) :][: rng.randint(8, 20)])
+        words = (rng.choice(ITEMS)[1] or "").split()[rng.choice([0, 0, 3]) :]
+        return rng.choice([" ", ",\n", " -- "]).join(words[: rng.randint(8, 20)])
 
     rows = [(n, f"{excerpt()} {prose(n + 50, rng.randint(0, 2))} {excerpt()}") for n in range(60)]
     rows += [(60, "why oh"), (61, "why"), *odd_rows()]
@@ -56,7 +56,8 @@ def test_findings_match_brute_force_in_one_broadcast_or_several(spark, broadcast
 
 def test_a_window_with_only_the_same_hash_is_no_hit(spark):
     # A Thue-Morse word and its complement collide under every polynomial hash modulo 2^64.
-    word, complement = ("".join(pair[n.bit_count() % 2] for n in range(4096)) for pair in ("ab", "ba"))
+    word = "".join("ab"[n.bit_count() % 2] for n in range(4096))
+    complement = word.translate(str.maketrans("ab", "ba"))
     given = documents(spark, [(1, word), (2, complement)])
     assert column_of(drop_contaminated(given, benchmark(spark, [(1, word)])), "doc_id") == [2]
 

@@ -11,7 +11,7 @@ def test_a_crowded_key_is_joined_without_landing_in_one_task(spark, like_a_clust
     table = documents.store(rows.groupBy("key").count().filter("key != 7"), "test")
     joined = documents.join_counted(rows, table, "key", "count")
     assert rows_of(joined) == rows_of(rows.join(table, "key"))
-    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
+    assert max(column_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 1500
 
 
 def test_a_sieve_lets_every_wanted_row_through_and_few_others(spark, monkeypatch):

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from orderlake.llm.language_id import Training, identify_languages, train_language_model
 from tests.compare import rows_of
@@ -24,7 +23,7 @@ def model(spark):
 
 def judged(model, texts):
     guesses = texts.select("lang", model.predict("text").alias("p")).select("lang", "p.*")
-    return guesses.withColumn("right", (F.col("best_guess") == F.col("lang")).cast("int")).toPandas()
+    return guesses.withColumn("right", (guesses.best_guess == guesses.lang).cast("int")).toPandas()
 
 
 def test_unseen_texts_get_their_language(spark, model):

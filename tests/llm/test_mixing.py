@@ -62,7 +62,8 @@ def test_odd_rows_come_near_their_targets_and_reruns_agree(spark):
     targets = sum(own[0].target for own in by_source.values())
     assert targets == pytest.approx(1.5 * sum(size for _, size in sizes))
     for own in by_source.values():
-        assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2
+        missed = abs(sum(row.taken for row in own) - own[0].target)
+        assert missed <= max(row.size for row in own) / 2
         assert all(row.taken <= 2 * row.size for row in own)
 
     result = mix_sources(given.repartition(5), shares)

@@ -13,6 +13,8 @@ from orderlake.llm.suffix_sort import sort_strings
 from tests.compare import in_order
 from tests.llm.corpus import documents, odd_rows, prose
 
+STRINGS = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"a" * 8])).map(b"".join)
+
 
 def plain_removal(rows: list[tuple], size: int) -> list[tuple]:
     def windows(text: bytes) -> list[bytes]:
@@ -38,7 +40,7 @@ def assert_matches_brute_force(spark, rows: list[tuple], size: int, bucket_suffi
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"a" * 8])).map(b"".join), min_size=1))
+@given(st.lists(STRINGS, min_size=1))
 def test_strings_are_sorted_with_their_common_prefixes(strings):
     order, shared = sort_strings(strings)
     expected = sorted(strings)

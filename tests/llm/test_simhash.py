@@ -62,7 +62,7 @@ def corpus() -> list[tuple]:
 def test_gray_rank_inverts_the_gray_code(spark):
     ranks = [0, 1, 2, 3, 1000, (1 << 63) - 1, 1 << 63, WHOLE]
     codes = local_frame(spark, [(signed(n ^ n >> 1),) for n in ranks], "code long")
-    assert [row[0] for row in codes.select(gray_rank(codes.code)).collect()] == [*map(signed, ranks)]
+    assert codes.select(gray_rank(codes.code)).collect() == [(signed(n),) for n in ranks]
 
 
 @pytest.mark.parametrize("distance", [0, 2, 5])

@@ -60,7 +60,8 @@ def test_prose_is_spliced_often_and_a_giant_word_widens_the_overlap(name):
 def test_counts_equal_the_librarys_on_odd_rows(spark, name):
     rows, whole = [*odd_rows(), (1, "a<|endoftext|>b")], library(name)
     expected = [(n, len((text or "").encode()), len(whole(text or ""))) for n, text in rows]
-    assert rows_of(count_tokens(documents(spark, rows), path_of(name).as_uri())) == in_order(expected)
+    counts = count_tokens(documents(spark, rows), path_of(name).as_uri())
+    assert rows_of(counts) == in_order(expected)
 
 
 def test_an_unknown_kind_of_tokenizer_is_refused(spark):
