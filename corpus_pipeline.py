@@ -2,8 +2,8 @@
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
-``TABLES`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes all that the
-one before it kept, and its result is stored in the shared folder before the next one starts.
+``TABLES`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes all that
+the one before it kept, and its result is stored in the shared folder before the next one starts.
 """
 
 import argparse
