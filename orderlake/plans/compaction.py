@@ -33,7 +33,7 @@ def compact(table: VersionedTable, small_bytes: int = SMALL_FILE_BYTES) -> DataF
     each ``partition`` with its ``files_before`` and ``files_after``.
     """
     before = after = _file_sizes(table)
-    # Merged files can turn out small again. Each round makes fewer of them, and a single one ends it.
+    # Merged files can turn out small again. Each round makes fewer, and a single one ends it.
     while untidy := _untidy_partitions(after, small_bytes):
         _merge(table, untidy, small_bytes)
         after = _file_sizes(table)

@@ -58,7 +58,8 @@ def list_files(spark: SparkSession, uri: str) -> list[StoredFile]:
             if status.isDirectory():
                 pending.append((f"{prefix}{name}/", path))
             else:
-                files.append(StoredFile(prefix + name, status.getLen(), status.getModificationTime()))
+                size, modified = status.getLen(), status.getModificationTime()
+                files.append(StoredFile(prefix + name, size, modified))
     return sorted(files)
 
 

@@ -31,10 +31,10 @@ def ingest_new_files(
     interval: str | None = None,
     run_id: str = "",
 ) -> StreamingQuery:
-    """Start cleaning the days that get new files.
+    """Start cleaning the days that get new files, noting their verdicts under ``run_id``.
 
     A file that is replaced under its old name, or that holds only a header, goes unnoticed here;
-    :func:`~orderlake.plans.recleaning.reclean_changed` finds it. Verdicts are noted under ``run_id``.
+    :func:`~orderlake.plans.recleaning.reclean_changed` finds it.
     """
 
     def clean_touched_days(batch: DataFrame, batch_id: int, root: str) -> None:

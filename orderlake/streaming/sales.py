@@ -110,7 +110,9 @@ def hourly_totals(spark: SparkSession, root: str) -> VersionedTable:
     return _totals(spark, f"{root}/hourly", HOURLY_SCHEMA, ("hour_start", "store_id"))
 
 
-def _totals(spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]) -> VersionedTable:
+def _totals(
+    spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]
+) -> VersionedTable:
     """A table in which all columns but the ``keys`` are sums."""
 
     def add_up(rows: DataFrame) -> DataFrame:

@@ -156,7 +156,8 @@ def test_a_row_counts_under_each_rule_that_it_breaks(expect):
 
 def test_only_a_later_valid_copy_is_a_recovery(expect):
     later = LANDED + timedelta(seconds=2) - TICK
-    rows = raw(*(Order(name, quantity=0) for name in "aabc"), Order("b")) + raw(Order("a"), at=later)
+    rows = raw(*(Order(name, quantity=0) for name in "aabc"), Order("b"))
+    rows += raw(Order("a"), at=later)
     expected = [
         ("a", 2, LANDED, later, "recovered", 1),
         ("b", 1, LANDED, LANDED, "already_accepted", None),
@@ -175,7 +176,8 @@ def test_the_audit_allows_an_amount_to_be_one_cent_off(expect):
         (MON, "b", "amount mismatch; name mismatch"),
         (MON, "c", "bad order_ts; bad unit_price; unusable amount; unknown product"),
     ]
-    expect(feed_quality.extended_rule_audit, expected, processed_orders=rows, product_catalog=CATALOG)
+    tables = {"processed_orders": rows, "product_catalog": CATALOG}
+    expect(feed_quality.extended_rule_audit, expected, **tables)
 
 
 def test_copies_conflict_if_null_meets_a_value_but_not_if_nan_meets_nan(expect):
@@ -251,7 +253,10 @@ def test_the_lower_price_wins_a_tie_and_one_that_returns_starts_a_new_period(exp
 
 def test_doubling_the_price_and_selling_a_quarter_is_an_elasticity_of_minus_two(expect):
     sold = [(1.0, 64), (2.0, 16), (4.0, 4), (8.0, 1), (1.0, 64)]
-    rows = [Order("a", quantity=q, unit_price=p, batch_date=day(n)) for n, (p, q) in enumerate(sold)]
+    rows = [
+        Order("a", quantity=units, unit_price=price, batch_date=day(n))
+        for n, (price, units) in enumerate(sold)
+    ]
     rows += [row._replace(order_id="b", product_id="four days") for row in rows[:4]]
     expect(products.price_elasticity, [("P1", 5, -2.0, log(64))], processed_orders=rows)
 
