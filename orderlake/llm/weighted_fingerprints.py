@@ -21,7 +21,10 @@ KEY_HORIZON = 23.0
 
 
 def weighted_fingerprints(
-    documents: DataFrame, keys: Sequence[str] = ("doc_id",), n_samples: int = N_SAMPLES, seed: int = 0
+    documents: DataFrame,
+    keys: Sequence[str] = ("doc_id",),
+    n_samples: int = N_SAMPLES,
+    seed: int = 0,
 ) -> DataFrame:
     """The ``keys`` and the ``fingerprint`` of each text: ``n_samples`` times 8 hex digits.
 
@@ -38,7 +41,7 @@ def weighted_fingerprints(
     ).select(*group, F.inline_outer("terms"))
     # A key is a function of its term and step alone, so it can stand for them.
     winners = _sampling_keys(terms, n_samples, seed).groupBy(*group, "sample").agg(
-        F.shiftrightunsigned(F.xxhash64(F.min("log_key")), 32).alias("winner")
+        F.shiftrightunsigned(F.xxhash64(F.min("sampling_key")), 32).alias("winner")
     )
     digits = F.transform(
         F.sequence(F.lit(0), F.lit(n_samples - 1)),
@@ -93,11 +96,14 @@ def _weighted_terms(text: Column) -> Column:
 
 
 def _sampling_keys(terms: DataFrame, n_samples: int, seed: int) -> DataFrame:
-    """The ``log_key`` of each term in each ``sample``; the least one wins.
+    """The ``sampling_key`` of each term that can win a ``sample``; the least one does.
 
-    With r and c from Gamma(2, 1) and a uniform offset, all fixed by term and sample, the step is
-    floor(ln(weight) / r + offset) and the key is c / exp(r * (step - offset + 1)). That is at least
-    (1 - exp(-c)) * exp(-r) / weight, which rules most terms out before any logarithm is taken.
+    Term and sample fix r and c from Gamma(2, 1) and a uniform offset. The weight lies in the step
+    t = floor(ln(weight) / r + offset), and the key is c / exp(r * (t - offset + 1)).
+
+    From four uniform numbers, r = -ln(u * v), c = -ln(x * y) and the offset is -ln(u) / r, which is
+    uniform and independent of r. The key is then c * v * (u * v)^t. In that form, most terms are
+    ruled out before any logarithm is taken.
     """
     salts = F.array(*(F.xxhash64(F.lit(seed), F.lit(sample)) for sample in range(n_samples)))
 
@@ -106,13 +112,18 @@ def _sampling_keys(terms: DataFrame, n_samples: int, seed: int) -> DataFrame:
         high, low = F.shiftrightunsigned(bits, 32), bits.bitwiseAND(0xFFFFFFFF)
         return (high + 0.5) * 2.0**-32, (low + 0.5) * 2.0**-32
 
-    # A Gamma(2, 1) variate is minus the logarithm of the product of two uniform ones.
-    exp_r, exp_c = (first * second for first, second in map(uniforms, (0, 1)))
-    weight, r, offset = F.col("weight"), F.col("r"), F.col("offset")
-    step = F.when(weight > 1, F.floor(F.log(weight) / r + offset)).otherwise(0)
+    weight, u, v, x, y, scale = map(F.col, ["weight", "u", "v", "x", "y", "scale"])
+    # The factor v * (u * v)^t for the steps 0 and 1, in which nearly all weights lie.
+    early = F.when(weight * v < 1, v).when(weight * v * u * v < 1, v * u * v)
+    late = v * F.pow(u * v, F.floor(F.log(u / weight) / F.log(u * v)))
+    least_key = 2 * (1 - x * y) / (1 + x * y) * F.coalesce(scale, u * v / weight)
+    key = F.when(least_key * F.col("total") < KEY_HORIZON, -F.log(x * y) * F.coalesce(scale, late))
+    if_any = F.when(F.isnotnull("candidate"), F.array("candidate"))
     return (
         terms.select("*", F.posexplode(salts).alias("sample", "salt"))
-        .filter((1 - exp_c) * exp_r * F.col("total") < weight * KEY_HORIZON)
-        .withColumns({"r": -F.log(exp_r), "c": -F.log(exp_c), "offset": uniforms(2)[0]})
-        .withColumn("log_key", F.log("c") - r * (step - offset + 1))
+        .withColumns(dict(zip("uvxy", [*uniforms(0), *uniforms(1)], strict=True)))
+        .withColumn("scale", early)
+        .withColumn("candidate", key)
+        # A filter would be pushed below the projections, and hash again for each use of a number.
+        .withColumn("sampling_key", F.explode(if_any))
     )
