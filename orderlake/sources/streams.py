@@ -6,7 +6,12 @@ from pyspark.sql.types import StructType
 
 from orderlake import storage
 from orderlake.schemas import ORDER_SCHEMA, with_dates
-from orderlake.sources.csv_files import csv_read_options, numbers_as_text, parse_numbers
+from orderlake.sources.csv_files import (
+    csv_read_options,
+    landed_name,
+    numbers_as_text,
+    parse_numbers,
+)
 from orderlake.sources.day_folders import FOLDER_COLUMN
 
 # Bounds the size of a micro-batch when a stream starts with a backlog.
@@ -16,11 +21,12 @@ OLDEST_FILE = "36500d"
 
 
 def stream_csv_days(spark: SparkSession, root: str, *, multiline: bool = False) -> DataFrame:
-    """The orders of each file that lands in a day folder, with their ``batch_date``."""
+    """The orders of each file that lands in a day folder, with ``batch_date`` and ``file``."""
     schema = with_dates(ORDER_SCHEMA, FOLDER_COLUMN)
     reader = _reader(spark, root, numbers_as_text(schema))
     cells = reader.options(**csv_read_options(multiline)).csv(root)
-    return parse_numbers(cells, schema).withColumnRenamed(FOLDER_COLUMN, "batch_date")
+    orders = parse_numbers(cells.withColumn("file", landed_name()), schema)
+    return orders.withColumnRenamed(FOLDER_COLUMN, "batch_date")
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -1,7 +1,7 @@
 """Cleaning each day as its files arrive.
 
-Deduplication and the gate concern a whole day, so a micro-batch only tells which days have new
-files. Those days are then cleaned again from all their files, which is safe to repeat.
+Deduplication and the gate concern a whole day, so the orders of a micro-batch are cleaned together
+with all earlier files of their days. That is safe to repeat.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import storage
-from orderlake.frames import distinct_days
 from orderlake.layout import Layout
 from orderlake.operators.dedup import dedup_by_key
 from orderlake.operators.gates import MAX_REJECT_RATE
 from orderlake.operators.validation import Rules
-from orderlake.plans.cleaning import backfill
+from orderlake.plans.cleaning import clean_arrivals
 from orderlake.sources.streams import stream_csv_days
 from orderlake.streaming.batches import start_batches
 
@@ -38,15 +37,14 @@ def ingest_new_files(
     """
 
     def clean_touched_days(batch: DataFrame, batch_id: int, root: str) -> None:
-        days = distinct_days(batch)
-        report = backfill(spark, layout, days, rules=rules, threshold=threshold)
+        report = clean_arrivals(spark, layout, batch, rules=rules, threshold=threshold)
         verdicts = report.withColumns(
             {"batch_id": F.lit(batch_id).cast("long"), "run_id": F.lit(run_id)}
         )
         verdicts.coalesce(1).write.mode("append").parquet(f"{root}/verdicts")
 
     arrivals = stream_csv_days(spark, layout.landing, multiline=layout.multiline)
-    return start_batches(arrivals.select("batch_date"), _root(layout), clean_touched_days, interval)
+    return start_batches(arrivals, _root(layout), clean_touched_days, interval)
 
 
 def ingest_report(spark: SparkSession, layout: Layout, run_id: str | None = None) -> DataFrame:

@@ -100,6 +100,13 @@ def test_a_file_that_arrives_with_an_old_time_stamp_is_not_skipped(spark, layout
     assert column_of(ingest_report(spark, layout), "batch_date") == [MON, TUE]
 
 
+def test_new_and_earlier_files_count_once_with_all_their_lines(spark, layout):
+    for number in (1, 2):
+        deliver(layout.landing, MON, ["a", "\t"], f"delivery {number}%.csv")
+        ingest_new_files(spark, layout).awaitTermination()
+        assert column_of(ingest_report(spark, layout), "total") == [2 * number]
+
+
 def test_routing_a_batch_twice_sends_each_row_once(spark, root):
     good, bad = Order("a"), Order("a", amount=None)
     for batch_id in (0, 0, 1):
