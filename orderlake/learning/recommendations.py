@@ -8,7 +8,6 @@ from orderlake.operators.ranking import first_rows
 from orderlake.reports.customers import customer_orders
 from orderlake.workspace import materialize
 
-# A rule needs this many customers behind it, and this share of its first product's buyers.
 MIN_CUSTOMERS = 3
 MIN_CONFIDENCE = 0.1
 # Imagined further buyers, which keep a rarely sold product from yielding confident rules.
@@ -19,12 +18,20 @@ POPULARITY_DAMPING = 0.25
 VETO = -(2**62)
 
 
-def recommend_products(history: DataFrame, n: int = 5) -> DataFrame:
+def recommend_products(
+    history: DataFrame,
+    n: int = 5,
+    min_customers: int = MIN_CUSTOMERS,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
     """For each customer, the ``n`` best products that they have not bought yet.
 
     Products rank by the summed weight of the rules that lead to them, then by popularity. Among a
     customer's number of products plus ``n`` best-sellers, ``n`` must be new to them, so that
     ranking is exact without scoring the whole catalog for everyone.
+
+    A rule needs ``min_customers`` who bought both its products, and they must be a share of
+    ``min_confidence`` of the first one's buyers. Lower floors give more and weaker rules.
     """
     purchases = (
         customer_orders(history)
@@ -33,7 +40,7 @@ def recommend_products(history: DataFrame, n: int = 5) -> DataFrame:
     )
     purchases = materialize(purchases.distinct(), "purchases")
     products = rank_items(purchases)
-    rules = materialize(_rules(purchases, products), "rules")
+    rules = materialize(_rules(purchases, products, min_customers, min_confidence), "rules")
 
     # Each purchase brings in one more best-seller, and a customer's first also the top ``n``.
     nth = F.row_number().over(Window.partitionBy("group").orderBy("item"))
@@ -55,7 +62,9 @@ def recommend_products(history: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def _rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
+def _rules(
+    purchases: DataFrame, products: DataFrame, min_customers: int, min_confidence: float
+) -> DataFrame:
     """From each ``item`` to the ``rank`` of a product that it implies, and to its own with a veto.
 
     Weights are whole numbers, so their sums are repeatable.
@@ -72,9 +81,9 @@ def _rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
         )
 
     return (
-        co_occurrences(purchases, products, MIN_CUSTOMERS)
+        co_occurrences(purchases, products, min_customers)
         .select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-        .filter(F.col("confidence") >= MIN_CONFIDENCE)
+        .filter(F.col("confidence") >= min_confidence)
         .join(products.withColumnRenamed("item", "implied"), "implied")
         .select("item", "rank", "weight")
         .unionByName(products.select("item", "rank", F.lit(VETO).alias("weight")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from orderlake.frames import distinct_days
-from orderlake.functions import is_any_day, order_key_date
+from orderlake.functions import filing_date, is_any_day, order_key_date
 from orderlake.models.sales import to_sales_contract
 from orderlake.operators.dedup import dedup_by_key
 from orderlake.operators.merge import INSERTED, KEPT, UPDATED, merge_rows
@@ -63,4 +63,4 @@ def upsert_orders(clean: DataFrame, table: VersionedTable, processed_at: Column)
 
 
 def _keyed(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("key_date", order_key_date("order_id"))
+    return lines.withColumn("key_date", filing_date(order_key_date("order_id")))
