@@ -64,7 +64,7 @@ def refresh_mart(sales: DataFrame, mart: VersionedTable) -> list[Day]:
         return []
     years = dict(_with_year(new_lines.select("order_date").distinct()).collect())
     touched = is_any_day("order_date", years)
-    if "order_year" in sales.columns:
+    if ("order_year", "date") in sales.dtypes:
         sales = sales.filter(is_any_day("order_year", years.values()))
     figures = _figures(sales.filter(touched), refreshed=True)
     mart.commit(
