@@ -4,6 +4,10 @@
 
 ``TABLES`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes all that
 the one before it kept, and its result is stored in the shared folder before the next one starts.
+
+In every stage, a null text is judged as an empty one, a null source is a source of its own, and
+further columns pass through unchanged. Repeated rows share one verdict until the near-duplicate
+stage keeps one of them. An empty table gives an empty result.
 """
 
 import argparse
