@@ -46,6 +46,11 @@ def test_equal_texts_have_equal_fingerprints_among_odd_rows(spark):
     assert all(len(bytes.fromhex(row.fingerprint)) == 64 for row in prints)
 
 
+def test_an_empty_table_has_no_fingerprints(spark):
+    prints = weighted_fingerprints(documents(spark, []))
+    assert (prints.columns, prints.collect()) == (["doc_id", "fingerprint"], [])
+
+
 def test_likeness_compares_sample_by_sample(spark):
     a, b = "0" * 8, "0" * 7 + "1"
     rows = [(a + b, a + b), (a + b, a + a), (a + b, b + a), (a + b, None)]
