@@ -40,22 +40,22 @@ def weighted_fingerprints(
         _weighted_terms(text_or_empty()).alias("terms"),
     ).select(*group, F.inline_outer("terms"))
     # A key is a function of its term and step alone, so it can stand for them.
-    winners = _sampling_keys(terms, n_samples, seed).groupBy(*group, "sample").agg(
-        F.shiftrightunsigned(F.xxhash64(F.min("sampling_key")), 32).alias("winner")
-    )
-    digits = F.transform(
-        F.sequence(F.lit(0), F.lit(n_samples - 1)),
-        lambda sample: F.lpad(
-            F.hex(F.zeroifnull(F.try_element_at("winners", sample))), SAMPLE_DIGITS, "0"
-        ),
-    )
+    winner = F.shiftrightunsigned(F.xxhash64(F.min("sampling_key")), 32)
+
+    def written(winners: Column) -> Column:
+        samples = F.sequence(F.lit(0), F.lit(n_samples - 1))
+        values = F.transform(samples, lambda at: F.zeroifnull(F.try_element_at(winners, at)))
+        digits = F.transform(values, lambda value: F.lpad(F.hex(value), SAMPLE_DIGITS, "0"))
+        return F.lower(F.array_join(digits, ""))
+
     return (
-        winners.groupBy(*group)
+        _sampling_keys(terms, n_samples, seed)
+        .groupBy(*group, "sample")
+        .agg(winner.alias("winner"))
+        .groupBy(*group)
         .agg(F.map_from_entries(F.collect_list(F.struct("sample", "winner"))).alias("winners"))
-        .select(
-            *(F.col(name).alias(key) for key, name in zip(keys, names, strict=True)),
-            F.when(F.isnotnull("winners"), F.lower(F.array_join(digits, ""))).alias("fingerprint"),
-        )
+        .select(*names, bind(F.col("winners"), written))
+        .toDF(*keys, "fingerprint")
     )
 
 
