@@ -20,6 +20,16 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROW_LIMIT else rows
 
 
+def narrow_to(rows: DataFrame, asked: DataFrame, keys: Sequence[str], n_asked: int) -> DataFrame:
+    """The ``rows`` whose ``keys`` are among those of the ``n_asked`` rows, and hardly any others.
+
+    If few are asked for, their hashes are broadcast, and the other rows never reach a shuffle.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = broadcast_if_small(asked.select(key_hash.alias("_key_hash")), n_asked)
+    return rows.join(hashes, key_hash == F.col("_key_hash"), "left_semi")
+
+
 def all_equal(left: str, right: str, columns: Sequence[str]) -> Column:
     """Whether two aliased frames or structs agree in all ``columns``."""
     return reduce(and_, (F.equal_null(f"{left}.{name}", f"{right}.{name}") for name in columns))

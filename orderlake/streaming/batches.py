@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions import is_any_day
-from orderlake.operators.joins import broadcast_if_small
+from orderlake.operators.joins import narrow_to
 from orderlake.sinks.versioned import VersionedTable
 
 LAST_BATCH = "last_batch"
@@ -54,8 +54,5 @@ def known_keys(table: VersionedTable, batch: DataFrame, keys: Sequence[str]) ->
     day = table.day_column
     sizes = dict(batch.groupBy(day).count().collect()) if table.days else {}
     days = table.days.intersection(sizes)
-    key_hash = F.xxhash64(*keys)
-    asked = batch.filter(is_any_day(day, days)).select(key_hash.alias("_key_hash"))
-    asked = broadcast_if_small(asked, sum(sizes[day] for day in days))
     stored = table.read(days).select(*dict.fromkeys([*keys, day]), F.lit(True).alias("known"))
-    return stored.join(asked, key_hash == F.col("_key_hash"), "left_semi")
+    return narrow_to(stored, batch.filter(is_any_day(day, days)), keys, sum(map(sizes.get, days)))

@@ -25,14 +25,13 @@ from orderlake.functions import (
     line_amount_exact,
     order_key_date,
 )
-from orderlake.models.marts import line_totals
+from orderlake.models.marts import COUNTED_KEY, mart_additions
 from orderlake.models.staging import stage_sales
 from orderlake.schemas import MART_KEYS, MART_SCHEMA, schema_of, with_dates
 from orderlake.sinks.versioned import VersionedTable
 from orderlake.streaming.batches import FOLD_AT, batch_mark, has_batch, known_keys, start_batches
 from orderlake.workspace import cached
 
-COUNTED_KEY = (*MART_KEYS, "order_id")
 COUNTED_SCHEMA = schema_of(
     order_date=DateType(), store_id=StringType(), order_id=StringType(), filed_on=DateType()
 )
@@ -64,13 +63,7 @@ def add_to_daily_mart(staged: DataFrame, batch_id: int, root: str) -> None:
     filed_on = F.coalesce(filing_date("order_date"), filing_date(order_key_date("order_id")))
     with cached(staged.withColumn("filed_on", filed_on)) as lines:
         known = known_keys(counted, lines.filter(F.isnotnull("order_id")), COUNTED_KEY)
-        is_new = F.isnotnull("order_id") & (F.count("known") == 0)
-        orders = (
-            lines.unionByName(known, allowMissingColumns=True)
-            .groupBy(COUNTED_SCHEMA.names)
-            .agg(is_new.cast("long").alias("orders"), *line_totals())
-        )
-        with cached(orders):
+        with cached(mart_additions(lines, known, "filed_on")) as orders:
             mart = daily_mart(spark, root)
             if not has_batch(mart, batch_id):
                 additions = orders.withColumn("month", filing_date("order_date", "month"))
