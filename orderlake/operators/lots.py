@@ -69,11 +69,14 @@ def gather_scattered_days(rows: DataFrame, column: str) -> DataFrame:
     """Like :func:`gather_days`, for rows that come straight from storage.
 
     Stored orders often lie in order of time. If a look at ``column`` shows that they would leave
-    few files and keep enough tasks busy as they are, they are not shuffled at all.
+    few files and keep enough tasks busy as they are, they are not shuffled at all. A scan that is
+    planned with too few tasks for that needs no look.
     """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * rows.rdd.getNumPartitions() <= cores:
+        return gather_days(rows, column)
     files = rows.select(F.spark_partition_id().alias("task"), column).distinct()
     counts = [F.count("*"), *map(F.approx_count_distinct, files.columns)]
     n_files, n_tasks, n_days = files.agg(*counts).first()
     few_files = n_files <= 2 * (n_tasks + n_days)
-    enough_tasks = 2 * n_tasks > rows.sparkSession.sparkContext.defaultParallelism
-    return rows if few_files and enough_tasks else gather_days(rows, column)
+    return rows if few_files and 2 * n_tasks > cores else gather_days(rows, column)
