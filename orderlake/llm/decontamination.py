@@ -5,13 +5,14 @@ scanned where they lie, and each hit is verified against the window's own words.
 ASCII letters, digits and non-ASCII characters, with A-Z read as a-z.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import (
@@ -31,6 +32,8 @@ from orderlake.workspace import unique_suffix
 WINDOW_WORDS = 10
 # Bytes of benchmark text in one broadcast, whose hash set is about five times as large.
 BROADCAST_BYTES = 16 << 20
+# Items are dealt into lots that fill a broadcast this far on average, so that few overflow.
+LOT_FILL = 0.9
 SCREEN_BITS = 22
 
 IN_WORD = byte_class(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(0x80, 0x100)))
@@ -84,6 +87,23 @@ def cut_contamination(
     return rows.select(with_text(documents, F.coalesce(found["remainder"].cast("string"), "text")))
 
 
+def benchmark_parts(benchmark: DataFrame, limit: int = BROADCAST_BYTES) -> list[DataFrame]:
+    """The items that have a text, in parts that exceed ``limit`` bytes by less than one item."""
+    items = benchmark.filter(F.isnotnull("text")).select(
+        F.col("item_id").cast("string"), F.col("text").cast("binary")
+    )
+    size = F.length("text") + F.zeroifnull(F.octet_length("item_id")) + 1
+    total = items.agg(F.sum(size)).first()[0] or 0
+    if total <= limit:
+        return [items]
+    lot = F.pmod(F.xxhash64("item_id", "text"), math.ceil(total / (LOT_FILL * limit)))
+    before = F.sum(size).over(Window.partitionBy(lot).orderBy("item_id", "text")) - size
+    part = F.concat_ws("-", lot, F.floor(before / limit))
+    dealt = store(items.distinct().withColumn("part", part), "benchmark-items")
+    names = sorted(dealt.select("part").distinct().collect())
+    return [dealt.filter(dealt.part == name).drop("part") for (name,) in names]
+
+
 class _Words:
     """The words of some texts, numbered across all of them."""
 
@@ -143,15 +163,8 @@ def _stored_hits(documents: DataFrame, windows: Broadcast) -> DataFrame:
 
 
 def _broadcast_windows(benchmark: DataFrame, window_words: int, limit: int) -> Iterator[Broadcast]:
-    """The hash sets of the items, dealt evenly into parts that come to at most ``limit`` bytes."""
-    items = benchmark.filter(F.isnotnull("text")).select(
-        F.col("item_id").cast("string"), F.col("text").cast("binary")
-    )
-    n_parts = 1 + (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // limit
-    if n_parts > 1:
-        items = store(items.distinct(), "benchmark-items")
-    for number in range(n_parts):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), n_parts) == number).toArrow()
+    for items in benchmark_parts(benchmark, limit):
+        part = items.toArrow()
         windows = _window_set(part["item_id"].to_pylist(), part["text"].to_pylist(), window_words)
         yield benchmark.sparkSession.sparkContext.broadcast(tuple(windows))
 

@@ -4,7 +4,12 @@ import re
 import pytest
 
 from orderlake.frames import local_frame
-from orderlake.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
+from orderlake.llm.decontamination import (
+    benchmark_parts,
+    cut_contamination,
+    drop_contaminated,
+    find_contamination,
+)
 from tests.compare import column_of, in_order, rows_of
 from tests.llm.corpus import assert_keeps_columns, documents, odd_rows, prose
 
@@ -54,6 +59,15 @@ def test_findings_match_brute_force_in_one_broadcast_or_several(spark, broadcast
     assert rows_of(found.drop("spans")) == in_order(plain_findings(*row) for row in rows)
 
 
+def test_no_part_of_a_large_benchmark_exceeds_the_limit_by_a_whole_item(spark):
+    items = [(n, f"{n:016d}") for n in range(100, 200)]
+    given = benchmark(spark, items + items[:5])
+    parts = [part.collect() for part in benchmark_parts(given, limit=100)]
+    # With its id and a separator, each item takes 20 bytes.
+    assert max(map(len, parts)) == 5
+    assert sorted(int(row.item_id) for part in parts for row in part) == list(range(100, 200))
+
+
 def test_a_window_with_only_the_same_hash_is_no_hit(spark):
     # A Thue-Morse word and its complement collide under every polynomial hash modulo 2^64.
     word = "".join("ab"[n.bit_count() % 2] for n in range(4096))
