@@ -75,6 +75,18 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def spread(documents: DataFrame) -> DataFrame:
+    """Stored documents as they are, or as a copy in more files if they would leave most cores idle.
+
+    One task reads a whole row group, so a few large ones cannot be shared out by splitting files.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    readers = documents.select(F.spark_partition_id()).distinct()
+    if 2 * len(documents.inputFiles()) >= cores or 2 * readers.count() >= cores:
+        return documents
+    return store(documents.repartition(cores), "spread-documents")
+
+
 def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
     """Join a stored ``table`` of one row per ``key``, whose ``count`` tells how many rows have it.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontamination import find_contamination
+from orderlake.llm.documents import spread
 from orderlake.llm.language_id import identify_languages, train_language_model
 from orderlake.llm.line_templates import strip_recurring_lines
 from orderlake.llm.mixing import allot, cyclic_weights
@@ -26,15 +27,20 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` of a folder, in enough parts for costly work on their texts."""
+    return spread(read_table(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near copies that it belongs to."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose templates recur across documents."""
-    return strip_recurring_lines(read_table(spark, data_dir, "documents"))
+    return strip_recurring_lines(read_documents(spark, data_dir))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +64,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the ``held_out`` quarter of them."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     held_out = _in_fold(2, of=4)
     model = train_language_model(documents.filter(~held_out))
     return identify_languages(documents, model).select(
@@ -72,7 +78,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all passages of 400 bytes that occur twice are removed."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -83,7 +89,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned without the ``held_out`` fifth of the labels."""
-    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    documents, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     held_out = _in_fold(0, of=5)
     model = train_quality_model(documents, labels.filter(~held_out))
     return score_quality(documents, model).select(
@@ -100,7 +106,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     The folder of the tokenizer defaults to the environment variable ``TOKENIZER_DIR``.
     """
     path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
-    counts = count_tokens(read_table(spark, data_dir, "documents"), path)
+    counts = count_tokens(read_documents(spark, data_dir), path)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -115,7 +121,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     matches = F.filter("spans", lambda span: span["kind"] != TERM_KIND)
-    return sanitise(read_table(spark, data_dir, "documents")).select(
+    return sanitise(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind.name)).cast("long").alias(f"n_{kind.name}") for kind in KINDS),
         F.sha2(listing(matches), 256).alias("base_sha256"),

@@ -20,3 +20,11 @@ def test_a_sieve_lets_every_wanted_row_through_and_few_others(spark, monkeypatch
     passed = set(column_of(documents.sift(rows, wanted, "id"), "id"))
     assert passed.issuperset(range(0, 20_000, 100)) and len(passed) < 2000
     assert documents.sift(rows, rows, "id") is rows
+
+
+def test_only_documents_that_few_tasks_could_read_are_copied(spark):
+    one_file, many_files = (documents.store(spark.range(0, 80, 1, n), "test") for n in (1, 8))
+    assert documents.spread(many_files) is many_files
+    copy = documents.spread(one_file)
+    assert rows_of(copy) == rows_of(one_file)
+    assert column_of(copy.groupBy(F.spark_partition_id()).count(), "count") == [10] * 8
