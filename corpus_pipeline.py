@@ -19,7 +19,7 @@ from orderlake.llm.documents import store
 from orderlake.llm.line_templates import TemplateRules, drop_recurring_lines
 from orderlake.llm.mixing import cyclic_weights, mix_sources
 from orderlake.llm.quality import drop_low_quality, train_quality_model
-from orderlake.llm.queries import SOURCE_WEIGHTS
+from orderlake.llm.queries import SOURCE_WEIGHTS, read_documents
 from orderlake.llm.simhash import drop_near_duplicates
 from orderlake.session import build_session
 from orderlake.sources.tables import read_table
@@ -65,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the ``documents`` in a folder of tables."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *earlier, (_, last) = STAGES
     for name, stage in earlier:
         docs = store(stage(spark, docs, sf_dir), name)
