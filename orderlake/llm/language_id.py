@@ -9,9 +9,10 @@ from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.frames import local_frame
 from orderlake.llm.arrays import text_function
 from orderlake.llm.documents import join_counted, store, uniform
 
@@ -31,6 +32,8 @@ BATCH_SIZE = 32
 LOOKUP_ROWS = 1 << 16
 
 PREDICTION = "language string, best_guess string, score double"
+SAVED_MODEL = """languages array<string>, embeddings array<float>, weights array<float>,
+    sharpness double, doubt double, threshold double"""
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,20 @@ class LanguageModel:
         scale = self.sharpness * n_subwords / (n_subwords + self.doubt)
         return _softmax(means.astype(np.float64) @ self.weights * scale)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder."""
+        learned = self.languages, self.embeddings.ravel(), self.weights.ravel()
+        row = *learned, self.sharpness, self.doubt, self.threshold
+        local_frame(spark, [row], SAVED_MODEL).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read a saved model, which gives the very same predictions."""
+        languages, embeddings, weights, *calibration = spark.read.parquet(path).first()
+        embeddings = np.array(embeddings, np.float32).reshape(1 << BUCKET_BITS, -1)
+        weights = np.array(weights, np.float32).reshape(embeddings.shape[1], len(languages))
+        return cls(tuple(languages), embeddings, weights, *calibration)
+
     def _predict(self, text: bytes) -> tuple[str, str, float]:
         subwords = hashed_subwords(text)
         if not (len(subwords) and self.languages):

@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.frames import local_frame
 from orderlake.llm.additive_model import AdditiveModel, Boosting, Term, fit_additive_model
 from orderlake.llm.arrays import text_function
 from orderlake.llm.documents import store, uniform
@@ -14,6 +15,9 @@ from orderlake.llm.text_features import FEATURE_NAMES, text_features
 MAX_EXAMPLES = 40_000
 THRESHOLD = 0.3
 
+SAVED_MODEL = """intercept double, terms array<struct<
+    features: array<string>, edges: array<array<double>>, log_odds: array<double>>>"""
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -31,6 +35,28 @@ class QualityModel:
             for term in self.classifier.terms
         }
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder."""
+        terms = [
+            (names, [cuts.tolist() for cuts in term.edges], term.table.ravel())
+            for names, term in self.tables().items()
+        ]
+        local_frame(spark, [(self.classifier.intercept, terms)], SAVED_MODEL).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """Read a saved model, which gives the very same scores."""
+        saved = spark.read.parquet(path).first()
+        terms = (
+            Term(
+                tuple(map(FEATURE_NAMES.index, term.features)),
+                tuple(map(np.array, term.edges)),
+                np.reshape(term.log_odds, [len(cuts) + 1 for cuts in term.edges]),
+            )
+            for term in saved.terms
+        )
+        return cls(AdditiveModel(saved.intercept, tuple(terms)))
+
 
 def train_quality_model(
     documents: DataFrame,

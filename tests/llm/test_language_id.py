@@ -1,7 +1,12 @@
 import numpy as np
 import pytest
 
-from orderlake.llm.language_id import Training, identify_languages, train_language_model
+from orderlake.llm.language_id import (
+    LanguageModel,
+    Training,
+    identify_languages,
+    train_language_model,
+)
 from tests.compare import rows_of
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
 
@@ -64,3 +69,10 @@ def test_a_model_without_examples_knows_no_language(spark):
     model = train_language_model(documents(spark, [], "lang string"))
     result = identify_languages(documents(spark, [(1, "word")]), model)
     assert rows_of(result) == [(1, "und", "und", 0.0)]
+
+
+def test_a_saved_model_gives_the_same_predictions(spark, model, tmp_path):
+    given = labelled(spark, range(1000, 1030), 2)
+    model.save(spark, f"{tmp_path}/model")
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model")
+    assert rows_of(identify_languages(given, loaded)) == rows_of(identify_languages(given, model))

@@ -3,9 +3,9 @@ import pytest
 
 from orderlake.frames import local_frame
 from orderlake.llm.additive_model import Boosting, fit_additive_model
-from orderlake.llm.quality import drop_low_quality, score_quality, train_quality_model
+from orderlake.llm.quality import QualityModel, drop_low_quality, score_quality, train_quality_model
 from orderlake.llm.text_features import FEATURE_NAMES, text_features
-from tests.compare import column_of
+from tests.compare import column_of, rows_of
 from tests.llm.corpus import assert_keeps_columns, documents, odd_rows, prose
 
 
@@ -73,3 +73,10 @@ def test_without_labels_every_text_scores_one_half(spark):
     given = documents(spark, odd_rows())
     scores = score_quality(given, train_quality_model(given, labels(spark, [])))
     assert set(column_of(scores, "score")) == {0.5}
+
+
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    given = documents(spark, [(n, page(n)) for n in range(1000, 1050)])
+    model.save(spark, f"{tmp_path}/model")
+    loaded = QualityModel.load(spark, f"{tmp_path}/model")
+    assert rows_of(score_quality(given, loaded)) == rows_of(score_quality(given, model))
