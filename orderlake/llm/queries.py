@@ -1,7 +1,8 @@
 """The operators with their production settings, ready to run on a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality) and
-``benchmark`` (item_id, text), each as ``<name>.parquet``.
+``benchmark`` (item_id, text), each as ``<name>.parquet``. Where SQL can state a result, the DuckDB
+statement that the tests compare it with stands beside the query.
 """
 
 import os
@@ -56,6 +57,34 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = r"""
+    WITH texts AS MATERIALIZED (
+        SELECT row_number() OVER () AS number, is_item, doc_id, item_id::VARCHAR AS item_id,
+               regexp_extract_all(
+                   translate(coalesce(text, ''),
+                             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                   '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+        FROM (SELECT false AS is_item, doc_id, text FROM documents
+              UNION ALL BY NAME SELECT true AS is_item, item_id, text FROM benchmark)),
+    widths AS (SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item),
+    phrases AS (
+        SELECT number, is_item, item_id, width, len(words) AS n_words, place,
+               array_to_string(words[place:place + width - 1], ' ') AS phrase
+        FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS place
+              FROM texts JOIN widths ON width BETWEEN 1 AND len(words))),
+    hits AS (
+        SELECT own.number, item.item_id, unnest(range(own.place, own.place + own.width)) AS place
+        FROM phrases own JOIN phrases item USING (phrase)
+        WHERE NOT own.is_item AND item.is_item AND item.width = least(item.n_words, 10))
+    SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+           n_hit > 0 AS contaminated
+    FROM (SELECT number, doc_id, len(words) AS n_words FROM texts WHERE NOT is_item)
+    LEFT JOIN hits USING (number)
+    GROUP BY number, doc_id, n_words
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     documents = read_table(spark, data_dir, "documents")
@@ -87,6 +116,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = """
+    WITH texts AS MATERIALIZED (
+        SELECT row_number() OVER () AS number, doc_id, encode(coalesce(text, '')) AS bytes
+        FROM documents),
+    windows AS (
+        SELECT number, place, md5_number(bytes[place + 1:place + 400]) AS digest
+        FROM (SELECT *, unnest(range(octet_length(bytes) - 399)) AS place FROM texts)),
+    stops AS (
+        SELECT number, place, true AS is_repeat FROM windows
+        QUALIFY count(*) OVER (PARTITION BY digest) > 1
+        UNION ALL SELECT number, octet_length(bytes), false FROM texts),
+    gaps AS (
+        SELECT *, lag(place + 400) OVER (PARTITION BY number ORDER BY place) AS covered
+        FROM stops QUALIFY covered IS NULL OR covered < place),
+    remainders AS (
+        SELECT doc_id, octet_length(bytes) AS n_bytes, count(*) FILTER (is_repeat) AS n_spans,
+               unhex(string_agg(hex(bytes[coalesce(covered, 0) + 1:place]), '' ORDER BY place))
+                   AS kept
+        FROM gaps JOIN texts USING (number)
+        GROUP BY number, doc_id, n_bytes)
+    SELECT doc_id, n_bytes, n_bytes - octet_length(kept) AS n_removed, n_spans,
+           sha256(kept) AS kept_sha256
+    FROM remainders
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned without the ``held_out`` fifth of the labels."""
     documents, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")

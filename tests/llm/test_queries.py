@@ -10,7 +10,7 @@ import corpus_pipeline
 from orderlake.llm import queries
 from orderlake.llm.documents import store
 from orderlake.sources.tables import read_table, table_path
-from tests.compare import in_order, rows_of
+from tests.compare import assert_matches_sql, in_order, rows_of
 from tests.llm.corpus import assert_keeps_columns, documents, odd_rows
 from tests.llm.test_repeated_passages import plain_removal
 from tests.llm.test_sanitising import PLAIN_KINDS, plain_spans
@@ -47,6 +47,18 @@ def test_empty_tables_give_empty_results(spark, no_documents, query):
     assert result.dtypes[0] == ("doc_id", "bigint") and result.collect() == []
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.benchmark_contamination, queries.BENCHMARK_CONTAMINATION_SQL),
+        (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+    ],
+    ids=["contamination", "passages"],
+)
+def test_a_query_on_the_sample_equals_its_statement(spark, small_dir, query, statement):
+    assert assert_matches_sql(query(spark, small_dir), statement, small_dir) > 0
+
+
 def test_repeated_passages_of_the_sample_match_brute_force(spark, small_dir, sample):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
