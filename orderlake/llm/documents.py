@@ -81,8 +81,10 @@ def spread(documents: DataFrame) -> DataFrame:
     One task reads a whole row group, so a few large ones cannot be shared out by splitting files.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
+    # Counted on the Java side, since fetching the names of a large corpus would take minutes.
+    n_files = len(documents._jdf.inputFiles())
     readers = documents.select(F.spark_partition_id()).distinct()
-    if 2 * len(documents.inputFiles()) >= cores or 2 * readers.count() >= cores:
+    if 2 * n_files >= cores or 2 * readers.count() >= cores:
         return documents
     return store(documents.repartition(cores), "spread-documents")
 
