@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlake.llm import queries
+from orderlake.llm.__main__ import QUERIES, main
 from orderlake.llm.documents import store
 from orderlake.sources.tables import read_table, table_path
 from tests.compare import assert_matches_sql, in_order, rows_of
@@ -15,18 +16,6 @@ from tests.llm.corpus import assert_keeps_columns, documents, odd_rows
 from tests.llm.test_repeated_passages import plain_removal
 from tests.llm.test_sanitising import PLAIN_KINDS, plain_spans
 
-QUERIES = [
-    queries.near_duplicates,
-    queries.boilerplate_lines,
-    queries.benchmark_contamination,
-    queries.source_mix,
-    queries.document_languages,
-    queries.repeated_passages,
-    queries.quality_scores,
-    queries.token_counts,
-    queries.personal_data,
-]
-
 
 @pytest.fixture(scope="module")
 def no_documents(spark, small_dir, tmp_path_factory) -> str:
@@ -76,6 +65,12 @@ def test_personal_data_of_the_sample_matches_the_plain_patterns(spark, small_dir
     assert found == [(doc_id, *digest(plain_spans(text))) for doc_id, text in sample]
 
 
+def test_the_command_line_stores_a_result(spark, small_dir, tmp_path):
+    main(["benchmark_contamination", small_dir, f"{tmp_path}/result"])
+    stored = spark.read.parquet(f"{tmp_path}/result")
+    assert rows_of(stored) == rows_of(queries.benchmark_contamination(spark, small_dir))
+
+
 def test_held_out_languages_are_right(spark, large_dir):
     truth = read_table(spark, large_dir, "documents").select("doc_id", "lang")
     rows = queries.document_languages(spark, large_dir).join(truth, "doc_id").collect()
