@@ -62,10 +62,11 @@ def find_mentions(texts: DataFrame, context_chars: int, kinds: Sequence[Kind] =
     """One row for each valid match in rows of ``document`` and ``text``.
 
     It has the ``kind``, its ``rank`` among the kinds, the span in code points, the ``entity`` and
-    its ``context``: the whole words within ``context_chars`` on either side, up to the next match.
-    Matches are leftmost and do not overlap within a kind; those of different kinds may.
+    its ``context``: the whole words within ``context_chars`` on either side, up to the next valid
+    match of its kind. Matches are leftmost and do not overlap within a kind; those of different
+    kinds may.
     """
-    cuts = F.array(*(cut_at(F.col("text"), kind.pattern) for kind in kinds))
+    cuts = F.array(*(_cut_at_valid(F.col("text"), kind) for kind in kinds))
     cut = texts.select("document", F.posexplode(cuts).alias("rank", "pieces"))
     pieces = cut.select("document", "rank", F.inline("pieces"))
     # One more character is taken than is needed, and the word that it may belong to is dropped.
@@ -78,14 +79,7 @@ def find_mentions(texts: DataFrame, context_chars: int, kinds: Sequence[Kind] =
         cases = (F.when(F.col("rank") == rank, value(kind)) for rank, kind in enumerate(kinds))
         return F.coalesce(*cases)
 
-    match = F.col("match")
-    valid = by_kind(lambda kind: kind.is_valid(match))
-    described = pieces.withColumn("valid", valid).withColumns(
-        {
-            "entity": F.when(F.col("valid"), by_kind(lambda kind: kind.normalise(match))),
-            "context": F.when(F.col("valid"), F.col("context")),
-        }
-    )
+    described = pieces.withColumn("entity", by_kind(lambda kind: kind.normalise(F.col("match"))))
     return (
         with_spans(described, ["document", "rank"], ["entity", "context"])
         .filter(F.isnotnull("entity"))
@@ -93,6 +87,36 @@ def find_mentions(texts: DataFrame, context_chars: int, kinds: Sequence[Kind] =
     )
 
 
+def _cut_at_valid(text: Column, kind: Kind) -> Column:
+    """As :func:`cut_at`, but a match that is not valid stays part of the text around the others."""
+
+    def rejoined(pieces: Column, valid: Column) -> Column:
+        def between(left: Column, right: Column, *parts: str) -> Column:
+            failed = F.slice(pieces, left + 2, right - left - 1)
+            texts = F.transform(failed, lambda piece: F.concat(*(piece[part] for part in parts)))
+            return F.array_join(texts, "")
+
+        def widened(piece: Column, at: Column) -> Column:
+            previous = F.coalesce(F.get(valid, at - 1)["number"], F.lit(-1))
+            following = F.coalesce(F.get(valid, at + 1)["number"], F.size(pieces))
+            earlier = between(previous, piece["number"], "before", "match")
+            later = between(piece["number"], following, "match", "after")
+            return F.struct(
+                at.alias("number"),
+                F.concat(earlier, piece["before"]).alias("before"),
+                piece["match"].alias("match"),
+                F.concat(piece["after"], later).alias("after"),
+            )
+
+        return F.transform(valid, widened)
+
+    def without_failed(pieces: Column) -> Column:
+        passed = F.filter(pieces, lambda piece: kind.is_valid(piece["match"]))
+        return bind(passed, lambda valid: rejoined(pieces, valid))
+
+    return bind(cut_at(text, kind.pattern), without_failed)
+
+
 def cut_at(text: Column, pattern: str) -> Column:
     """Each ``match`` with its ``number``, and the unmatched texts ``before`` and ``after`` it."""
 

@@ -5,9 +5,9 @@ reveals of a protected entity e: their mutual information, as a share of all the
 
     disclosure = log(P(e | t) / P(e)) / -log P(e)
 
-P(e) is the share of documents that mention e, and P(e | t) the share of the documents with t in
-which it stands near e. The disclosure is 1 if t never occurs without e, and at most 0 if they are
-unrelated. Everything runs as Spark SQL.
+P(e) is the share of documents that mention e, and P(e | t) the share of the documents with t that
+mention e, however far from t. The disclosure is 1 if t never occurs without e, and at most 0 if
+they are unrelated. Everything runs as Spark SQL.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,7 @@ from orderlake.llm.documents import (
     identity,
     join_counted,
     join_texts,
+    sift,
     store,
     text_or_empty,
 )
@@ -29,6 +30,7 @@ from orderlake.llm.personal_data import KINDS, Kind, cut_at, find_mentions, with
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"
+SPAN_FIELDS = ("start", "rank", "end", "kind", "label")
 UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -40,11 +42,12 @@ class Disclosure:
         generalise_at: From this disclosure on, a term becomes ``[NAME]``, ``[NUMBER]`` or
             ``[WORD]``.
         remove_at: From this disclosure on, it is removed without a trace.
-        min_documents: In how many documents a term must stand near an entity to be judged at all.
+        min_documents: How many documents a term must share with an entity to be judged at all.
         min_contexts: A term is always hidden in documents with personal data. It is hidden in all
-            others too if it stands near the entity in this many different wordings, and these are
-            at least half of the cases. Copies of one text are thus no evidence against other texts.
-        context_chars: How far from an entity a term is still near it.
+            others too if the documents it shares with the entity mention that in this many
+            different wordings, and these are at least half of the cases. Copies of one text are
+            thus no evidence against other texts, and neither are the pieces of a match itself.
+        context_chars: How much text on either side of an entity makes up its wording.
     """
 
     generalise_at: float = 0.9
@@ -72,12 +75,8 @@ def sanitise(
     terms = _term_spans(texts, mentions, revealing, rules).withColumns(
         {"rank": F.lit(len(kinds)), "kind": F.lit(TERM_KIND)}
     )
-    fields = ("start", "rank", "end", "kind", "label")
-    spans = labelled.select("document", *fields).unionByName(store(terms, "term-spans"))
-    by_document = _apart_from_matches(spans).groupBy("document").agg(
-        F.sort_array(F.collect_list(F.struct(*fields, "covered"))).alias("spans")
-    )
-    rows, found = attach(documents, store(by_document, "personal-spans"))
+    spans = labelled.select("document", *SPAN_FIELDS).unionByName(store(terms, "term-spans"))
+    rows, found = attach(documents, store(_by_document(spans), "personal-spans"))
     listed = F.transform(
         found["spans"],
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
@@ -89,47 +88,87 @@ def sanitise(
     )
 
 
+def _distinct_terms(text: Column | str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
+
+
 def _terms(text: str) -> Column:
-    return F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)))
+    return F.explode(_distinct_terms(text))
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, rules: Disclosure) -> DataFrame:
     """Each revealing ``term``, its highest ``disclosure``, and if that holds ``everywhere``."""
-    mentions = mentions.withColumn("entity", F.xxhash64("kind", "entity"))
-    entities = (
-        mentions.select("entity", "document", "n_rows")
-        .distinct()
-        .groupBy("entity")
-        .agg(F.sum("n_rows").alias("with_entity"))
-        .filter(F.col("with_entity") >= rules.min_documents)
-    )
-    pairs = (
-        join_counted(mentions, store(entities, "entity-counts"), "entity", "with_entity")
-        .withColumn("term", _terms("context"))
-        .groupBy("entity", "with_entity", "term", "document", "n_rows")
-        .agg(F.min(F.xxhash64(F.lower("context"))).alias("wording"))
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.sum("n_rows").alias("together"), F.count_distinct("wording").alias("wordings"))
-        .filter(F.col("together") >= rules.min_documents)
+    n_documents = texts.count()
+
+    def disclosure(together: Column) -> Column:
+        information = F.log(n_documents / F.col("with_entity"))
+        return 1 + F.try_divide(F.log(together / F.col("with_term")), information)
+
+    entities = store(_recurring_entities(mentions, n_documents, rules), "recurring-entities")
+    commonest = F.max("with_entity").alias("with_entity")
+    holders = store(entities.groupBy("document").agg(commonest), "entity-documents")
+    uses = _term_uses(texts, mentions, holders)
+    beside = (
+        uses.groupBy("term")
+        .agg(F.count("*").alias("n_uses"), commonest)
+        .filter(F.col("n_uses") >= rules.min_documents)
     )
-    pairs = store(pairs, "entity-terms")
-    frequencies = (
+    # No term discloses more than if it stood in every document of the commonest entity that it
+    # meets. Those too frequent even for that are left out before terms and entities are paired.
+    candidates = (
         texts.select(_terms("text").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
-        .join(pairs.groupBy("term").agg(F.count("*").alias("n_pairs")), "term")
+        .join(beside, "term")
+        .filter(disclosure(F.col("with_entity")) >= rules.generalise_at)
+        .drop("with_entity")
     )
     together, wordings = F.col("together"), F.col("wordings")
-    information = F.log(texts.count() / F.col("with_entity"))
-    # An entity that every document mentions holds no information, and nothing can reveal it.
-    disclosure = 1 + F.try_divide(F.log(together / F.col("with_term")), information)
+    wording = F.when(F.col("is_apart"), F.col("wording"))
     varied = (wordings >= rules.min_contexts) & (2 * wordings >= together)
     return (
-        join_counted(pairs, store(frequencies, "term-counts"), "term", "n_pairs")
-        .filter(disclosure >= rules.generalise_at)
+        join_counted(uses.drop("with_entity"), store(candidates, "term-counts"), "term", "n_uses")
+        .join(entities.hint("shuffle_hash"), "document")
+        .filter(disclosure(F.least("with_entity", "n_uses")) >= rules.generalise_at)
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.count("*").alias("together"), F.count_distinct(wording).alias("wordings"))
+        .withColumn("disclosure", disclosure(together))
+        .filter((together >= rules.min_documents) & (F.col("disclosure") >= rules.generalise_at))
         .groupBy("term", "with_term")
-        .agg(F.max(disclosure).alias("disclosure"), F.bool_or(varied).alias("everywhere"))
+        .agg(F.max("disclosure").alias("disclosure"), F.bool_or(varied).alias("everywhere"))
+    )
+
+
+def _recurring_entities(mentions: DataFrame, n_documents: int, rules: Disclosure) -> DataFrame:
+    """Each ``document`` of a recurring ``entity``, its ``wording`` there, and ``with_entity``."""
+    mentioned = mentions.groupBy(
+        F.xxhash64("kind", "entity").alias("entity"), "document", "n_rows"
+    ).agg(F.min(F.xxhash64(F.lower("context"))).alias("wording"))
+    # An entity that every document mentions holds no information, and nothing can reveal it.
+    counts = (
+        mentioned.groupBy("entity")
+        .agg(F.sum("n_rows").alias("with_entity"))
+        .filter(F.col("with_entity").between(rules.min_documents, n_documents - 1))
     )
+    counts = store(counts, "entity-counts")
+    return join_counted(mentioned.drop("n_rows"), counts, "entity", "with_entity")
+
+
+def _term_uses(texts: DataFrame, mentions: DataFrame, holders: DataFrame) -> DataFrame:
+    """The ``holders`` with each ``term`` of their texts, and if it ``is_apart`` from a match."""
+    blanks = _by_document(sift(mentions, holders, "document").withColumn("label", F.lit(" ")))
+    held = join_texts(texts, holders).join(blanks.hint("shuffle_hash"), "document")
+    vocabularies = held.select(
+        *holders.columns,
+        _distinct_terms("text").alias("terms"),
+        _distinct_terms(_hidden(F.col("spans"))).alias("unmatched"),
+    )
+    groups = F.create_map(
+        *(F.lit(True), F.array_intersect("terms", "unmatched")),
+        *(F.lit(False), F.array_except("terms", "unmatched")),
+    )
+    grouped = vocabularies.select(*holders.columns, F.explode(groups).alias("is_apart", "terms"))
+    return store(grouped, "entity-terms").withColumn("term", F.explode("terms")).drop("terms")
 
 
 def _term_spans(
@@ -163,6 +202,12 @@ def _term_spans(
     return with_spans(words, ["document"], ["label"]).filter(F.isnotnull("label")).drop("n_rows")
 
 
+def _by_document(spans: DataFrame) -> DataFrame:
+    """Each ``document`` with its sorted ``spans``, as :func:`_hidden` takes them."""
+    listed = F.sort_array(F.collect_list(F.struct(*SPAN_FIELDS, "covered")))
+    return _apart_from_matches(spans).groupBy("document").agg(listed.alias("spans"))
+
+
 def _apart_from_matches(spans: DataFrame) -> DataFrame:
     """Drop the terms that overlap a match, and note how far earlier spans have ``covered``."""
     in_order = Window.partitionBy("document").orderBy("start", "rank")

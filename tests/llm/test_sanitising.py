@@ -1,8 +1,12 @@
 """All addresses, card numbers, phone numbers and names here are made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter
 
+from orderlake.llm import documents as shared
+from orderlake.llm.personal_data import find_mentions
 from orderlake.llm.sanitising import sanitise
 from tests.compare import in_order
 from tests.llm.corpus import documents, odd_rows, prose, runs_python
@@ -87,3 +91,60 @@ def test_terms_are_generalised_or_removed_by_how_much_they_reveal(spark):
 def test_copies_of_one_text_are_no_evidence_against_other_texts(spark):
     results = sanitised(spark, ["Write to Vexmoor 10.1.2.3"] * 9 + ["The Vexmoor"])
     assert [row.text for row in results] == ["Write to [NAME] [IP]"] * 9 + ["The Vexmoor"]
+
+
+def test_a_name_several_sentences_from_its_address_is_hidden(spark):
+    body = "Please write to the. " * 30
+    closings = ["Please write", "Write", "Please", "The", "To", "Write to the"]
+    letters = [f"To Zorblat Quix,\n{body}\n{closing} zq@example.com" for closing in closings]
+    copies = [f"To Vexmoor,\n{body}\n10.1.2.3"] * 9
+    results = sanitised(spark, [*letters, *copies, "The Zorblat", "The Vexmoor"])
+    assert [row.text for row in results] == [
+        *(f"To [NAME] ,\n{body}\n{closing} [EMAIL]" for closing in closings),
+        *[f"To [NAME],\n{body}\n[IP]"] * 9,
+        "The [NAME]",
+        "The Vexmoor",
+    ]
+
+
+def test_only_a_valid_match_ends_a_context(spark):
+    text = "Quix of 12 Elm, flat 3, paid 4111111111111111 on 4 May, 5555555555554444 on 6 June"
+    texts = documents(spark, [(1, text)]).select(shared.identity(), "text")
+    assert [row.context.split() for row in find_mentions(texts, 60).orderBy("start").collect()] == [
+        "Quix of 12 Elm, flat 3, paid on 4 May,".split(),
+        "on 4 May, on 6 June".split(),
+    ]
+
+
+def test_hidden_terms_match_brute_force_over_whole_documents(spark, monkeypatch):
+    monkeypatch.setattr(shared, "BROADCAST_KEYS", 6)
+    rng = random.Random(0)
+
+    def letter() -> str:
+        people = rng.choices(range(25), [1 / (n + 1) for n in range(25)], k=rng.randint(1, 2))
+        names = [f"name{n}" for n in people if rng.random() < 0.9] + [f"name{rng.randrange(99)}"]
+        addresses = [f"box{n}@example.com" for n in people]
+        return " ".join([*names, prose(rng.randrange(1000), 60), *addresses])
+
+    rows = list(enumerate([letter() for _ in range(80)] + [prose(-n, 60) for n in range(120)]))
+    rows += rows[:3]
+    terms = [set(re.findall(r"\w+", text)) for _, text in rows]
+    entities = [set(re.findall(r"\S+@\S+", text)) for _, text in rows]
+    with_term, with_entity = (Counter(x for own in sets for x in own) for sets in (terms, entities))
+    together = Counter((t, e) for own, held in zip(terms, entities) for t in own for e in held)
+    revealing = {
+        term
+        for (term, entity), n in together.items()
+        if n >= 2
+        and 1 + math.log(n / with_term[term]) / math.log(len(rows) / with_entity[entity]) >= 0.9
+    }
+    expected = [
+        (doc_id, *word.span())
+        for doc_id, text in rows
+        for word in re.finditer(r"\S+", text)
+        if "@" in text and word[0] in revealing
+    ]
+    assert len(expected) > 50
+    results = sanitise(documents(spark, rows)).collect()
+    found = [(r.doc_id, s.start, s.end) for r in results for s in r.spans if s.kind == "term"]
+    assert sorted(span for span in found if span[0] < 80) == sorted(expected)
