@@ -2,14 +2,16 @@
 
 A line descends by its number of tokens and then by its leading tokens to a leaf. Tokens with a
 digit or an ``@`` are variable from the start. Within the leaf, a line's template keeps those of its
-fields that are most common there, and generalises the others:
+tokens that are most common there, and generalises the others:
 
     Posted by Ada at 10:41 in the garden   ─►   Posted by <*> at <*> in the <*>
 
 The tree is never held in one place. Its nodes are keys of aggregations, so a leaf may be of any
-size, and the templates do not depend on the order of the lines.
+size, and the templates do not depend on the order of the lines. A first pass over runs of tokens
+rules out the leaves in which no template can recur; the others are judged token by token.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +41,7 @@ from orderlake.llm.documents import (
     identity,
     join_counted,
     join_texts,
+    sift,
     store,
     with_text,
 )
@@ -55,8 +58,7 @@ class TemplateRules:
     Attributes:
         min_documents: In how many different documents a template must occur.
         leading_tokens: How many tokens, after the token count, choose a line's leaf.
-        similarity: The share of a line's fields that its template keeps.
-        max_fields: A field is one token, or in longer lines one of this many even runs of tokens.
+        similarity: The share of a line's tokens that its template keeps.
         keep_first: Whether a template stays in its document of least id (null first), so that
             copies of a whole document do not erase each other.
     """
@@ -64,7 +66,6 @@ class TemplateRules:
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.7
-    max_fields: int = 16
     keep_first: bool = False
 
 
@@ -103,21 +104,22 @@ def recurring_templates(documents: DataFrame, rules: TemplateRules = TemplateRul
 
     It is written with ``<*>`` for every variable token, for people to review.
     """
-    uses = _recurring_uses(documents, rules)
+    uses, templates = _recurring_uses(documents, rules)
     examples = (
         uses.filter(F.col("document") == F.col("first"))
-        .groupBy("template", "document", "n_documents", "n_lines", "kept")
-        .agg(F.min("line").alias("line"))
+        .groupBy("template", "document", "n_documents", "n_lines")
+        .agg(F.min("line").alias("line"), F.min_by("shape", "line").alias("shape"))
+        .join(templates.select("shape", "kept"), "shape")
     )
 
     def written(tokens: Column) -> Column:
-        size, parts = F.size(tokens), F.least(F.size(tokens), F.lit(rules.max_fields))
+        def placed(places: Column, shown: Callable[[Column], Column]) -> Column:
+            return F.transform(places, lambda at: F.struct(at.alias("at"), shown(at).alias("text")))
 
-        def shown(token: Column, at: Column) -> Column:
-            is_kept = F.array_contains("kept", (F.ceil((at + 1) * parts / size) - 1).cast("int"))
-            return F.when(is_kept & ~token.rlike(f"[{VARIABLE_SIGNS}]"), token).otherwise("<*>")
-
-        return F.array_join(F.transform(tokens, shown), " ")
+        constant = F.filter("kept", lambda at: ~tokens[at].rlike(f"[{VARIABLE_SIGNS}]"))
+        variable = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), constant)
+        parts = placed(constant, lambda at: tokens[at]), placed(variable, lambda _: F.lit("<*>"))
+        return F.array_join(F.sort_array(F.concat(*parts))["text"], " ")
 
     texts = join_texts(documents.select(identity(), "text"), store(examples, "template-examples"))
     tokens = F.regexp_extract_all(F.split("text", "\n")[F.col("line")], F.lit(WORD), 0)
@@ -126,20 +128,23 @@ def recurring_templates(documents: DataFrame, rules: TemplateRules = TemplateRul
 
 def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each ``document`` that has boilerplate, with the numbers of those ``lines``."""
-    uses = _recurring_uses(documents, rules)
+    uses, _ = _recurring_uses(documents, rules)
     if rules.keep_first:
         uses = uses.filter(F.col("document") != F.col("first"))
     numbers = F.sort_array(F.collect_set("line")).alias("lines")
     return store(uses.groupBy("document").agg(numbers), "recurring-lines")
 
 
-def _recurring_uses(documents: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each line of a recurring ``template``, with that one's counts and ``first`` document."""
-    parse = text_function(lambda texts: _parse(texts, rules), PARSED_LINES)
-    lines = store(documents.select(identity(), F.inline(parse("text"))), "parsed-lines")
+def _recurring_uses(documents: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]:
+    """Each line of a recurring ``template``, with that one's counts and ``first`` document.
+
+    Returns these lines and the :func:`_templates` of their shapes.
+    """
+    leaves = store(_undecided_leaves(documents, rules), "undecided-leaves")
+    lines = store(sift(_lines(documents, rules, pooled=False), leaves, "leaf"), "parsed-lines")
     templates = store(_templates(lines, rules), "line-templates")
     uses = join_counted(lines.select("shape", "document", "line"), templates, "shape", "n_lines")
-    uses = store(uses.select("template", "kept", "document", "line"), "template-uses")
+    uses = store(uses.select("template", "shape", "document", "line"), "template-uses")
     recurring = (
         uses.groupBy("template", "document")
         .count()
@@ -151,21 +156,35 @@ def _recurring_uses(documents: DataFrame, rules: TemplateRules) -> DataFrame:
         )
         .filter(F.col("n_documents") >= rules.min_documents)
     )
-    return join_counted(uses, store(recurring, "recurring-templates"), "template", "n_lines")
+    recurring = store(recurring, "recurring-templates")
+    return join_counted(uses, recurring, "template", "n_lines"), templates
+
+
+def _lines(documents: DataFrame, rules: TemplateRules, pooled: bool) -> DataFrame:
+    parse = text_function(lambda texts: _parse(texts, rules, pooled), PARSED_LINES)
+    return documents.select(identity(), F.inline(parse("text")))
+
+
+def _undecided_leaves(documents: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each ``leaf`` in which a template may recur.
+
+    A line is pooled into more runs than its template leaves out tokens. So the template keeps at
+    least one run whole, and that run recurs wherever the template does.
+    """
+    lines = store(_lines(documents, rules, pooled=True).select("leaf", "fields"), "pooled-lines")
+    recurs = F.col("count") >= rules.min_documents
+    leaves = store(lines.groupBy("leaf").count().filter(recurs), "line-leaves")
+    pooled = sift(lines, leaves, "leaf").select("leaf", F.explode("fields").alias("run"))
+    return pooled.groupBy("leaf", "run").count().filter(recurs).select("leaf").distinct()
 
 
 def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """For each ``shape`` of line: its ``n_lines``, its ``template`` and the fields ``kept`` in it.
+    """For each ``shape`` of line: its ``n_lines``, its ``template`` and the tokens ``kept`` in it.
 
-    A template is no more frequent than its leaf or any of its fields, so shapes that fall short
-    there are left out early.
+    A template is no more frequent than any of its tokens, so shapes that fall short there are left
+    out early.
     """
-    leaves = lines.groupBy("leaf").count().filter(F.col("count") >= rules.min_documents)
-    shapes = (
-        join_counted(lines.drop("document", "line"), store(leaves, "line-leaves"), "leaf", "count")
-        .groupBy("leaf", "shape", "fields")
-        .agg(F.count("*").alias("n_lines"))
-    )
+    shapes = lines.groupBy("leaf", "shape", "fields").agg(F.count("*").alias("n_lines"))
     n_kept = F.ceil(F.round(F.size("fields") * rules.similarity, 9)).cast("int")
     cells = (
         store(shapes, "line-shapes")
@@ -193,8 +212,11 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     )
 
 
-def _parse(texts: list[bytes], rules: TemplateRules) -> pa.ListArray:
-    """For each line with tokens: its number, and hashes of its leaf, its whole and its fields."""
+def _parse(texts: list[bytes], rules: TemplateRules, pooled: bool) -> pa.ListArray:
+    """For each line with tokens: its number, and hashes of its leaf, its whole and its fields.
+
+    The fields are its tokens or, if ``pooled``, even runs of those after the leading ones.
+    """
     data, bounds = concatenate(texts)
     starts, ends = runs(NOT_BLANK[data])
     line_starts = np.append(0, np.flatnonzero(data == LINE_FEED) + 1)
@@ -208,11 +230,17 @@ def _parse(texts: list[bytes], rules: TemplateRules) -> pa.ListArray:
     # A line of nothing but variable tokens is data, and matches only its own copies.
     tokens[variable & ~np.repeat(np.logical_and.reduceat(variable, firsts), sizes)] = 0
     sums = running_total(mix(tokens + positions_within(sizes).astype(np.uint64) * GOLDEN))
-    leading = sums[firsts + np.minimum(sizes, rules.leading_tokens)] - sums[firsts]
-
-    n_fields = np.minimum(sizes, rules.max_fields)
-    first, size, parts = (np.repeat(values, n_fields) for values in (firsts, sizes, n_fields))
-    field_bounds = np.append(first + positions_within(n_fields) * size // parts, len(tokens))
+    n_leading = np.minimum(sizes, rules.leading_tokens)
+    leading = sums[firsts + n_leading] - sums[firsts]
+
+    if pooled:
+        n_fields = sizes - np.floor(sizes * rules.similarity).astype(np.int64) + 1
+        layout = firsts + n_leading, sizes - n_leading, n_fields
+        first, size, parts = (np.repeat(values, n_fields) for values in layout)
+        at = positions_within(n_fields)
+        fields = sums[first + (at + 1) * size // parts] - sums[first + at * size // parts]
+    else:
+        n_fields, fields = sizes, np.diff(sums)
 
     first_lines = np.searchsorted(line_starts, bounds)
     text_bounds = np.searchsorted(lines, first_lines)
@@ -220,7 +248,7 @@ def _parse(texts: list[bytes], rules: TemplateRules) -> pa.ListArray:
         line=lines - np.repeat(first_lines[:-1], np.diff(text_bounds)),
         leaf=mix(leading + sizes.astype(np.uint64)).view(np.int64),
         shape=(sums[firsts + sizes] - sums[firsts]).view(np.int64),
-        fields=lists_of(np.diff(sums[field_bounds]).astype(np.int32), running_total(n_fields)),
+        fields=lists_of(fields.astype(np.int32), running_total(n_fields)),
     )
     return lists_of(parsed, text_bounds)
 

@@ -17,13 +17,12 @@ from tests.llm.corpus import assert_keeps_columns, documents, odd_rows, prose
 
 
 def cells_of(line: str) -> list[tuple]:
-    """A line's fields, each with its leaf and position."""
+    """A line's tokens, each with its leaf and position."""
     tokens = line.encode().split()
     masked = [None if re.search(rb"[0-9@]", token) else token for token in tokens]
     tokens = masked if any(masked) else tokens
-    size, parts = len(tokens), min(len(tokens), 16)
-    leaf = size, *tokens[:2]
-    return [(leaf, n, *tokens[n * size // parts : (n + 1) * size // parts]) for n in range(parts)]
+    leaf = len(tokens), *tokens[:2]
+    return [(leaf, n, token) for n, token in enumerate(tokens)]
 
 
 def plain_removal(rows: list[tuple]) -> list[tuple]:
@@ -92,3 +91,18 @@ def test_the_first_document_can_keep_a_line_and_emptied_ones_go(spark):
     assert in_order(row[:2] for row in kept) == in_order([rows[0], (5, "Mine"), *odd_rows()])
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in kept)
     assert_keeps_columns(result, given, kept)
+
+
+def test_a_long_line_may_vary_in_three_tenths_of_its_tokens_wherever_they_stand(spark):
+    def notice(size: int, places: range, name: str) -> str:
+        words = prose(size, size).split()
+        return " ".join(name if at in places else word for at, word in enumerate(words))
+
+    forms = [(60, range(5, 60, 12)), (100, range(9, 99, 3)), (101, range(9, 101, 3))]
+    rows = [(n, "\n".join(notice(*form, "X" * (n + 1)) for form in forms)) for n in range(5)]
+    expected = plain_removal(rows)
+    assert [row[3] for row in expected] == [[0, 1]] * 5
+    assert rows_of(strip_recurring_lines(documents(spark, rows))) == in_order(expected)
+    templates = rows_of(recurring_templates(documents(spark, rows)))
+    assert len(templates) == 2
+    assert (notice(*forms[1], "<*>"), 5, 5) in templates
