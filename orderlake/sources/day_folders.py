@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake import storage
-from orderlake.frames import empty_frame, local_frame
+from orderlake.frames import day_frame, empty_frame
 from orderlake.schemas import ORDER_SCHEMA, with_dates
 
 FOLDER_COLUMN = "date"
@@ -85,6 +85,14 @@ def landed_files(
 
 def partition_arrivals(spark: SparkSession, root: str, days: Iterable[date]) -> DataFrame:
     """Per expected day, how many files have landed, even empty ones. No file is opened."""
-    landed = landed_files(spark, root, days)
-    rows = [(day, len(files), bool(files)) for day, files in landed.items()]
-    return local_frame(spark, rows, "batch_date date, n_files long, arrived boolean")
+    expected = set(days)
+    folders = [day_folder(root, day) for day in stored_days(spark, root) if day in expected]
+    day = F.substring_index(F.col("levels")[0], "=", -1).cast("date").alias("batch_date")
+    counts = storage.file_paths(spark, root, folders).groupBy(day).count()
+    n_files = F.zeroifnull("count")
+    return (
+        day_frame(spark, expected)
+        .join(counts, "batch_date", "left")
+        .select("batch_date", n_files.alias("n_files"), (n_files > 0).alias("arrived"))
+        .orderBy("batch_date")
+    )

@@ -5,7 +5,8 @@ from contextlib import closing
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 HIDDEN = ("_", ".")
 
@@ -63,6 +64,27 @@ def list_files(spark: SparkSession, uri: str) -> list[StoredFile]:
     return sorted(files)
 
 
+def file_paths(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """Each file in and below some existing folders, as the ``levels`` of its URI below ``root``.
+
+    Empty files count, hidden ones don't. They come from Spark's file index, which lists many
+    folders in parallel tasks and, unlike a scan, knows the empty files.
+    """
+    file_system, path = _resolve(spark, root)
+    index = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    # The names stay on the Java side, since fetching them takes a call for each.
+    as_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    context = spark.sparkContext
+    names = context._jsc.sc().parallelize(
+        as_sequence(index._jdf.inputFiles()), context.defaultParallelism, encoder.clsTag()
+    )
+    files = DataFrame(spark._jsparkSession.createDataset(names, encoder).toDF(), spark)
+    above = f"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{file_system.makeQualified(path).depth()}}}/"
+    levels = files.select(F.split(F.regexp_replace("value", above, ""), "/").alias("levels"))
+    return levels.filter(~F.exists("levels", lambda name: name.substr(1, 1).isin(*HIDDEN)))
+
+
 def sizes_matching(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The full path and the size of each entry that matches a glob."""
     file_system, path = _resolve(spark, pattern)
