@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlake import storage
 from orderlake.frames import local_frame
 from orderlake.functions import filing_date, written_date
+from orderlake.operators.lots import MAX_LOT_ROWS
 from orderlake.schemas import SALES_SCHEMA, with_dates
 from orderlake.sinks.versioned import WRITE_COLUMN, Day, VersionedTable
 
@@ -80,21 +81,42 @@ def _untidy_partitions(files: Mapping[Day, FileSizes], small_bytes: int) -> dict
 
 
 def _merge(table: VersionedTable, untidy: Mapping[Day, FileSizes], small_bytes: int) -> None:
+    """Rewrite the folders in ``untidy``, with one task for each new file.
+
+    Sales compress so well that a file can have far more rows than a task should sort. A partition
+    of such files gets a write of its own, which needs no sort. All the others share one write.
+    """
+    folders = {folder for own in untidy.values() for folder in own}
+    large = {
+        day: _deal_files(table, {day: untidy[day]}, small_bytes)
+        for day, n_rows in table.scan(folders).groupBy(table.day_column).count().collect()
+        if n_rows > _merged_count(untidy[day], small_bytes) * MAX_LOT_ROWS
+    }
+    others = {day: own for day, own in untidy.items() if day not in large}
+    table.swap(folders, _deal_files(table, others, small_bytes), large_days=large)
+
+
+def _merged_count(files: FileSizes, small_bytes: int) -> int:
+    n_bytes = sum(map(sum, files.values()))
+    return max(1, min(n_bytes // (TARGET_FACTOR * small_bytes), _count(files) // 2))
+
+
+def _deal_files(
+    table: VersionedTable, untidy: Mapping[Day, FileSizes], small_bytes: int
+) -> DataFrame:
     """Deal each partition's rows evenly over as many tasks as it is to have files."""
-    n_files = [
-        max(1, min(sum(map(sum, own.values())) // (TARGET_FACTOR * small_bytes), _count(own) // 2))
-        for own in untidy.values()
-    ]
+    if not untidy:
+        return table.scan(())
+    n_files = [_merged_count(own, small_bytes) for own in untidy.values()]
     *firsts, n_tasks = accumulate(n_files, initial=0)
     tasks = zip(untidy, firsts, n_files, strict=True)
     # One row per partition, so the calendar bounds this broadcast.
     tasks = F.broadcast(local_frame(table.spark, tasks, "_day date, _first int, _files int"))
-    folders = {folder for own in untidy.values() for folder in own}
     task = F.col("_first") + F.pmod(F.xxhash64("_row"), "_files")
-    rows = (
-        table.scan(folders)
+    return (
+        table.scan({folder for own in untidy.values() for folder in own})
         .withColumn("_row", F.monotonically_increasing_id())
         .join(tasks, F.equal_null(table.day_column, "_day"))
         .repartitionById(n_tasks, task.cast("int"))
+        .select(table.schema.names)
     )
-    table.swap(folders, rows.select(table.schema.names))

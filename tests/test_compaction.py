@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake import storage
+from orderlake.plans import compaction
 from orderlake.plans.compaction import append_loads, compact, open_monthly_sales
+from orderlake.sinks.versioned import VersionedTable
 from tests.builders import Sale, sales
 from tests.compare import in_order, rows_of
 
@@ -61,3 +63,29 @@ def test_a_large_partition_is_merged_into_several_files_of_a_good_size(spark, re
     sizes = [Path(urlsplit(file).path).stat().st_size for file in july.inputFiles()]
     assert len(sizes) > 1 and min(sizes) >= small_bytes
     assert july.count() == 20_006
+
+
+@pytest.mark.parametrize(("lot_rows", "n_sorted"), [(6, 8), (2, 2), (1, 0)])
+def test_a_file_of_more_than_a_lot_is_merged_without_a_sort(
+    reopen, monkeypatch, lot_rows, n_sorted
+):
+    monkeypatch.setattr(compaction, "MAX_LOT_ROWS", lot_rows)
+    table = reopen()
+    sorting_write = Mock(wraps=table._write)
+    monkeypatch.setattr(table, "_write", sorting_write)
+    assert rows_of(compact(table)) == [(None, 2, 1), (JUNE, 1, 1), (JULY, 3, 1)]
+    assert [call.args[0].count() for call in sorting_write.call_args_list] == [n_sorted]
+    assert rows_of(reopen().read().drop("order_month")) == in_order(LINES)
+    assert rows_of(reopen().read([None]).drop("order_month")) == in_order(LINES[-2:])
+    compact(reopen())
+    assert reopen().version == table.version == 2
+
+
+def test_no_partition_is_switched_if_the_write_of_a_large_one_fails(reopen, monkeypatch):
+    folders = reopen().folders_by_day()
+    monkeypatch.setattr(compaction, "MAX_LOT_ROWS", 2)
+    monkeypatch.setattr(VersionedTable, "_write_day", Mock(side_effect=OSError("crash")))
+    with pytest.raises(OSError, match="crash"):
+        compact(reopen())
+    assert reopen().folders_by_day() == folders
+    assert rows_of(reopen().read().drop("order_month")) == in_order(LINES)
