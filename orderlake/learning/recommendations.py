@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.cooccurrence import co_occurrences, rank_items
+from orderlake.operators.joins import BROADCAST_ROW_LIMIT
+from orderlake.operators.lots import lot_count
 from orderlake.operators.ranking import first_rows
 from orderlake.reports.customers import customer_orders
 from orderlake.workspace import materialize
@@ -43,13 +45,11 @@ def recommend_products(
     rules = materialize(_rules(purchases, products, min_customers, min_confidence), "rules")
 
     # Each purchase brings in one more best-seller, and a customer's first also the top ``n``.
-    nth = F.row_number().over(Window.partitionBy("group").orderBy("item"))
     best_sellers = F.sequence(F.when(F.col("last") > n, F.col("last")).otherwise(0), "last")
     offers = F.when(F.col("weight") == VETO, F.array_prepend(best_sellers, F.col("rank")))
-    # While the rules are small enough to broadcast, the window's shuffle is the only one.
     scores = (
-        purchases.withColumn("last", nth + n - 1)
-        .join(rules, "item")
+        _fired_rules(purchases, products, rules)
+        .withColumn("last", F.col("nth") + n - 1)
         .select("group", "weight", F.posexplode(offers.otherwise(F.array("rank"))))
         .groupBy("group", F.col("col").alias("rank"))
         .agg(F.sum(F.when(F.col("pos") == 0, F.col("weight")).otherwise(0)).alias("score"))
@@ -62,6 +62,21 @@ def recommend_products(
     )
 
 
+def _fired_rules(purchases: DataFrame, products: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each customer's ``nth`` purchase beside each rule of its product, in lots of whole customers.
+
+    These rows far outnumber the purchases, by which Spark would size the tasks that score them.
+    """
+    buyers = rules.join(products.select("item", "groups"), "item")
+    n_rules, n_fired = buyers.agg(F.count("*"), F.sum("groups")).first()
+    n_lots = lot_count(purchases.sparkSession, n_fired or 0)
+    nth = F.row_number().over(Window.partitionBy("group").orderBy("item"))
+    numbered = purchases.repartition(n_lots, "group").withColumn("nth", nth)
+    if n_rules <= BROADCAST_ROW_LIMIT:
+        return numbered.join(F.broadcast(rules), "item")
+    return numbered.join(rules, "item").repartition(n_lots, "group")
+
+
 def _rules(
     purchases: DataFrame, products: DataFrame, min_customers: int, min_confidence: float
 ) -> DataFrame:

@@ -5,16 +5,19 @@ from datetime import timedelta
 from itertools import islice
 from math import nan
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.learning import recommendations
 from orderlake.learning.anomalies import learn_profile, score_orders
 from orderlake.learning.forecast import forecast_demand
 from orderlake.learning.repeat_purchase import repeat_probabilities
 from orderlake.learning.segments import segment_customers
+from orderlake.operators import lots
 from orderlake.queries import customers
 from orderlake.queries import sql_terms as sql
 from orderlake.queries.estimates import order_anomaly_scores
@@ -161,6 +164,26 @@ def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(spark, da
         assert len(offers & future) > len({(c, product) for c, _, product in baseline} & future)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_no_task_scores_much_more_than_a_lot_of_candidates(spark, monkeypatch, broadcast_limit):
+    all_but_one = [
+        Order(f"{buyer}-{product}", product_id=str(product), customer_email=str(buyer))
+        for buyer in range(200)
+        for product in range(10)
+        if product != buyer % 10
+    ]
+    choose = Mock(wraps=recommendations.first_rows)
+    monkeypatch.setattr(recommendations, "first_rows", choose)
+    monkeypatch.setattr(recommendations, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    # Each of a customer's nine purchases fires ten rules, so ten customers fill a lot.
+    monkeypatch.setattr(lots, "MAX_LOT_ROWS", 900)
+    found = recommendations.recommend_products(orders(spark, all_but_one))
+    assert_same_rows(found.collect(), [(str(buyer), 1, str(buyer % 10)) for buyer in range(200)])
+    scored = choose.call_args.args[0].select(F.spark_partition_id(), "group").collect()
+    per_task = Counter(task for task, _ in set(scored))
+    assert per_task.total() == 200 and max(per_task.values()) <= 20
+
+
 def test_planted_faults_score_as_anomalies_with_the_right_cause(spark):
     random = Random(3)
 
